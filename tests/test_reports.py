@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from conftest import assert_same_rows, duck, sf_dir
 
-from waybill.plans import billing, requests
+from waybill.plans import backlog, billing, requests
 
 SCALES = ["sf0.001", "sf0.01"]
 
@@ -22,3 +22,27 @@ def test_billing_report(spark, scale):
     root = sf_dir(scale)
     n = assert_same_rows(billing.billing_report_job(spark, root), duck(root), billing.BILLING_REPORT_SQL)
     assert n > 0
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_hub_backlog(spark, scale):
+    root = sf_dir(scale)
+    n = assert_same_rows(backlog.hub_backlog_job(spark, root), duck(root), backlog.HUB_BACKLOG_SQL)
+    # The smallest tables have no booking due on the reference day.
+    assert n > 0 or scale == "sf0.001"
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_delivery_report(spark, scale):
+    root = sf_dir(scale)
+    n = assert_same_rows(billing.delivery_report_job(spark, root), duck(root), billing.DELIVERY_REPORT_SQL)
+    assert n > 0
+
+
+@pytest.mark.parametrize("scale", SCALES)
+@pytest.mark.parametrize("name", ["status_age_counts", "client_daily_volume"])
+def test_request_reports(spark, name, scale):
+    root = sf_dir(scale)
+    job = getattr(requests, f"{name}_job")
+    sql = getattr(requests, f"{name.upper()}_SQL")
+    assert assert_same_rows(job(spark, root), duck(root), sql) > 0

@@ -243,3 +243,41 @@ SELECT o.tracking_id, o.tracking_id AS lr_id, o.tracking_id AS merchant_id,
       lambda x: CAST(x AS DECIMAL(18,2)))) AS DECIMAL(18,2)) AS amount_to_collect
 FROM one o LEFT JOIN docs d ON d.tracking_id = o.tracking_id
 """
+
+
+DELIVERY_REPORT_SQL = """
+WITH picked AS (
+  SELECT s.sr_id,
+         string_split(bl.blobs, '{"name":"vendor_tracking_id","type":"string","value":"') AS tparts
+  FROM service_requests s JOIN request_blobs bl ON bl.shard_key = s.sr_id
+  WHERE s.created_at BETWEEN TIMESTAMP '2024-01-01 00:00:00' AND TIMESTAMP '2024-03-01 23:59:59'
+    AND s.sr_type IN ('NONFA_FORWARD_LARGE', 'NONFA_RVP_LARGE') AND s.client_id <> 'C1'
+    AND EXISTS (SELECT 1 FROM tracking_events e WHERE e.shard_key = s.sr_id)
+), tagged AS (
+  SELECT sr_id, CASE WHEN len(tparts) > 1 AND strpos(tparts[-1], '"') > 0 THEN split_part(tparts[-1], '"', 1) END AS tracking_id
+  FROM picked
+), times AS (
+  SELECT t.sr_id, t.tracking_id, d.time AS delivered_time
+  FROM tagged t LEFT JOIN (SELECT DISTINCT shard_key, time FROM tracking_events
+                           WHERE status = 'ShipmentDelivered' AND time IS NOT NULL) d ON d.shard_key = t.sr_id
+  WHERE t.tracking_id IS NOT NULL
+), docs AS (SELECT tracking_id, CASE WHEN json_valid(body) THEN body END AS j FROM tracking_docs),
+rows AS (
+  SELECT x.tracking_id, x.tracking_id AS lr_id, x.tracking_id AS merchant_id,
+    json_extract_string(d.j, '$.payload.serviceRequest.clientId') AS client_id, x.delivered_time,
+    CASE WHEN json_extract_string(d.j, '$.payload.serviceRequest.serviceRequestType') IS NULL THEN NULL
+         WHEN json_extract_string(d.j, '$.payload.serviceRequest.serviceRequestType') = 'NONFA_FORWARD_LARGE' THEN 'FORWARD'
+         ELSE 'REVERSE' END AS shipment_type,
+    json_extract_string(d.j, '$.payload.serviceRequest.status') AS shipment_status,
+    json_extract_string(d.j, '$.payload.serviceRequest.serviceStartDate') AS shipment_status_date,
+    nullif(array_to_string(list_sort(list_distinct(
+      json_extract_string(d.j, '$.payload.serviceRequest.serviceRequestData.shipment.payment.paymentDetails[*].type'))), ';'), '') AS payment_type,
+    CAST(json_extract_string(d.j, '$.payload.serviceRequest.serviceRequestData.shipment.payment.totalAmount.value') AS DECIMAL(18,2)) AS shipment_value,
+    CAST(json_extract_string(d.j, '$.payload.serviceRequest.serviceRequestData.shipment.payment.amountToCollect.value') AS DECIMAL(18,2)) AS amount_to_collect
+  FROM times x LEFT JOIN docs d ON d.tracking_id = x.tracking_id
+)
+SELECT DISTINCT ON (lower(CAST(COLUMNS(*) AS VARCHAR))) *
+FROM rows
+ORDER BY lower(CAST(COLUMNS(*) AS VARCHAR)), tracking_id, lr_id, merchant_id, client_id, delivered_time, shipment_type,
+         shipment_status, shipment_status_date, payment_type, shipment_value, amount_to_collect
+"""
