@@ -108,3 +108,11 @@ def test_rollback_snapshot_and_delete(spark, scale):
         WHERE NOT (e.status = 'SentToAssets' AND e.shard_key IN (SELECT sr_id FROM plan WHERE outcome = 'ok'))
     """
     assert assert_same_rows(r.rollback_event_delete_job(spark, root), con, delete_sql) > 0
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_load_upload_sheets(spark, scale):
+    from waybill.plans import sheets
+
+    root = sf_dir(scale)
+    assert assert_same_rows(sheets.load_upload_sheets_job(spark, root), duck(root), sheets.LOAD_UPLOAD_SHEETS_SQL) > 0

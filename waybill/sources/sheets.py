@@ -10,7 +10,7 @@ same way, with the declared schema.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waybill.schemas import UPLOAD_SHEET
@@ -73,14 +73,11 @@ def clean_sheet_lines(upload_rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     kept = tagged.where(F.col("drop_reason").isNull()).drop("drop_reason")
     # Null-safe grouping: groupBy treats NULLs as one group, which is what
     # "NULLs comparing equal" asks for.
-    first_line = kept.groupBy("list_name", *SHEET_VALUES).agg(F.min("line_no").alias("_first_line"))
-    keyed = kept.join(
-        first_line,
-        [kept[c].eqNullSafe(first_line[c]) for c in ["list_name", *SHEET_VALUES]],
-        "inner",
-    ).select(
-        *[kept[c] for c in ["list_name", "line_no", *SHEET_VALUES]],
-        (kept["line_no"] > first_line["_first_line"]).alias("is_repeat"),
+    keys = ["list_name", *SHEET_VALUES]
+    first_line = kept.groupBy(*keys).agg(F.min("line_no").alias("_first_line"))
+    first_line = first_line.select(*[F.col(c).alias(f"_f_{c}") for c in keys], "_first_line")
+    keyed = kept.join(first_line, [F.col(c).eqNullSafe(F.col(f"_f_{c}")) for c in keys], "inner").select(
+        "list_name", "line_no", *SHEET_VALUES, (F.col("line_no") > F.col("_first_line")).alias("is_repeat")
     )
     return keyed, dropped
 
@@ -97,7 +94,3 @@ def sheet_keys(upload_rows: DataFrame, list_name: str, column: str = "tracking_i
         .where(F.col("key").isNotNull() & (F.col("key") != "") & (F.col("key") != column))
         .distinct()
     )
-
-
-def line_number_window() -> Window:
-    return Window.partitionBy("list_name").orderBy("line_no")
