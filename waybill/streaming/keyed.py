@@ -1,0 +1,76 @@
+"""A parquet table kept up to date by keyed merges.
+
+Rows live in ``bucket=<n>`` partitions, ``n`` a hash of the bucket columns.
+A merge reads only the buckets its updates touch, combines old and new rows
+with a grouped reduction, cuts the lineage with ``checkpoint()`` (the rows
+are about to overwrite the files they were read from) and rewrites just
+those buckets with dynamic partition overwrite.  Reductions are min/max or
+"any copy", so a replayed batch merges to the same table.
+
+``buckets`` sets the rewrite granularity: a batch rewrites at most the
+buckets it touches, so a large table wants many buckets.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
+
+from waybill.session import ensure_checkpoint_dir
+
+
+class KeyedTable:
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        bucket_columns: Sequence[str],
+        buckets: int = 64,
+    ):
+        self.spark = spark
+        self.path = path
+        self.schema = schema
+        self.bucket_columns = list(bucket_columns)
+        self.buckets = buckets
+        self.stored_schema = StructType([*schema.fields, StructField("bucket", IntegerType(), False)])
+        ensure_checkpoint_dir(spark)
+        spark.createDataFrame([], self.stored_schema).write.mode("ignore").partitionBy("bucket").parquet(path)
+
+    def bucket_of(self) -> F.Column:
+        return F.pmod(F.xxhash64(*[F.col(c) for c in self.bucket_columns]), F.lit(self.buckets)).cast("int")
+
+    def read(self) -> DataFrame:
+        return self.spark.read.schema(self.stored_schema).parquet(self.path)
+
+    def rows(self) -> DataFrame:
+        return self.read().drop("bucket")
+
+    def merge(self, updates: DataFrame, reduce: Callable[[DataFrame], DataFrame]) -> list[int]:
+        """Merge ``updates`` (rows of ``schema``) into the table; returns the touched buckets."""
+        tagged = updates.select(*[F.col(f.name) for f in self.schema.fields]).withColumn("bucket", self.bucket_of())
+        # At most ``buckets`` small integers come back to the driver.
+        touched = sorted(r["bucket"] for r in tagged.select("bucket").distinct().collect())
+        if not touched:
+            return []
+        current = self.read().where(F.col("bucket").isin(touched))
+        merged = reduce(current.unionByName(tagged).drop("bucket"))
+        merged = merged.select(*[F.col(f.name) for f in self.schema.fields]).withColumn("bucket", self.bucket_of())
+        merged = merged.checkpoint()
+        (
+            merged.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("bucket")
+            .parquet(self.path)
+        )
+        return touched
+
+    def read_buckets(self, keys: DataFrame) -> DataFrame:
+        """Rows of the buckets that ``keys`` (holding the bucket columns) fall in."""
+        touched = sorted(r["bucket"] for r in keys.select(self.bucket_of().alias("bucket")).distinct().collect())
+        if not touched:
+            return self.rows().limit(0)
+        return self.read().where(F.col("bucket").isin(touched)).drop("bucket")
