@@ -443,19 +443,30 @@ ORDER BY scans DESC, location LIMIT 20
 """
 
 
-def approx_daily_active_bookings(events: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """Approximate distinct bookings scanned per event day (HyperLogLog++)."""
+def distinct_estimate(column: str, lg_config_k: int = 14):
+    """Approximate distinct count from a DataSketches HLL sketch.
+
+    Sketches start in an exact sparse mode for small sets, aggregate
+    partially per task, and can be stored and merged later (``hll_union_agg``)
+    for dashboards over longer ranges.  ``lg_config_k`` 14 gives a relative
+    standard error of about 0.8%.
+    """
+    return F.hll_sketch_estimate(F.hll_sketch_agg(F.col(column), lg_config_k)).cast("double")
+
+
+def approx_daily_active_bookings(events: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Approximate distinct bookings scanned per event day."""
     return events.where(F.col("time").isNotNull()).groupBy(F.to_date("time").alias("event_day")).agg(
-        F.approx_count_distinct("shard_key", rsd).cast("double").alias("bookings")
+        distinct_estimate("shard_key", lg_config_k).alias("bookings")
     )
 
 
-def approx_hub_distinct_bookings(events: DataFrame, rsd: float = 0.005) -> DataFrame:
+def approx_hub_distinct_bookings(events: DataFrame, lg_config_k: int = 14) -> DataFrame:
     """Per hub: exact distinct scans and approximate distinct bookings."""
     located = events.where(F.col("location").isNotNull())
     return located.groupBy("location").agg(
         F.count_distinct("id").alias("scans"),
-        F.approx_count_distinct("shard_key", rsd).cast("double").alias("bookings"),
+        distinct_estimate("shard_key", lg_config_k).alias("bookings"),
     )
 
 
