@@ -56,10 +56,13 @@ def hub_backlog(
         & F.col("sr_type").isin(types)
         & not_in_ignore_case(F.col("status"), excluded_statuses)
     ).select("sr_id", "sr_type", "tier", "service_completion_date", "updated_at")
-    blobs = request_blobs.where(is_json_object("blobs") & nonempty_object_at("blobs", "$.shipment")).select(
-        F.col("shard_key").alias("sr_id"), parse_document("blobs", BLOB_JSON).alias("b")
+    blobs = request_blobs.select(F.col("shard_key").alias("sr_id"), "blobs")
+    bookings = (
+        due.join(blobs, "sr_id")
+        .where(is_json_object("blobs") & nonempty_object_at("blobs", "$.shipment"))
+        .withColumn("b", parse_document("blobs", BLOB_JSON))
+        .drop("blobs")
     )
-    bookings = due.join(blobs, "sr_id")
     events = semi_join(tracking_events, bookings, "shard_key", "sr_id")
     dh = F.col("status") == "InscannedAtDH"
     mh = (F.col("status") == "InscannedAtFacility") & (F.col("origin_system") == "HUB")

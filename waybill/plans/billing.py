@@ -39,22 +39,25 @@ DELIVERY_HEADERS = [
 ]
 
 
-def large_bookings(
+def picked_requests(
     service_requests: DataFrame,
-    request_blobs: DataFrame,
     start: _dt.datetime,
     end: _dt.datetime,
     types: list[str] = LARGE_TYPES,
     excluded_clients: list[str] = [IN_HOUSE_CLIENT],
 ) -> DataFrame:
-    """Bookings of the large types from outside clients created in [start, end],
-    with their blob's tracking ID and movement zone.  Bookings without a blob
-    or without a tracking ID in it are dropped."""
-    picked = service_requests.where(
+    """IDs of bookings of the large types from outside clients created in [start, end]."""
+    return service_requests.where(
         F.col("created_at").between(ntz(start), ntz(end))
         & F.col("sr_type").isin(types)
         & ~F.col("client_id").isin(excluded_clients)
     ).select("sr_id")
+
+
+def large_bookings(service_requests: DataFrame, request_blobs: DataFrame, start: _dt.datetime, end: _dt.datetime) -> DataFrame:
+    """The picked bookings with their blob's tracking ID and movement zone.
+    Bookings without a blob or without a tracking ID in it are dropped."""
+    picked = picked_requests(service_requests, start, end)
     blobs = request_blobs.select(
         F.col("shard_key").alias("sr_id"),
         blob_attribute(F.col("blobs"), "vendor_tracking_id").alias("tracking_id"),
@@ -85,13 +88,19 @@ def billing_report(
     """28-column billing extract: one row per tracking ID of the window's
     large bookings, with five milestone times and tracking-document fields."""
     bookings = large_bookings(service_requests, request_blobs, start, end)
-    events = semi_join(tracking_events.select("shard_key", "status", "time"), bookings, "shard_key", "sr_id")
+    # Restrict the history by the request filter alone; the blob condition
+    # is enforced by the inner join below.
+    events = semi_join(
+        tracking_events.select("shard_key", "status", "time"), picked_requests(service_requests, start, end), "shard_key", "sr_id"
+    )
     milestones = events.groupBy(F.col("shard_key").alias("sr_id")).agg(*milestone_columns())
     # The inner join keeps only bookings with at least one event of any status.
     with_events = bookings.join(milestones, "sr_id", "inner")
     per_tracking = earliest_row(with_events, "tracking_id", ["sr_id"])
-    docs = tracking_docs.select("tracking_id", parse_document("body", TRACKING_DOC_JSON).alias("doc"))
-    joined = per_tracking.join(docs, "tracking_id", "left")
+    # Join the raw text first and parse after: only matched documents are parsed.
+    joined = per_tracking.join(tracking_docs.select("tracking_id", "body"), "tracking_id", "left").withColumn(
+        "doc", parse_document("body", TRACKING_DOC_JSON)
+    )
     r = F.col("doc.payload.serviceRequest")
     d = r["serviceRequestData"]
     s = d["shipment"]
@@ -143,7 +152,9 @@ def delivery_report(
     """11-column delivery and payment extract: one row per tracking ID and
     distinct delivery time, with shipment-level amounts."""
     bookings = large_bookings(service_requests, request_blobs, start, end)
-    events = semi_join(tracking_events.select("shard_key", "status", "time"), bookings, "shard_key", "sr_id")
+    events = semi_join(
+        tracking_events.select("shard_key", "status", "time"), picked_requests(service_requests, start, end), "shard_key", "sr_id"
+    )
     # One row per booking with an event: the distinct delivery times, or one
     # NULL when the booking was never delivered.
     per_booking = events.groupBy(F.col("shard_key").alias("sr_id")).agg(
@@ -157,8 +168,9 @@ def delivery_report(
     )
     times = deliveries.unionByName(undelivered)
     rows = bookings.join(times, "sr_id", "inner")
-    docs = tracking_docs.select("tracking_id", parse_document("body", TRACKING_DOC_JSON).alias("doc"))
-    joined = rows.join(docs, "tracking_id", "left")
+    joined = rows.join(tracking_docs.select("tracking_id", "body"), "tracking_id", "left").withColumn(
+        "doc", parse_document("body", TRACKING_DOC_JSON)
+    )
     r = F.col("doc.payload.serviceRequest")
     s = r["serviceRequestData"]["shipment"]
     report = joined.select(

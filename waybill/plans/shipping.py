@@ -13,7 +13,7 @@ from waybill.functions.payload import command_id, json_body
 from waybill.functions.time import day_start, ntz
 from waybill.operators.aggregates import earliest_row
 from waybill.operators.joins import anti_join, exists_flag, semi_join
-from waybill.operators.sets import symmetric_difference, union_all
+from waybill.operators.sets import symmetric_difference
 from waybill.sources.sheets import sheet_keys
 from waybill.sources.sinks import raise_alert, write_chunked
 from waybill.sources.tables import Tables
@@ -63,15 +63,16 @@ def rto_candidates(
     joined = base.join(counts, base["id"] == counts["shipment_id"], "left").select(
         base["*"], F.coalesce(counts["attempts"], F.lit(0)).cast("bigint").alias("attempts")
     )
-    per_rule = [
-        joined.where(_rule_condition(rule, as_of)).select(
-            F.lit(rule.name).alias("rule"),
-            F.col("id").alias("shipment_id"),
-            "merchant_reference_id", "vendor_tracking_id", "merchant_code", "attempts",
-        )
-        for rule in rules
-    ]
-    return union_all(per_rule)
+    # One pass over the joined frame: each shipment is exploded into the
+    # names of the rules it meets (usually none or one).
+    matched = F.filter(
+        F.array(*[F.when(_rule_condition(rule, as_of), F.lit(rule.name)) for rule in rules]), lambda r: r.isNotNull()
+    )
+    return joined.select(
+        F.explode(matched).alias("rule"),
+        F.col("id").alias("shipment_id"),
+        "merchant_reference_id", "vendor_tracking_id", "merchant_code", "attempts",
+    )
 
 
 def rto_rule_summary(candidates: DataFrame, rules: list[RtoRule] = RTO_RULES) -> list[tuple[str, int, bool]]:
