@@ -73,3 +73,15 @@ def milestone_times(events: DataFrame, key: str = "shard_key") -> DataFrame:
     is needed.
     """
     return events.groupBy(key).agg(*milestone_columns())
+
+
+def count_distinct_by(df: DataFrame, keys: Sequence[str], column: str, name: str) -> DataFrame:
+    """Exact number of distinct non-NULL ``column`` values per group, in two steps.
+
+    ``count(DISTINCT x) GROUP BY k`` shuffles on ``k`` alone, so every distinct
+    value of a hot group lands in one task.  De-duplicating (k, x) pairs
+    first shuffles on both columns, which spreads a hot group over all
+    tasks; the count that follows is a partial aggregate.
+    """
+    pairs = df.select(*keys, column).where(F.col(column).isNotNull()).distinct()
+    return pairs.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from waybill.config import DEFAULT_RUN
 from waybill.functions.json import is_json_object, parse_document
-from waybill.operators.aggregates import latest_row
+from waybill.operators.aggregates import count_distinct_by, latest_row
 from waybill.operators.flatten import flatten_request
 from waybill.operators.joins import anti_join, exists_flag, semi_join
 from waybill.schemas import CREATION_REQUEST_JSON
@@ -129,7 +129,8 @@ def pincode_failure_hotspots(creation_failures: DataFrame, created_ids: DataFram
     unresolved = anti_join(creation_failures, created_ids, "tracking_id")
     latest = latest_failure_per_id(unresolved)
     flat = flatten_request(latest, keep=["tracking_id", "reason"])
-    return flat.groupBy("destination_pincode", "reason").agg(F.count_distinct("tracking_id").alias("unresolved_ids"))
+    pairs = flat.select("destination_pincode", "reason", "tracking_id").distinct()
+    return pairs.groupBy("destination_pincode", "reason").agg(F.count(F.lit(1)).alias("unresolved_ids"))
 
 
 def failure_recovery_rates(creation_failures: DataFrame, created_ids: DataFrame) -> DataFrame:
@@ -144,11 +145,12 @@ def failure_recovery_rates(creation_failures: DataFrame, created_ids: DataFrame)
 
 def daily_failure_partitions(creation_failures: DataFrame) -> DataFrame:
     """Size of each day of the failure dataset."""
-    return creation_failures.groupBy("day").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_distinct("tracking_id").alias("tracking_ids"),
-        F.min("id").alias("first_id"),
-        F.max("id").alias("last_id"),
+    totals = creation_failures.groupBy("day").agg(
+        F.count(F.lit(1)).alias("rows"), F.min("id").alias("first_id"), F.max("id").alias("last_id")
+    )
+    ids = count_distinct_by(creation_failures, ["day"], "tracking_id", "tracking_ids")
+    return totals.join(ids, "day", "left").select(
+        "day", "rows", F.coalesce("tracking_ids", F.lit(0)).alias("tracking_ids"), "first_id", "last_id"
     )
 
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from waybill.config import DEFAULT_RUN, REPROMISE_NOTE
 from waybill.functions.status import direction, normalize_status
 from waybill.functions.time import hours_between, ntz
-from waybill.operators.aggregates import milestone_times
+from waybill.operators.aggregates import count_distinct_by, milestone_times
 from waybill.operators.joins import latest_matching
 from waybill.operators.sequence import position_within_key
 from waybill.sources.sinks import write_partitioned
@@ -149,7 +149,7 @@ def last_transitions(events: DataFrame) -> DataFrame:
     """
     ordered = events.select("shard_key", F.struct("created_at", "id", "status").alias("o"))
     last = ordered.groupBy("shard_key").agg(F.max("o").alias("last"))
-    counts = events.groupBy("shard_key").agg(F.count_distinct("id").alias("events"))
+    counts = count_distinct_by(events, ["shard_key"], "id", "events")
     below = ordered.join(last, "shard_key").where(F.col("o") < F.col("last"))
     previous = below.groupBy("shard_key").agg(F.max("o").alias("prev"))
     return (
@@ -258,9 +258,13 @@ def failed_delivery_attempts(events: DataFrame) -> DataFrame:
     """Keys with failed delivery attempts: count, first and last attempt
     times, and whether the key was finally delivered or sent back."""
     attempt = F.col("status") == "ShipmentUndeliveredAttempted"
-    relevant = events.where(F.col("status").isin("ShipmentUndeliveredAttempted", "ShipmentDelivered", "ShipmentRtoConfirmed"))
+    relevant = distinct_events(
+        events.where(F.col("status").isin("ShipmentUndeliveredAttempted", "ShipmentDelivered", "ShipmentRtoConfirmed")).select(
+            "id", "shard_key", "status", "time"
+        )
+    )
     grouped = relevant.groupBy("shard_key").agg(
-        F.count_distinct(F.when(attempt, F.col("id"))).alias("attempts"),
+        F.count(F.when(attempt, F.lit(1))).alias("attempts"),
         F.min(F.when(attempt, F.col("time"))).alias("first_attempt_at"),
         F.max(F.when(attempt, F.col("time"))).alias("last_attempt_at"),
         F.max(F.col("status") == "ShipmentDelivered").alias("delivered"),
@@ -407,11 +411,13 @@ def hub_daily_scans(events: DataFrame) -> DataFrame:
     located = distinct_events(
         events.where(F.col("time").isNotNull() & F.col("location").isNotNull()).select("id", "shard_key", "time", "location")
     )
-    return located.groupBy("location", F.to_date("time").alias("event_day")).agg(
-        F.count(F.lit(1)).alias("scans"),
-        F.count_distinct("shard_key").alias("bookings"),
-        F.min("time").alias("first_scan_at"),
-        F.max("time").alias("last_scan_at"),
+    daily = located.withColumn("event_day", F.to_date("time"))
+    totals = daily.groupBy("location", "event_day").agg(
+        F.count(F.lit(1)).alias("scans"), F.min("time").alias("first_scan_at"), F.max("time").alias("last_scan_at")
+    )
+    bookings = count_distinct_by(daily, ["location", "event_day"], "shard_key", "bookings")
+    return totals.join(bookings, ["location", "event_day"]).select(
+        "location", "event_day", "scans", "bookings", "first_scan_at", "last_scan_at"
     )
 
 
@@ -430,7 +436,8 @@ def top_hubs_by_scans(events: DataFrame, k: int = 20) -> DataFrame:
     ``TakeOrderedAndProject`` (a bounded heap per task), and the rank window
     sees only the ``k`` survivors.
     """
-    counts = events.where(F.col("location").isNotNull()).groupBy("location").agg(F.count_distinct("id").alias("scans"))
+    located = distinct_events(events.where(F.col("location").isNotNull()).select("id", "location"))
+    counts = located.groupBy("location").agg(F.count(F.lit(1)).alias("scans"))
     top = counts.orderBy(F.col("scans").desc(), F.col("location").asc()).limit(k)
     rank = F.row_number().over(Window.orderBy(F.col("scans").desc(), F.col("location").asc()))
     return top.select(rank.cast("int").alias("rank"), "location", "scans")
@@ -463,9 +470,9 @@ def approx_daily_active_bookings(events: DataFrame, lg_config_k: int = 14) -> Da
 
 def approx_hub_distinct_bookings(events: DataFrame, lg_config_k: int = 14) -> DataFrame:
     """Per hub: exact distinct scans and approximate distinct bookings."""
-    located = events.where(F.col("location").isNotNull())
+    located = distinct_events(events.where(F.col("location").isNotNull()).select("id", "location", "shard_key"))
     return located.groupBy("location").agg(
-        F.count_distinct("id").alias("scans"),
+        F.count(F.lit(1)).alias("scans"),
         distinct_estimate("shard_key", lg_config_k).alias("bookings"),
     )
 

@@ -25,11 +25,13 @@ FEATURES = ["client_id", "sr_type", "tier", "merchant_code", "vendor_id", "faile
 def booking_features(service_requests: DataFrame, tracking_events: DataFrame, shipments: DataFrame) -> DataFrame:
     """Forward bookings with their categorical features and known outcome (NULL when open)."""
     forward = service_requests.where(~F.col("sr_type").contains("RVP")).select("sr_id", "client_id", "sr_type", "tier", "client_service_request_id")
-    relevant = tracking_events.where(F.col("status").isin("ShipmentRtoConfirmed", "ShipmentDelivered", "ShipmentUndeliveredAttempted"))
+    relevant = tracking_events.where(
+        F.col("status").isin("ShipmentRtoConfirmed", "ShipmentDelivered", "ShipmentUndeliveredAttempted")
+    ).select("id", "shard_key", "status").dropDuplicates(["id"])
     outcomes = relevant.groupBy(F.col("shard_key").alias("sr_id")).agg(
         F.max(F.col("status") == "ShipmentRtoConfirmed").alias("rto"),
         F.max(F.col("status") == "ShipmentDelivered").alias("delivered"),
-        F.count_distinct(F.when(F.col("status") == "ShipmentUndeliveredAttempted", F.col("id"))).alias("failed"),
+        F.count(F.when(F.col("status") == "ShipmentUndeliveredAttempted", F.lit(1))).alias("failed"),
     )
     merchant = earliest_row(
         shipments.select(F.col("merchant_reference_id").alias("client_service_request_id"), "id", "merchant_code", "vendor_id"),
