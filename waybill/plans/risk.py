@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waybill.operators.aggregates import earliest_row
+from waybill.operators.joins import broadcast_if_small
 from waybill.sources.tables import Tables
 
 FEATURES = ["client_id", "sr_type", "tier", "merchant_code", "vendor_id", "failed_attempts"]
@@ -81,7 +82,9 @@ def fit(labelled: DataFrame, alpha: float = 1.0) -> tuple[DataFrame, float]:
 def score(features: DataFrame, weights: DataFrame, prior: float) -> DataFrame:
     """Probability of return to origin per booking; unseen values weigh 0."""
     long = _long(features, ["sr_id"])
-    summed = long.join(weights, ["feature", "value"], "left").groupBy("sr_id").agg(F.sum(F.coalesce("weight", F.lit(0.0))).alias("w"))
+    # One weight per distinct feature value: a few common values cover most
+    # bookings, so a shuffle join would be skewed; broadcast after a size check.
+    summed = long.join(broadcast_if_small(weights), ["feature", "value"], "left").groupBy("sr_id").agg(F.sum(F.coalesce("weight", F.lit(0.0))).alias("w"))
     return summed.select("sr_id", (F.lit(1.0) / (F.lit(1.0) + F.exp(-(F.col("w") + F.lit(prior))))).alias("rto_score"))
 
 
