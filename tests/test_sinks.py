@@ -90,3 +90,38 @@ def test_sheet_csv_reads_positionally(spark, tmp_out):
     rows = read_sheet_csv(spark, path, "state_export").collect()
     assert [r.tracking_id for r in rows] == [" T1 ", "tracking_id", None, "T2"]
     assert rows[3].sr_id == "SR,2"
+
+
+def test_run_steps_write_and_rerun_cleanly(spark, tmp_out):
+    from waybill.plans import commands, documents, rollback
+
+    t = Tables(spark, sf_dir("sf0.01"))
+    documents.run_parse_request_blobs(t.request_blobs, f"{tmp_out}/blobs")
+    parsed = spark.read.parquet(f"{tmp_out}/blobs/parsed")
+    quarantine = spark.read.parquet(f"{tmp_out}/blobs/quarantine")
+    assert parsed.count() == t.request_blobs.count()
+    assert quarantine.count() == parsed.where("NOT parse_ok").count() > 0
+    documents.run_build_tracking_index(t.request_blobs, t.request_docs, f"{tmp_out}/index")
+    assert spark.read.parquet(f"{tmp_out}/index").count() == documents.build_tracking_index(t.request_blobs, t.request_docs).count()
+    for _ in range(2):
+        rows = shipping.run_rto(t.shipments, t.status_history, f"{tmp_out}/rto")
+        commands.run_dispatch_events(t.upload_rows, f"{tmp_out}/dispatch")
+        rollback.run_address_mismatches(t.request_docs, t.upload_rows, f"{tmp_out}/address")
+    assert [r[0] for r in rows] == ["standard", "partner", "lenient"]
+    assert spark.read.parquet(f"{tmp_out}/rto/outbox").count() == shipping.rto_commands(shipping.rto_candidates(t.shipments, t.status_history)).count()
+    assert spark.read.parquet(f"{tmp_out}/dispatch/outbox").count() == commands.dispatch_event_commands(t.upload_rows).count()
+    ledger = spark.read.parquet(f"{tmp_out}/address/ledger")
+    keys = {r.key for r in ledger.collect()}
+    assert ledger.count() == len(keys) > 0
+
+
+def test_backlog_reads_shards_as_one_input(spark):
+    from waybill.plans import backlog
+    from waybill.sources.tables import scan_shards
+
+    t = Tables(spark, sf_dir("sf0.01"))
+    shards = {f"s{i}": t.service_requests.where(F.col("shard") == f"s{i}").drop("shard") for i in range(1, 9)}
+    union = scan_shards(shards)
+    got = backlog.hub_backlog(union, t.request_blobs, t.tracking_events, t.shipments).collect()
+    want = backlog.hub_backlog(t.service_requests, t.request_blobs, t.tracking_events, t.shipments).collect()
+    assert sorted(map(tuple, got)) == sorted(map(tuple, want)) and got

@@ -20,6 +20,7 @@ from waybill.config import DEFAULT_RUN
 from waybill.functions.payload import command_id, json_body, request_id, stable_hash
 from waybill.functions.time import epoch_millis, ntz, service_time
 from waybill.sources.sheets import sheet_keys, sheet_lines
+from waybill.sources.sinks import write_ledger, write_outbox
 from waybill.sources.tables import Tables
 
 
@@ -194,6 +195,12 @@ def dispatch_rejects(upload_rows: DataFrame, run_id: str = DEFAULT_RUN.run_id, l
     )
 
 
+def run_dispatch_events(upload_rows: DataFrame, out: str, run_id: str = DEFAULT_RUN.run_id, **params) -> None:
+    """Write the dispatch commands to the outbox and the unusable lines to the ledger."""
+    write_outbox(dispatch_event_commands(upload_rows, run_id=run_id, **params), f"{out}/outbox")
+    write_ledger(dispatch_rejects(upload_rows, run_id), f"{out}/ledger")
+
+
 # --------------------------------------------------------------------------
 # Mark delivered
 

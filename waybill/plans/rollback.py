@@ -96,6 +96,16 @@ def address_mismatches(request_docs: DataFrame, upload_rows: DataFrame, list_nam
     return mismatches, ledger
 
 
+def run_address_mismatches(request_docs: DataFrame, upload_rows: DataFrame, out: str, run_id: str = DEFAULT_RUN.run_id) -> int:
+    """Write the mismatch report and the run's ledger (not_found and processed keys)."""
+    from waybill.sources.sinks import write_report
+
+    mismatches, ledger = address_mismatches(request_docs, upload_rows)
+    summary = write_report(mismatches, f"{out}/report")
+    write_ledger(ledger.select(F.lit(run_id).alias("run_id"), "outcome", "key"), f"{out}/ledger")
+    return summary.rows
+
+
 def rollback_plan(
     request_docs: DataFrame, upload_rows: DataFrame, bad_status: str = ROLLBACK_BAD_STATUS, list_name: str = "rollback"
 ) -> DataFrame:

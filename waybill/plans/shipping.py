@@ -15,7 +15,7 @@ from waybill.operators.aggregates import earliest_row
 from waybill.operators.joins import anti_join, exists_flag, semi_join
 from waybill.operators.sets import symmetric_difference
 from waybill.sources.sheets import sheet_keys
-from waybill.sources.sinks import raise_alert, write_chunked
+from waybill.sources.sinks import raise_alert, write_chunked, write_outbox, write_report
 from waybill.sources.tables import Tables
 
 # --------------------------------------------------------------------------
@@ -118,6 +118,23 @@ def rto_commands(candidates: DataFrame, run_id: str = DEFAULT_RUN.run_id) -> Dat
     )
 
 
+def run_rto(
+    shipments: DataFrame, status_history: DataFrame, out: str, as_of: _dt.datetime = DEFAULT_RUN.as_of, run_id: str = DEFAULT_RUN.run_id
+) -> list[tuple[str, int, bool]]:
+    """Write the candidates report and the outbox; returns per-rule counts and alerts.
+
+    The candidates are checkpointed once (to the shared checkpoint folder) so
+    the report, the counts and the commands read the same rows.
+    """
+    from waybill.session import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(shipments.sparkSession)
+    candidates = rto_candidates(shipments, status_history, as_of).checkpoint()
+    write_report(candidates, f"{out}/candidates")
+    write_outbox(rto_commands(candidates, run_id), f"{out}/outbox")
+    return rto_rule_summary(candidates)
+
+
 def attempt_histogram(shipments: DataFrame, status_history: DataFrame) -> DataFrame:
     """Per merchant code, how many shipments awaiting pickup have each number of reattempts."""
     waiting = shipments.where(F.col("state").isin(RTO_STATES)).select("id", "merchant_code")

@@ -21,8 +21,9 @@ SHEET_VALUES = ["tracking_id", "sr_id", "merchant_reference_id", "creation_date"
 def read_sheet_csv(spark: SparkSession, path: str, list_name: str) -> DataFrame:
     """Read one headerless CSV sheet with the declared positional schema.
 
-    Quoted fields may contain commas or JSON; line numbers follow file order
-    within each input split and are only used to mark repeats.
+    Quoted fields may contain commas or JSON.  ``line_no`` is an increasing
+    BIGINT in file order (not contiguous across input splits); it is only
+    used to order lines when marking repeats.
     """
     raw = (
         spark.read.schema(UPLOAD_SHEET)
@@ -34,7 +35,7 @@ def read_sheet_csv(spark: SparkSession, path: str, list_name: str) -> DataFrame:
     )
     return raw.select(
         F.lit(list_name).alias("list_name"),
-        (F.monotonically_increasing_id() + 1).cast("int").alias("line_no"),
+        (F.monotonically_increasing_id() + 1).alias("line_no"),
         *SHEET_VALUES,
     )
 

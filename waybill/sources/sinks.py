@@ -139,6 +139,12 @@ def write_table(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
+def write_with_quarantine(parsed: DataFrame, quarantine: DataFrame, path: str) -> None:
+    """Write a parsed table and, beside it, the raw rows that did not parse."""
+    write_table(parsed, f"{path}/parsed")
+    write_table(quarantine, f"{path}/quarantine")
+
+
 def version_path(root: str, version: str) -> str:
     return f"{root.rstrip('/')}/version={version}"
 
