@@ -125,3 +125,23 @@ def test_backlog_reads_shards_as_one_input(spark):
     got = backlog.hub_backlog(union, t.request_blobs, t.tracking_events, t.shipments).collect()
     want = backlog.hub_backlog(t.service_requests, t.request_blobs, t.tracking_events, t.shipments).collect()
     assert sorted(map(tuple, got)) == sorted(map(tuple, want)) and got
+
+
+def test_rollback_run_versions_and_opt_in_delete(spark, tmp_out):
+    from waybill.plans import rollback
+
+    t = Tables(spark, sf_dir("sf0.01"))
+    out = f"{tmp_out}/rollback"
+    rollback.run_rollback(spark, t.service_requests, t.tracking_events, t.request_docs, t.upload_rows, out, run_id="r1")
+    plan = rollback.run_rollback(spark, t.service_requests, t.tracking_events, t.request_docs, t.upload_rows, out, run_id="r2", delete_events=True)
+    ok = {r.sr_id for r in plan.where("outcome = 'ok'").collect()}
+    v1 = spark.read.parquet(f"{out}/service_requests/version=r1")
+    v2 = spark.read.parquet(f"{out}/service_requests/version=r2")
+    assert v1.count() == v2.count() == t.service_requests.count()
+    assert sorted(map(tuple, v1.collect())) == sorted(map(tuple, v2.collect()))
+    assert not os.path.exists(f"{out}/tracking_events/version=r1")
+    history_v2 = spark.read.parquet(f"{out}/tracking_events/version=r2")
+    assert history_v2.where(F.col("shard_key").isin(sorted(ok)) & (F.col("status") == "SentToAssets")).count() == 0
+    ledger = spark.read.parquet(f"{out}/ledger").where("run_id = 'r2'")
+    assert ledger.count() == plan.count() and ok
+    assert spark.read.parquet(f"{out}/outbox").where("run_id = 'r2'").count() == len(ok)
