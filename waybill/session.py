@@ -8,11 +8,17 @@ from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC session time (timestamps are zoneless),
 # adaptive execution with skew-join splitting (one booking key can hold a
-# large share of the scan history), and no web UI.
+# large share of the scan history) and shuffle partitions coalesced to an
+# advisory size rather than to the core count, and no web UI.  Set
+# spark.sql.shuffle.partitions high enough for the largest stage (adaptive
+# execution only merges partitions, never splits them) and
+# spark.sql.files.maxPartitionBytes to the scan split size the cluster wants.
 SESSION_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.ui.enabled": "false",
