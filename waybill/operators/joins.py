@@ -62,9 +62,12 @@ def latest_matching(
     key: str,
     order: Sequence[str],
     specs: dict[str, tuple[Column, Sequence[str]]],
+    extra: Sequence[Column] = (),
 ) -> DataFrame:
     """Per key, values of the latest event that satisfies each spec's predicate.
 
+    ``extra`` aggregates (already aliased) are computed in the same pass.
+
     ``specs`` maps an output prefix to ``(predicate, value_columns)``.  All
     lookups run in one grouped aggregation: each uses ``max_by`` over
     ``when(predicate, struct(order...))``, so non-matching events order as
@@ -78,11 +81,12 @@ def latest_matching(
         ordering = F.when(predicate, order_struct)
         values = F.struct(*[F.col(c) for c in value_columns])
         aggs.append(F.max_by(F.when(predicate, values), ordering).alias(prefix))
-    grouped = events.groupBy(key).agg(*aggs)
+    grouped = events.groupBy(key).agg(*aggs, *extra)
     out = [F.col(key)]
     for prefix, (_, value_columns) in specs.items():
         out += [F.col(f"{prefix}.{c}").alias(f"{prefix}_{c}") for c in value_columns]
-    return grouped.select(*out)
+    extra_names = [c for c in grouped.columns if c != key and c not in specs]
+    return grouped.select(*out, *extra_names)
 
 
 def apply_updates(base: DataFrame, updates: DataFrame, key: str, column: str, new_column: str) -> DataFrame:

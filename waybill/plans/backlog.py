@@ -63,20 +63,26 @@ def hub_backlog(
         .withColumn("b", parse_document("blobs", BLOB_JSON))
         .drop("blobs")
     )
-    events = semi_join(tracking_events, bookings, "shard_key", "sr_id")
+    # Restrict the history by the due bookings alone (the blob condition is
+    # enforced by the join above) and fuse the three lookups into one pass.
+    events = semi_join(tracking_events, due, "shard_key", "sr_id")
     dh = F.col("status") == "InscannedAtDH"
     mh = (F.col("status") == "InscannedAtFacility") & (F.col("origin_system") == "HUB")
-    scans = latest_matching(
-        events, "shard_key", ["created_at", "id"], {"dh": (dh, ["id", "location"]), "mh": (mh, ["location", "time"])}
+    per_booking = latest_matching(
+        events,
+        "shard_key",
+        ["created_at", "id"],
+        {"dh": (dh, ["id", "location"]), "mh": (mh, ["location", "time"])},
+        extra=[F.max(F.coalesce(F.col("notes") == REPROMISE_NOTE, F.lit(False))).alias("repromise")],
     )
-    repromise = events.groupBy("shard_key").agg(F.max(F.coalesce(F.col("notes") == REPROMISE_NOTE, F.lit(False))).alias("repromise"))
-    per_booking = scans.join(repromise, "shard_key")
     with_scans = bookings.join(per_booking, bookings["sr_id"] == per_booking["shard_key"], "left")
-    not_at_dh = with_scans.where(F.col("dh_id").isNull() | F.col("dh_location").isNull())
-    first_shipment = earliest_row(
-        shipments.select("merchant_reference_id", "id", "vendor_tracking_id", "state"), "merchant_reference_id", ["id"]
+    not_at_dh = with_scans.where(F.col("dh_id").isNull() | F.col("dh_location").isNull()).withColumn(
+        "ref", F.col("b.shipment.shipmentId")
     )
-    joined = not_at_dh.join(first_shipment, F.col("b.shipment.shipmentId") == F.col("merchant_reference_id"), "left")
+    # Only the references the backlog names are looked up.
+    candidates = semi_join(shipments.select("merchant_reference_id", "id", "vendor_tracking_id", "state"), not_at_dh, "merchant_reference_id", "ref")
+    first_shipment = earliest_row(candidates, "merchant_reference_id", ["id"])
+    joined = not_at_dh.join(first_shipment, F.col("ref") == F.col("merchant_reference_id"), "left")
     kept = joined.where(F.col("state").isNull() | ~F.col("state").isin(excluded_states))
     b = F.col("b")
     return kept.select(
