@@ -67,6 +67,35 @@ def request_status_normalized(service_requests: DataFrame) -> DataFrame:
     )
 
 
+REQUEST_STATUS_NORMALIZED_SQL = """
+WITH d AS (SELECT sr_id, sr_type, CASE WHEN coalesce(contains(sr_type, 'RVP'), false) THEN 'REVERSE' ELSE 'FORWARD' END AS direction, status
+           FROM service_requests)
+SELECT sr_id, sr_type, direction, status,
+  CASE
+    WHEN status = 'OutForPickupEvent' THEN CASE WHEN direction = 'REVERSE' THEN 'out_for_pickup' ELSE 'pickup_out_for_pickup' END
+    WHEN status = 'InScanAtHub' THEN CASE WHEN direction = 'REVERSE' THEN 'return_received' ELSE 'received' END
+    WHEN status = 'PickupRescheduledEvent' THEN 'pickup_reattempt'
+    WHEN status = 'PickupReceived' THEN 'shipment_pickup_complete'
+    WHEN status IN ('PickupCancelled', 'PickupCancel') THEN 'pickup_cancelled'
+    WHEN status = 'InscannedAtDH' THEN 'received_at_dh'
+    WHEN status = 'ShipmentOutForDelivery' THEN 'shipment_out_for_delivery'
+    WHEN status = 'ShipmentUndeliveredAttempted' THEN 'shipment_undelivered_attempted'
+    WHEN status = 'ShipmentDelivered' THEN 'shipment_delivered'
+    WHEN status = 'ShipmentLost' THEN 'shipment_lost'
+    WHEN status = 'ShipmentRtoConfirmed' THEN 'shipment_rto_confirmed'
+    WHEN status = 'ShipmentRtoCompleted' THEN 'shipment_rto_completed'
+    WHEN status = 'RtoCancelled' THEN 'shipment_rto_cancelled'
+    WHEN status = 'NotPickedAttemptedEvent' THEN 'pickup_not_picked_attempted'
+    WHEN status = 'NotPickedNotAttemptedEvent' THEN 'pickup_not_picked_unattempted'
+    WHEN status = 'PickedComplete' THEN 'pickup_done'
+    WHEN status = 'ReturnOutForDelivery' THEN 'return_out_for_delivery'
+    WHEN status = 'ReturnUndeliveredAttempted' THEN 'return_undelivered_attempted'
+    WHEN status = 'ShipmentRvpCompleted' THEN 'return_delivered'
+    ELSE 'Created' END AS normalized_status
+FROM d
+"""
+
+
 def client_daily_volume(service_requests: DataFrame, request_blobs: DataFrame) -> DataFrame:
     """Bookings per client, type and creation day, with how many have no blob."""
     flagged = exists_flag(

@@ -138,8 +138,20 @@ def rollback_plan(
 
 
 def rollback_ledger(plan: DataFrame, run_id: str = DEFAULT_RUN.run_id) -> DataFrame:
-    """One outcome row per key for the ledger."""
-    return plan.select(F.lit(run_id).alias("run_id"), "outcome", F.col("tracking_id").alias("key"), "sr_id")
+    """One outcome per key for the ledger: ``ok`` when any of its bookings is
+    rolled back, otherwise the outcome of its first booking by ``sr_id``;
+    ``sr_ids`` lists every booking the key resolved to."""
+    per_key = plan.groupBy(F.col("tracking_id").alias("key")).agg(
+        F.max(F.col("outcome") == "ok").alias("__any_ok"),
+        F.min_by("outcome", F.col("sr_id")).alias("__first"),
+        F.array_sort(F.collect_set("sr_id")).alias("sr_ids"),
+    )
+    return per_key.select(
+        F.lit(run_id).alias("run_id"),
+        F.when(F.col("__any_ok"), F.lit("ok")).otherwise(F.coalesce("__first", F.lit("not_found"))).alias("outcome"),
+        "key",
+        "sr_ids",
+    )
 
 
 def approved(plan: DataFrame) -> DataFrame:
@@ -285,6 +297,21 @@ SELECT key, NULL, 'not_found', NULL, NULL, NULL, NULL, NULL, NULL, NULL FROM key
 """
 
 
+ROLLBACK_REQUEST_SNAPSHOT_SQL = f"""
+WITH plan AS ({ROLLBACK_PLAN_SQL}),
+ok AS (SELECT sr_id, max(previous_status) AS p FROM plan WHERE outcome = 'ok' GROUP BY sr_id)
+SELECT s.sr_id, s.client_service_request_id, s.client_id, s.sr_type, coalesce(ok.p, s.status) AS status, s.tier,
+       s.created_at, s.updated_at, s.service_completion_date, s.shard
+FROM service_requests s LEFT JOIN ok ON ok.sr_id = s.sr_id
+"""
+
+ROLLBACK_EVENT_DELETE_SQL = f"""
+WITH plan AS ({ROLLBACK_PLAN_SQL})
+SELECT * FROM tracking_events e
+WHERE NOT (e.status = 'SentToAssets' AND e.shard_key IN (SELECT sr_id FROM plan WHERE outcome = 'ok' AND sr_id IS NOT NULL))
+"""
+
+
 def _plan(spark: SparkSession, root: str) -> tuple[Tables, DataFrame]:
     t = Tables(spark, root)
     return t, rollback_plan(t.request_docs, t.upload_rows)

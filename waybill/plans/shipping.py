@@ -159,6 +159,19 @@ SELECT 'lenient', id, merchant_reference_id, vendor_tracking_id, merchant_code,
   WHERE merchant_code IN ('MC10', 'MC11') AND updated_at >= TIMESTAMP '2024-02-20 00:00:00' AND attempts >= 10
 """
 
+RTO_COMMANDS_SQL = f"""
+WITH c AS ({RTO_CANDIDATES_SQL}),
+posts AS (SELECT DISTINCT merchant_reference_id AS k FROM c WHERE merchant_reference_id IS NOT NULL),
+puts AS (SELECT DISTINCT vendor_tracking_id AS k, merchant_reference_id AS m FROM c WHERE rule = 'partner')
+SELECT sha256(to_json(['rto_request', k, 'run-20240301'])) AS command_id, 'run-20240301' AS run_id, 'rto_request' AS kind,
+       'POST' AS method, k AS key, json_object('merchant_reference_id', k, 'reason', 'attempts_exhausted')::VARCHAR AS body
+FROM posts
+UNION ALL
+SELECT sha256(to_json(['partner_rto_update', k, 'run-20240301'])), 'run-20240301', 'partner_rto_update', 'PUT', k,
+       json_object('request_details', [json_object('tracking_id', k, 'merchant_reference_id', m, 'reason', 'Pickup reattempts exceeded')])::VARCHAR
+FROM puts
+"""
+
 ATTEMPT_HISTOGRAM_SQL = """
 WITH a AS (
   SELECT s.merchant_code, (SELECT count(*) FROM status_history h WHERE h.shipment_id = s.id AND h.new_status = 'pickup_reattempt') AS attempts
