@@ -78,7 +78,7 @@ def _latest(df: DataFrame) -> DataFrame:
 
 
 def stream_latest_status(
-    spark: SparkSession, source: str, out: str, checkpoint: str, max_files: int | None = None, buckets: int = 64
+    spark: SparkSession, source: str, out: str, checkpoint: str, max_files: int | None = None, buckets: int = 16
 ) -> DataFrame:
     target = KeyedTable(spark, f"{out}/latest", latest_schema(), ["shard_key"], buckets)
 
@@ -102,7 +102,7 @@ def _merge_milestones(df: DataFrame) -> DataFrame:
 
 
 def stream_milestone_times(
-    spark: SparkSession, source: str, out: str, checkpoint: str, max_files: int | None = None, buckets: int = 64
+    spark: SparkSession, source: str, out: str, checkpoint: str, max_files: int | None = None, buckets: int = 16
 ) -> DataFrame:
     target = KeyedTable(spark, f"{out}/milestones", milestone_schema(), ["shard_key"], buckets)
 
@@ -118,18 +118,29 @@ def stream_milestone_times(
 
 
 class Clock:
-    """The greatest ingest time seen so far, kept as a one-row keyed table."""
+    """The greatest ingest time seen so far.
+
+    Each batch records its own maximum under ``batch_id=<n>`` (overwritten if
+    the batch is replayed); the clock is the maximum over all batches.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = KeyedTable(spark, path, StructType.fromDDL("k INT, clock TIMESTAMP_NTZ"), ["k"], 1)
+        self.spark = spark
+        self.path = path
+        self.schema = StructType.fromDDL("clock TIMESTAMP_NTZ, batch_id BIGINT")
+        spark.createDataFrame([], "clock TIMESTAMP_NTZ").write.mode("ignore").parquet(path)
 
     def value(self) -> _dt.datetime | None:
-        rows = self.table.rows().collect()
-        return rows[0]["clock"] if rows else None
+        return self.spark.read.schema(self.schema).parquet(self.path).agg(F.max("clock")).first()[0]
 
-    def advance(self, times: DataFrame, column: str) -> None:
-        latest = times.agg(F.max(column).alias("clock")).where(F.col("clock").isNotNull()).select(F.lit(0).alias("k"), "clock")
-        self.table.merge(latest, lambda df: df.groupBy("k").agg(F.max("clock").alias("clock")))
+    def advance(self, times: DataFrame, column: str, batch_id: int) -> tuple[_dt.datetime | None, _dt.datetime | None]:
+        """Record the batch's maximum; returns the clock (before, after) the batch."""
+        before = self.value()
+        latest = times.agg(F.max(column)).first()[0]
+        if latest is None:
+            return before, before
+        self.spark.createDataFrame([(latest,)], "clock TIMESTAMP_NTZ").write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
+        return before, latest if before is None else max(before, latest)
 
 
 # --------------------------------------------------------------------------
@@ -146,7 +157,7 @@ class HourlyHubScans:
     that could still count can arrive after that.
     """
 
-    def __init__(self, spark: SparkSession, out: str, max_delay_hours: int = 48, buckets: int = 64):
+    def __init__(self, spark: SparkSession, out: str, max_delay_hours: int = 48, buckets: int = 16):
         self.spark = spark
         self.delay = max_delay_hours
         window = ["location", "window_start"]
@@ -170,13 +181,15 @@ class HourlyHubScans:
             & (F.col("created_at") <= F.col("time") + F.make_dt_interval(hours=F.lit(self.delay)))
         )
         rows = on_time.select("location", F.date_trunc("hour", "time").cast("timestamp_ntz").alias("window_start"), "id").distinct()
-        self.counted.merge(rows, lambda df: df.distinct())
-        recount = self.counted.read_buckets(rows).groupBy("location", "window_start").agg(F.count(F.lit(1)).alias("scans"))
+        # The counted ids and the counts share their bucket function.
+        touched = self.counted.touched_buckets(rows)
+        self.counted.merge(rows, lambda df: df.distinct(), touched)
+        recount = self.counted.read_buckets(touched=touched).groupBy("location", "window_start").agg(F.count(F.lit(1)).alias("scans"))
         recount = recount.withColumn("window_end", F.col("window_start") + F.expr("INTERVAL 1 HOUR"))
-        self.counts.merge(recount, lambda df: df.groupBy("location", "window_start", "window_end").agg(F.max("scans").alias("scans")))
-        self.clock.advance(batch, "created_at")
+        self.counts.merge(recount, lambda df: df.groupBy("location", "window_start", "window_end").agg(F.max("scans").alias("scans")), touched)
+        _, clock = self.clock.advance(batch, "created_at", batch_id)
         batch.unpersist()
-        self.emit(self.clock.value())
+        self.emit(clock)
 
     def emit(self, clock: _dt.datetime | None) -> None:
         """Append windows that can no longer change (all of them when ``clock`` is None)."""
@@ -207,7 +220,7 @@ class FailureRecovery:
     """Which creation failures were followed by a creation of the same
     tracking ID within ``hours`` (earliest such creation)."""
 
-    def __init__(self, spark: SparkSession, out: str, hours: int = 72, buckets: int = 64):
+    def __init__(self, spark: SparkSession, out: str, hours: int = 72, buckets: int = 16):
         self.spark = spark
         self.hours = hours
         self.failures = KeyedTable(spark, f"{out}/failures", StructType.fromDDL("id BIGINT, tracking_id STRING, failed_at TIMESTAMP_NTZ"), ["tracking_id"], buckets)
@@ -225,17 +238,18 @@ class FailureRecovery:
         batch = batch.persist()
         failures = batch.where(F.col("kind") == "failure").select("id", "tracking_id", F.col("at").alias("failed_at"))
         created = batch.where(F.col("kind") == "created").select("tracking_id", F.col("at").alias("created_at"))
-        self.failures.merge(failures, lambda df: df.dropDuplicates(["id"]))
-        self.created.merge(created, lambda df: df.distinct())
         keys = batch.select("tracking_id").distinct()
-        f = self.failures.read_buckets(keys).join(keys, "tracking_id", "left_semi")
-        c = self.created.read_buckets(keys).join(keys, "tracking_id", "left_semi")
+        # All three tables bucket by tracking ID, so they share the touched buckets.
+        touched = self.failures.touched_buckets(keys)
+        self.failures.merge(failures, lambda df: df.dropDuplicates(["id"]), touched)
+        self.created.merge(created, lambda df: df.distinct(), touched)
+        f = self.failures.read_buckets(touched=touched).join(keys, "tracking_id", "left_semi")
+        c = self.created.read_buckets(touched=touched).join(keys, "tracking_id", "left_semi")
         window_end = F.col("failed_at") + F.make_dt_interval(hours=F.lit(self.hours))
         matches = f.join(c, "tracking_id").where(F.col("created_at").between(F.col("failed_at"), window_end))
-        self.results.merge(matches.select("id", "tracking_id", "failed_at", F.col("created_at").alias("recovered_at")), self._earliest)
-        before = self.clock.value()
-        self.clock.advance(batch, "at")
-        self.expire(before, self.clock.value(), failures)
+        self.results.merge(matches.select("id", "tracking_id", "failed_at", F.col("created_at").alias("recovered_at")), self._earliest, touched)
+        before, after = self.clock.advance(batch, "at", batch_id)
+        self.expire(before, after, failures)
         batch.unpersist()
 
     def expire(self, since: _dt.datetime | None, until: _dt.datetime | None, arrived: DataFrame | None = None) -> None:

@@ -7,8 +7,9 @@ are about to overwrite the files they were read from) and rewrites just
 those buckets with dynamic partition overwrite.  Reductions are min/max or
 "any copy", so a replayed batch merges to the same table.
 
-``buckets`` sets the rewrite granularity: a batch rewrites at most the
-buckets it touches, so a large table wants many buckets.
+``buckets`` sets the rewrite granularity and is fixed when a table is
+created: a batch rewrites the buckets it touches, so size it to the table
+(roughly one bucket per gigabyte); the default of 16 suits small tables.
 """
 
 from __future__ import annotations
@@ -29,7 +30,7 @@ class KeyedTable:
         path: str,
         schema: StructType,
         bucket_columns: Sequence[str],
-        buckets: int = 64,
+        buckets: int = 16,
     ):
         self.spark = spark
         self.path = path
@@ -49,17 +50,28 @@ class KeyedTable:
     def rows(self) -> DataFrame:
         return self.read().drop("bucket")
 
-    def merge(self, updates: DataFrame, reduce: Callable[[DataFrame], DataFrame]) -> list[int]:
-        """Merge ``updates`` (rows of ``schema``) into the table; returns the touched buckets."""
+    def touched_buckets(self, keys: DataFrame) -> list[int]:
+        """The buckets that rows of ``keys`` (holding the bucket columns) fall in.
+
+        At most ``buckets`` small integers come back to the driver.
+        """
+        return sorted(r["bucket"] for r in keys.select(self.bucket_of().alias("bucket")).distinct().collect())
+
+    def merge(self, updates: DataFrame, reduce: Callable[[DataFrame], DataFrame], touched: list[int] | None = None) -> list[int]:
+        """Merge ``updates`` (rows of ``schema``) into the table; returns the touched buckets.
+
+        ``touched`` may be passed when already known (a superset is fine)."""
         tagged = updates.select(*[F.col(f.name) for f in self.schema.fields]).withColumn("bucket", self.bucket_of())
-        # At most ``buckets`` small integers come back to the driver.
-        touched = sorted(r["bucket"] for r in tagged.select("bucket").distinct().collect())
+        if touched is None:
+            touched = self.touched_buckets(updates)
         if not touched:
             return []
         current = self.read().where(F.col("bucket").isin(touched))
         merged = reduce(current.unionByName(tagged).drop("bucket"))
+        # One task per bucket writes one file per bucket, instead of every
+        # task writing a file into every bucket it holds rows for.
         merged = merged.select(*[F.col(f.name) for f in self.schema.fields]).withColumn("bucket", self.bucket_of())
-        merged = merged.checkpoint()
+        merged = merged.repartition("bucket").checkpoint()
         (
             merged.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
@@ -68,9 +80,11 @@ class KeyedTable:
         )
         return touched
 
-    def read_buckets(self, keys: DataFrame) -> DataFrame:
-        """Rows of the buckets that ``keys`` (holding the bucket columns) fall in."""
-        touched = sorted(r["bucket"] for r in keys.select(self.bucket_of().alias("bucket")).distinct().collect())
+    def read_buckets(self, keys: DataFrame | None = None, touched: list[int] | None = None) -> DataFrame:
+        """Rows of the buckets that ``keys`` (holding the bucket columns) fall in,
+        or of the ``touched`` buckets when given."""
+        if touched is None:
+            touched = self.touched_buckets(keys)
         if not touched:
             return self.rows().limit(0)
         return self.read().where(F.col("bucket").isin(touched)).drop("bucket")
