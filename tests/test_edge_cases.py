@@ -181,3 +181,47 @@ def test_connected_components_on_a_long_chain_and_a_star(spark):
     got = {r.node: r.component for r in connected_components(df).collect()}
     assert all(got[f"n{i:03d}"] == "n000" for i in range(61))
     assert all(got[f"s{i:03d}"] == "s000" for i in range(30))
+
+
+def test_json_lines_keep_corrupt_text(spark, tmp_out):
+    from waybill.sources.tables import read_json_lines
+
+    path = f"{tmp_out}/requests.jsonl"
+    # Made-up request lines, one of them cut off.
+    with open(path, "w") as fh:
+        fh.write('{"client_name":"C2","services":[]}\n{"client_name":"C3",\n')
+    rows = read_json_lines(spark, path, "client_name STRING, services ARRAY<STRING>").collect()
+    assert [(r.client_name, r._corrupt_record) for r in rows] == [("C2", None), (None, '{"client_name":"C3",')]
+
+
+def test_key_list_and_semi_join(spark):
+    from waybill.operators.joins import semi_join
+    from waybill.sources.tables import key_list
+
+    df = spark.createDataFrame([("a", 1), ("b", 2), ("c", 3)], "k STRING, n INT")
+    assert sorted(r.n for r in semi_join(df, key_list(spark, ["a", "c", "z"]), "k", "key").collect()) == [1, 3]
+
+
+def test_join_fields_template_and_shift(spark):
+    from waybill.functions.text import fill_template, join_fields
+    from waybill.functions.time import shift_time
+
+    df = spark.createDataFrame([("a", None, "T1", _dt.datetime(2024, 3, 1, 12, 30))], "x STRING, y STRING, k STRING, t TIMESTAMP_NTZ")
+    row = df.select(
+        join_fields([F.col("x"), F.col("y")], ",").alias("strict"),
+        join_fields([F.col("x"), F.col("y")], ",", skip_nulls=True).alias("loose"),
+        fill_template("/shipments/%s/update_status", F.col("k")).alias("path"),
+        shift_time(F.col("t"), days=-7, truncate_to_day=True).alias("week_ago"),
+        shift_time(F.col("t"), hours=5, minutes=30).alias("later"),
+    ).first()
+    assert row.strict is None and row.loose == "a" and row.path == "/shipments/T1/update_status"
+    assert row.week_ago == _dt.datetime(2024, 2, 23) and row.later == _dt.datetime(2024, 3, 1, 18, 0)
+
+
+def test_sorted_report(spark, tmp_out):
+    from waybill.sources.sinks import write_report
+
+    df = spark.createDataFrame([("b", 2), ("a", 10), ("a", 9)], "k STRING, n INT")
+    write_report(df.coalesce(1), f"{tmp_out}/sorted", sort_by=["k", "n"])
+    back = spark.read.option("header", "true").csv(f"{tmp_out}/sorted").collect()
+    assert [(r.k, r.n) for r in back] == [("a", "10"), ("a", "9"), ("b", "2")]

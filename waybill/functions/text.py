@@ -53,3 +53,21 @@ def null_if_blank(text: Column) -> Column:
 def default_if_null(c: Column, token: str) -> Column:
     """Render NULL as a text token; non-text values are cast to text first."""
     return F.coalesce(c.cast("string"), F.lit(token))
+
+
+def join_fields(columns: Sequence[Column], sep: str, skip_nulls: bool = False) -> Column:
+    """Concatenate with a separator: NULL if any part is NULL (SQL ``CONCAT``),
+    or, with ``skip_nulls``, skipping NULL parts (``CONCAT_WS``)."""
+    if skip_nulls:
+        return F.concat_ws(sep, *columns)
+    parts: list[Column] = []
+    for i, c in enumerate(columns):
+        if i:
+            parts.append(F.lit(sep))
+        parts.append(c)
+    return F.concat(*parts)
+
+
+def fill_template(template: str, *bindings: Column) -> Column:
+    """Substitute columns into a ``%s`` template, e.g. a key into a path."""
+    return F.format_string(template, *bindings)

@@ -62,3 +62,10 @@ def seconds_between(later: Column, earlier: Column) -> Column:
     """Whole seconds from ``earlier`` to ``later`` (floor), as a BIGINT."""
     micros = F.unix_micros(later.cast("timestamp")) - F.unix_micros(earlier.cast("timestamp"))
     return F.floor(micros / F.lit(1_000_000)).cast("bigint")
+
+
+def shift_time(ts: Column, days: int = 0, hours: int = 0, minutes: int = 0, truncate_to_day: bool = False) -> Column:
+    """Move a zoneless timestamp by whole days, hours and minutes, optionally
+    truncating it to midnight first."""
+    base = F.date_trunc("day", ts).cast("timestamp_ntz") if truncate_to_day else ts
+    return base + F.make_dt_interval(F.lit(days), F.lit(hours), F.lit(minutes))

@@ -50,18 +50,28 @@ class WriteSummary:
         return self.rows == 0
 
 
+def sort_report(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """Ascending text order on ``columns`` (default: every column, key first),
+    applied just before a sink; a global sort is a range-partitioned shuffle."""
+    return df.orderBy(*[F.col(c).cast("string").asc_nulls_first() for c in (columns or df.columns)])
+
+
 def write_report(
     df: DataFrame,
     path: str,
     headers: Sequence[str] | None = None,
     gzip: bool = False,
+    sort_by: Sequence[str] | None = None,
 ) -> WriteSummary:
     """Write a headed, quoted CSV report with a fixed column order.
 
     ``headers`` renames the columns for display (the DataFrame keeps its
-    snake_case names).  The row count is observed during the write itself,
-    so no second pass over the data is needed.
+    snake_case names); ``sort_by`` orders the rows first.  The row count is
+    observed during the write itself, so no second pass over the data is
+    needed.
     """
+    if sort_by is not None:
+        df = sort_report(df, sort_by)
     out = df.toDF(*headers) if headers else df
     observation = Observation(f"rows:{path}")
     observed = out.observe(observation, F.count(F.lit(1)).alias("rows"))

@@ -55,6 +55,43 @@ def scan_shards(frames: dict[str, DataFrame], shard_column: str = "shard") -> Da
     return out
 
 
+def scan_jdbc(
+    spark: SparkSession,
+    url: str,
+    table: str,
+    columns: Iterable[str],
+    partition_column: str,
+    lower_bound: int,
+    upper_bound: int,
+    num_partitions: int,
+    properties: dict[str, str] | None = None,
+) -> DataFrame:
+    """Read a relational table over JDBC in ``num_partitions`` parallel range
+    queries on a numeric ``partition_column``; filters written on the result
+    are pushed into each query's WHERE clause."""
+    df = spark.read.jdbc(
+        url, table, column=partition_column, lowerBound=lower_bound, upperBound=upper_bound,
+        numPartitions=num_partitions, properties=properties or {},
+    )
+    return df.select(*columns)
+
+
+def read_json_lines(spark: SparkSession, path: str, schema: str, corrupt_column: str = "_corrupt_record") -> DataFrame:
+    """One JSON document per line, read with a declared schema; lines that do
+    not parse keep their raw text in ``corrupt_column`` (other fields NULL)."""
+    return (
+        spark.read.schema(f"{schema}, {corrupt_column} STRING")
+        .option("mode", "PERMISSIVE")
+        .option("columnNameOfCorruptRecord", corrupt_column)
+        .json(path)
+    )
+
+
+def key_list(spark: SparkSession, values: Iterable[str], name: str = "key") -> DataFrame:
+    """A literal list of keys as a one-column relation, ready for a semi join."""
+    return spark.createDataFrame([(v,) for v in values], f"{name} STRING")
+
+
 class Tables:
     """Lazy handles on the input tables under one root folder."""
 
