@@ -24,6 +24,7 @@ from waybill.operators.filters import not_in_ignore_case
 from waybill.operators.joins import latest_matching, semi_join
 from waybill.schemas import BLOB_JSON
 from waybill.sources.sinks import write_report
+from waybill.session import ensure_checkpoint_dir
 from waybill.sources.tables import Tables
 
 MISSING = "NA"
@@ -57,15 +58,20 @@ def hub_backlog(
         & not_in_ignore_case(F.col("status"), excluded_statuses)
     ).select("sr_id", "sr_type", "tier", "service_completion_date", "updated_at")
     blobs = request_blobs.select(F.col("shard_key").alias("sr_id"), "blobs")
+    # One client's bookings due on one day: small, and read three times below
+    # (history restriction, shipment restriction, report), so it is computed
+    # once and checkpointed to the shared folder.
+    ensure_checkpoint_dir(service_requests.sparkSession)
     bookings = (
         due.join(blobs, "sr_id")
         .where(is_json_object("blobs") & nonempty_object_at("blobs", "$.shipment"))
         .withColumn("b", parse_document("blobs", BLOB_JSON))
+        .withColumn("ref", F.col("b.shipment.shipmentId"))
         .drop("blobs")
+        .checkpoint()
     )
-    # Restrict the history by the due bookings alone (the blob condition is
-    # enforced by the join above) and fuse the three lookups into one pass.
-    events = semi_join(tracking_events, due, "shard_key", "sr_id")
+    # The three per-booking lookups in one pass over the restricted history.
+    events = semi_join(tracking_events, bookings, "shard_key", "sr_id")
     dh = F.col("status") == "InscannedAtDH"
     mh = (F.col("status") == "InscannedAtFacility") & (F.col("origin_system") == "HUB")
     per_booking = latest_matching(
@@ -76,11 +82,9 @@ def hub_backlog(
         extra=[F.max(F.coalesce(F.col("notes") == REPROMISE_NOTE, F.lit(False))).alias("repromise")],
     )
     with_scans = bookings.join(per_booking, bookings["sr_id"] == per_booking["shard_key"], "left")
-    not_at_dh = with_scans.where(F.col("dh_id").isNull() | F.col("dh_location").isNull()).withColumn(
-        "ref", F.col("b.shipment.shipmentId")
-    )
-    # Only the references the backlog names are looked up.
-    candidates = semi_join(shipments.select("merchant_reference_id", "id", "vendor_tracking_id", "state"), not_at_dh, "merchant_reference_id", "ref")
+    not_at_dh = with_scans.where(F.col("dh_id").isNull() | F.col("dh_location").isNull())
+    # Only the references the due bookings name are looked up.
+    candidates = semi_join(shipments.select("merchant_reference_id", "id", "vendor_tracking_id", "state"), bookings, "merchant_reference_id", "ref")
     first_shipment = earliest_row(candidates, "merchant_reference_id", ["id"])
     joined = not_at_dh.join(first_shipment, F.col("ref") == F.col("merchant_reference_id"), "left")
     kept = joined.where(F.col("state").isNull() | ~F.col("state").isin(excluded_states))

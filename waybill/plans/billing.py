@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from waybill.config import DEFAULT_RUN, IN_HOUSE_CLIENT, LARGE_TYPES
@@ -155,18 +155,18 @@ def delivery_report(
     events = semi_join(
         tracking_events.select("shard_key", "status", "time"), picked_requests(service_requests, start, end), "shard_key", "sr_id"
     )
-    # One row per booking with an event: the distinct delivery times, or one
-    # NULL when the booking was never delivered.
-    per_booking = events.groupBy(F.col("shard_key").alias("sr_id")).agg(
-        F.max((F.col("status") == "ShipmentDelivered") & F.col("time").isNotNull()).alias("delivered")
+    # One pass: group each booking's events by delivery time (NULL for any
+    # other event), then keep the distinct delivery times, or the single NULL
+    # row of a booking never delivered.  The window sees at most one row per
+    # distinct delivery time of a booking, plus one.
+    delivered = F.when((F.col("status") == "ShipmentDelivered") & F.col("time").isNotNull(), F.col("time"))
+    grouped = events.groupBy(F.col("shard_key").alias("sr_id"), delivered.alias("delivered_time")).agg(F.count(F.lit(1)).alias("__n"))
+    any_delivery = F.max(F.col("delivered_time").isNotNull()).over(Window.partitionBy("sr_id"))
+    times = (
+        grouped.withColumn("__any", any_delivery)
+        .where(F.col("delivered_time").isNotNull() | ~F.col("__any"))
+        .select("sr_id", "delivered_time")
     )
-    deliveries = events.where((F.col("status") == "ShipmentDelivered") & F.col("time").isNotNull()).select(
-        F.col("shard_key").alias("sr_id"), F.col("time").alias("delivered_time")
-    ).distinct()
-    undelivered = per_booking.where(~F.col("delivered")).select(
-        "sr_id", F.lit(None).cast("timestamp_ntz").alias("delivered_time")
-    )
-    times = deliveries.unionByName(undelivered)
     rows = bookings.join(times, "sr_id", "inner")
     joined = rows.join(tracking_docs.select("tracking_id", "body"), "tracking_id", "left").withColumn(
         "doc", parse_document("body", TRACKING_DOC_JSON)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from waybill.config import DEFAULT_RUN
 from waybill.functions.json import is_json_object, parse_document
-from waybill.operators.aggregates import count_distinct_by, latest_row
+from waybill.operators.aggregates import latest_row
 from waybill.operators.flatten import flatten_request
 from waybill.operators.joins import anti_join, exists_flag, semi_join
 from waybill.schemas import CREATION_REQUEST_JSON
@@ -145,12 +145,16 @@ def failure_recovery_rates(creation_failures: DataFrame, created_ids: DataFrame)
 
 def daily_failure_partitions(creation_failures: DataFrame) -> DataFrame:
     """Size of each day of the failure dataset."""
-    totals = creation_failures.groupBy("day").agg(
-        F.count(F.lit(1)).alias("rows"), F.min("id").alias("first_id"), F.max("id").alias("last_id")
+    # Per (day, tracking ID) first: spreads a day with an outage over all
+    # tasks; the per-day roll-up then sees one row per ID.
+    per_id = creation_failures.groupBy("day", "tracking_id").agg(
+        F.count(F.lit(1)).alias("n"), F.min("id").alias("lo"), F.max("id").alias("hi")
     )
-    ids = count_distinct_by(creation_failures, ["day"], "tracking_id", "tracking_ids")
-    return totals.join(ids, "day", "left").select(
-        "day", "rows", F.coalesce("tracking_ids", F.lit(0)).alias("tracking_ids"), "first_id", "last_id"
+    return per_id.groupBy("day").agg(
+        F.sum("n").alias("rows"),
+        F.count(F.col("tracking_id")).alias("tracking_ids"),
+        F.min("lo").alias("first_id"),
+        F.max("hi").alias("last_id"),
     )
 
 

@@ -106,11 +106,13 @@ def latest_scans(service_requests: DataFrame, events: DataFrame) -> DataFrame:
     )
     dh = F.col("status") == "InscannedAtDH"
     mh = (F.col("status") == "InscannedAtFacility") & (F.col("origin_system") == "HUB")
-    picked = latest_matching(relevant, "shard_key", LATEST, {"dh": (dh, ["location", "time"]), "mh": (mh, ["location", "time"])})
-    repromise = relevant.groupBy("shard_key").agg(
-        F.max(F.coalesce(F.col("notes") == REPROMISE_NOTE, F.lit(False))).alias("repromise")
+    per_key = latest_matching(
+        relevant,
+        "shard_key",
+        LATEST,
+        {"dh": (dh, ["location", "time"]), "mh": (mh, ["location", "time"])},
+        extra=[F.max(F.coalesce(F.col("notes") == REPROMISE_NOTE, F.lit(False))).alias("repromise")],
     )
-    per_key = picked.join(repromise, "shard_key")
     joined = service_requests.select("sr_id").join(per_key, F.col("sr_id") == F.col("shard_key"), "left")
     return joined.select(
         "sr_id",
@@ -147,21 +149,18 @@ def last_transitions(events: DataFrame) -> DataFrame:
     join); copies of an event share its ordering, so they cannot pose as the
     previous one.
     """
-    ordered = events.select("shard_key", F.struct("created_at", "id", "status").alias("o"))
-    last = ordered.groupBy("shard_key").agg(F.max("o").alias("last"))
-    counts = count_distinct_by(events, ["shard_key"], "id", "events")
-    below = ordered.join(last, "shard_key").where(F.col("o") < F.col("last"))
+    # One row per (key, id) first: copies collapse, a hot key is spread over
+    # tasks by id, and the per-key step sees each event once.
+    per_id = events.groupBy("shard_key", "id").agg(F.max(F.struct("created_at", "id", "status")).alias("o"))
+    last = per_id.groupBy("shard_key").agg(F.max("o").alias("last"), F.count(F.lit(1)).alias("events"))
+    below = per_id.join(last.select("shard_key", "last"), "shard_key").where(F.col("o") < F.col("last"))
     previous = below.groupBy("shard_key").agg(F.max("o").alias("prev"))
-    return (
-        last.join(counts, "shard_key")
-        .join(previous, "shard_key", "left")
-        .select(
-            "shard_key",
-            F.col("last.status").alias("last_status"),
-            F.col("prev.status").alias("previous_status"),
-            F.col("last.created_at").alias("last_created_at"),
-            "events",
-        )
+    return last.join(previous, "shard_key", "left").select(
+        "shard_key",
+        F.col("last.status").alias("last_status"),
+        F.col("prev.status").alias("previous_status"),
+        F.col("last.created_at").alias("last_created_at"),
+        "events",
     )
 
 
@@ -411,13 +410,16 @@ def hub_daily_scans(events: DataFrame) -> DataFrame:
     located = distinct_events(
         events.where(F.col("time").isNotNull() & F.col("location").isNotNull()).select("id", "shard_key", "time", "location")
     )
-    daily = located.withColumn("event_day", F.to_date("time"))
-    totals = daily.groupBy("location", "event_day").agg(
-        F.count(F.lit(1)).alias("scans"), F.min("time").alias("first_scan_at"), F.max("time").alias("last_scan_at")
+    # Per (hub, day, booking) first, then per (hub, day): one scan, and a
+    # busy hub's day is spread over tasks by booking.
+    per_booking = located.groupBy("location", F.to_date("time").alias("event_day"), "shard_key").agg(
+        F.count(F.lit(1)).alias("n"), F.min("time").alias("lo"), F.max("time").alias("hi")
     )
-    bookings = count_distinct_by(daily, ["location", "event_day"], "shard_key", "bookings")
-    return totals.join(bookings, ["location", "event_day"]).select(
-        "location", "event_day", "scans", "bookings", "first_scan_at", "last_scan_at"
+    return per_booking.groupBy("location", "event_day").agg(
+        F.sum("n").alias("scans"),
+        F.count(F.lit(1)).alias("bookings"),
+        F.min("lo").alias("first_scan_at"),
+        F.max("hi").alias("last_scan_at"),
     )
 
 

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from waybill.config import DEFAULT_RUN, KEY_PUSH_EVENTS
 from waybill.functions.text import contains_any, prefix_before
-from waybill.operators.aggregates import count_distinct_by
 from waybill.sources.sinks import write_report
 from waybill.sources.tables import Tables, scan_day
 
@@ -43,11 +42,12 @@ def run_push_audit(outbound_messages: DataFrame, path: str, **params) -> tuple[i
 def partner_push_daily(outbound_messages: DataFrame) -> DataFrame:
     """Per day and partner prefix: messages, distinct shipments, key-event messages."""
     tagged = outbound_messages.select("day", prefix_before(F.col("group_id")).alias("prefix"), "group_id", is_key_event().alias("k"))
-    totals = tagged.groupBy("day", "prefix").agg(
-        F.count(F.lit(1)).alias("messages"), F.count(F.when(F.col("k"), F.lit(1))).alias("key_event_messages")
+    per_group = tagged.groupBy("day", "prefix", "group_id").agg(
+        F.count(F.lit(1)).alias("n"), F.count(F.when(F.col("k"), F.lit(1))).alias("k")
+    )
+    return per_group.groupBy("day", "prefix").agg(
+        F.sum("n").alias("messages"), F.count(F.lit(1)).alias("shipments"), F.sum("k").alias("key_event_messages")
     )
-    shipments = count_distinct_by(tagged, ["day", "prefix"], "group_id", "shipments")
-    return totals.join(shipments, ["day", "prefix"]).select("day", "prefix", "messages", "shipments", "key_event_messages")
 
 
 _KEY_EVENT_SQL = """coalesce(contains(group_id || ',' || message, 'pickup_done')

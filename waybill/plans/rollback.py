@@ -70,14 +70,13 @@ def last_elements(request_docs: DataFrame) -> DataFrame:
     return flat
 
 
-def resolve_keys(keys: DataFrame, request_docs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``(resolved, unresolved)``: resolved has one row per (key, sr_id) with
-    the document's last element; unresolved lists keys with no document."""
+def resolve_keys(keys: DataFrame, request_docs: DataFrame) -> DataFrame:
+    """Every listed key with each booking whose document names it: one row
+    per (key, sr_id), or one row with NULL ``sr_id`` for a key no document
+    names.  A single left join of the keys against the documents' names."""
     docs = last_elements(request_docs)
-    exploded = docs.select("sr_id", *LAST_FIELDS, F.explode("named").alias("key"))
-    resolved = exploded.join(keys, "key", "left_semi")
-    unresolved = keys.join(exploded.select("key"), "key", "left_anti")
-    return resolved, unresolved
+    exploded = docs.select("sr_id", *LAST_FIELDS, F.explode("named").alias("key")).dropDuplicates(["key", "sr_id"])
+    return keys.join(exploded, "key", "left")
 
 
 def address_mismatches(request_docs: DataFrame, upload_rows: DataFrame, list_name: str = "address_check") -> tuple[DataFrame, DataFrame]:
@@ -85,13 +84,13 @@ def address_mismatches(request_docs: DataFrame, upload_rows: DataFrame, list_nam
     address differs from their return address (two NULLs equal, one NULL
     differs), and one ledger row per key (``not_found`` or ``processed``)."""
     keys = sheet_keys(upload_rows, list_name)
-    resolved, unresolved = resolve_keys(keys, request_docs)
-    checked = resolved.where(F.col("has_status_code")).select(
+    resolved = resolve_keys(keys, request_docs)
+    checked = resolved.where(F.col("sr_id").isNotNull() & F.col("has_status_code")).select(
         "key", "sr_id", F.col("pickup_tracking_id").alias("tracking_id"), "source_address_id", "return_address_id"
     )
     mismatches = checked.where(mismatch(F.col("source_address_id"), F.col("return_address_id")))
-    ledger = unresolved.select("key", F.lit("not_found").alias("outcome")).unionByName(
-        resolved.select("key").distinct().select("key", F.lit("processed").alias("outcome"))
+    ledger = resolved.groupBy("key").agg(
+        F.when(F.max(F.col("sr_id").isNotNull()), F.lit("processed")).otherwise(F.lit("not_found")).alias("outcome")
     )
     return mismatches, ledger
 
@@ -111,17 +110,18 @@ def rollback_plan(
 ) -> DataFrame:
     """One outcome per listed key and resolved booking; the first failing test names it."""
     keys = sheet_keys(upload_rows, list_name)
-    resolved, unresolved = resolve_keys(keys, request_docs)
+    resolved = resolve_keys(keys, request_docs)
     history = F.col("history")
     n = F.coalesce(F.size(history), F.lit(0))
     outcome = (
-        F.when(~F.col("has_status_code"), F.lit("bad_document"))
+        F.when(F.col("sr_id").isNull(), F.lit("not_found"))
+        .when(~F.col("has_status_code"), F.lit("bad_document"))
         .when(n < 2, F.lit("too_few_events"))
         .when(~F.coalesce(array_at(history, -1) == bad_status, F.lit(False)), F.lit("not_bad_status"))
         .otherwise(F.lit("ok"))
     )
     ok = F.col("outcome") == "ok"
-    planned = resolved.withColumn("outcome", outcome).select(
+    return resolved.withColumn("outcome", outcome).select(
         F.col("key").alias("tracking_id"),
         "sr_id",
         "outcome",
@@ -129,12 +129,6 @@ def rollback_plan(
         *[F.when(ok, F.col(c)).alias(c) for c in
           ["client_id", "merchant_reference_id", "vendor_id", "vendor_code", "vendor_name", "vendor_tracking_id"]],
     )
-    null = F.lit(None).cast("string")
-    missing = unresolved.select(
-        F.col("key").alias("tracking_id"), null.alias("sr_id"), F.lit("not_found").alias("outcome"),
-        *[null.alias(c) for c in planned.columns[3:]],
-    )
-    return planned.unionByName(missing)
 
 
 def rollback_ledger(plan: DataFrame, run_id: str = DEFAULT_RUN.run_id) -> DataFrame:

@@ -86,31 +86,38 @@ def rto_rule_summary(candidates: DataFrame, rules: list[RtoRule] = RTO_RULES) ->
 def rto_commands(candidates: DataFrame, run_id: str = DEFAULT_RUN.run_id) -> DataFrame:
     """Outbox rows for the candidates: a POST per distinct merchant reference,
     and a PUT per distinct (tracking ID, reference) of partner candidates."""
-    refs = candidates.select("merchant_reference_id").where(F.col("merchant_reference_id").isNotNull()).distinct()
-    posts = refs.select(
-        F.lit("rto_request").alias("kind"),
-        F.lit("POST").alias("method"),
-        F.col("merchant_reference_id").alias("key"),
-        json_body(F.struct(F.col("merchant_reference_id"), F.lit("attempts_exhausted").alias("reason"))).alias("body"),
+    # Each candidate row yields its POST and, for a partner rule, its PUT;
+    # one distinct over the exploded rows then keeps one command each.
+    post = F.when(
+        F.col("merchant_reference_id").isNotNull(),
+        F.struct(
+            F.lit("rto_request").alias("kind"),
+            F.lit("POST").alias("method"),
+            F.col("merchant_reference_id").alias("key"),
+            json_body(F.struct(F.col("merchant_reference_id"), F.lit("attempts_exhausted").alias("reason"))).alias("body"),
+        ),
     )
-    partner = candidates.where(F.col("rule") == PARTNER_RULE).select("vendor_tracking_id", "merchant_reference_id").distinct()
-    puts = partner.select(
-        F.lit("partner_rto_update").alias("kind"),
-        F.lit("PUT").alias("method"),
-        F.col("vendor_tracking_id").alias("key"),
-        json_body(
-            F.struct(
-                F.array(
-                    F.struct(
-                        F.col("vendor_tracking_id").alias("tracking_id"),
-                        F.col("merchant_reference_id"),
-                        F.lit("Pickup reattempts exceeded").alias("reason"),
-                    )
-                ).alias("request_details")
-            )
-        ).alias("body"),
+    put = F.when(
+        F.col("rule") == PARTNER_RULE,
+        F.struct(
+            F.lit("partner_rto_update").alias("kind"),
+            F.lit("PUT").alias("method"),
+            F.col("vendor_tracking_id").alias("key"),
+            json_body(
+                F.struct(
+                    F.array(
+                        F.struct(
+                            F.col("vendor_tracking_id").alias("tracking_id"),
+                            F.col("merchant_reference_id"),
+                            F.lit("Pickup reattempts exceeded").alias("reason"),
+                        )
+                    ).alias("request_details")
+                )
+            ).alias("body"),
+        ),
     )
-    commands = posts.unionByName(puts)
+    exploded = candidates.select(F.explode(F.filter(F.array(post, put), lambda c: c.isNotNull())).alias("c"))
+    commands = exploded.select("c.kind", "c.method", "c.key", "c.body").distinct()
     return commands.select(
         command_id(F.col("kind"), F.col("key"), run_id).alias("command_id"),
         F.lit(run_id).alias("run_id"),
@@ -245,13 +252,18 @@ FROM shipments GROUP BY 1, 2
 
 def first_shipment_per_reference(shipments: DataFrame) -> DataFrame:
     """Per merchant reference: its lowest-id shipment and how many share the reference."""
-    first = earliest_row(
-        shipments.select("merchant_reference_id", F.col("id").alias("shipment_id"), "vendor_tracking_id", "state", "vendor_id"),
+    grouped = shipments.groupBy("merchant_reference_id").agg(
+        F.min_by(F.struct("id", "vendor_tracking_id", "state", "vendor_id"), F.col("id")).alias("f"),
+        F.count(F.lit(1)).alias("shipments"),
+    )
+    return grouped.select(
         "merchant_reference_id",
-        ["shipment_id"],
+        F.col("f.id").alias("shipment_id"),
+        F.col("f.vendor_tracking_id").alias("vendor_tracking_id"),
+        F.col("f.state").alias("state"),
+        F.col("f.vendor_id").alias("vendor_id"),
+        "shipments",
     )
-    counts = shipments.groupBy("merchant_reference_id").agg(F.count(F.lit(1)).alias("shipments"))
-    return first.join(counts, "merchant_reference_id")
 
 
 FIRST_SHIPMENT_PER_REFERENCE_SQL = """
