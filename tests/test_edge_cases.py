@@ -225,3 +225,36 @@ def test_sorted_report(spark, tmp_out):
     write_report(df.coalesce(1), f"{tmp_out}/sorted", sort_by=["k", "n"])
     back = spark.read.option("header", "true").csv(f"{tmp_out}/sorted").collect()
     assert [(r.k, r.n) for r in back] == [("a", "10"), ("a", "9"), ("b", "2")]
+
+
+def test_general_operators(spark):
+    from waybill.functions.text import null_if_blank, split_field
+    from waybill.functions.time import format_day_key, seconds_between
+    from waybill.operators.aggregates import count_at_least, count_by
+    from waybill.operators.filters import drop_header_rows, filter_prefix, filter_time_range, filter_values, matches_any
+    from waybill.operators.joins import delete_matching, left_join_where
+    from waybill.operators.sets import difference, union_distinct
+
+    rows = [("a", "PA-1", 0, "2024-01-01 00:00:00"), ("b", "PB-2", 16, "2024-01-15 23:59:59"), ("c", None, 1, "2024-01-16 00:00:00"), ("tracking_id", "PA-3", 0, None)]
+    df = spark.createDataFrame(rows, "k STRING, g STRING, flags INT, t STRING").withColumn("t", F.col("t").cast(TS))
+    assert sorted(r.k for r in filter_values(df, include={"flags": [0, 16]}, exclude={"g": ["PB-2"]}).collect()) == ["a", "tracking_id"]
+    in_range = filter_time_range(df, "t", _dt.datetime(2024, 1, 1), _dt.datetime(2024, 1, 15, 23, 59, 59))
+    assert sorted(r.k for r in in_range.collect()) == ["a", "b"]
+    assert [r.k for r in filter_time_range(df, "t", _dt.datetime(2024, 1, 16)).collect()] == ["c"]
+    assert sorted(r.k for r in filter_prefix(df, "g", "PA").collect()) == ["a", "tracking_id"]
+    assert sorted(r.k for r in drop_header_rows(df, "k", "tracking_id").collect()) == ["a", "b", "c"]
+    assert sorted(r.k for r in df.where(matches_any(["k", "g"], ["b,PB"])).collect()) == ["b"]
+
+    other = spark.createDataFrame([("a", "x"), ("a", "y"), ("b", "z")], "k STRING, v STRING")
+    joined = left_join_where(df.select("k"), other, "k", F.col("v") != "y")
+    assert sorted((r.k, r.v) for r in joined.collect()) == [("a", "x"), ("b", "z"), ("c", None), ("tracking_id", None)]
+    assert sorted(r.k for r in delete_matching(other, spark.createDataFrame([("a", "x")], "k STRING, v STRING"), ["k", "v"]).collect()) == ["a", "b"]
+    assert sorted(tuple(r) for r in count_by(other, ["k"]).collect()) == [("a", 2), ("b", 1)]
+    assert [r.k for r in count_at_least(other, ["k"], 2).collect()] == ["a"]
+    assert sorted(tuple(r) for r in union_distinct([other, other]).collect()) == sorted(tuple(r) for r in other.collect())
+    assert [r.k for r in difference(df.select("k"), other.select("k"), "k").orderBy("k").collect()] == ["c", "tracking_id"]
+
+    t = spark.createDataFrame([("a|b|c", "  ", _dt.datetime(2024, 3, 1, 12), _dt.datetime(2024, 3, 1, 11, 59, 58, 500000))], "s STRING, w STRING, x TIMESTAMP_NTZ, y TIMESTAMP_NTZ")
+    r = t.select(split_field(F.col("s"), "|", 2).alias("f"), null_if_blank(F.col("w")).alias("n"), format_day_key(F.col("x")).alias("d"),
+                 seconds_between(F.col("x"), F.col("y")).alias("sec")).first()
+    assert (r.f, r.n, r.d, r.sec) == ("b", None, "20240301", 1)
