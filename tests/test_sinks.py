@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from waybill.plans import failures, history, shipping
 from waybill.sources.sheets import read_sheet_csv
-from waybill.sources.sinks import write_chunked, write_report
+from waybill.sources.sinks import write_chunked
 from waybill.sources.tables import Tables, scan_day
 
 

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from waybill.config import DEFAULT_RUN, PARTNER_RULE, REATTEMPT_STATUS, RTO_FLAGS, RTO_RULES, RTO_STATES, RtoRule
 from waybill.functions.payload import command_id, json_body
 from waybill.functions.time import day_start, ntz
-from waybill.operators.aggregates import earliest_row
 from waybill.operators.joins import anti_join, exists_flag, semi_join
 from waybill.operators.sets import symmetric_difference
 from waybill.sources.sheets import sheet_keys
