@@ -14,6 +14,7 @@ from waybill.schemas import table_schema
 from waybill.streaming import jobs
 
 SCALE = "sf0.01"
+ODD = "odd"
 
 LATEST_STATUS_SQL = """
 SELECT shard_key, arg_max(status, (created_at, id)) AS status, max(created_at) AS created_at, arg_max(id, (created_at, id)) AS id
@@ -107,3 +108,24 @@ def test_restart_and_order_do_not_change_results(spark, seed):
     con = duck(root)
     assert assert_same_rows(latest, con, LATEST_STATUS_SQL) > 0
     assert assert_same_rows(clean.select(*history.EVENT_COLUMNS, "event_day"), con, history.INGEST_TRACKING_EVENTS_SQL) > 0
+
+
+@pytest.mark.parametrize(
+    "job,sql",
+    [
+        (jobs.stream_latest_status_job, LATEST_STATUS_SQL),
+        (jobs.stream_milestone_times_job, history.MILESTONE_TIMES_SQL),
+        (jobs.hourly_hub_scans_job, HOURLY_SQL),
+        (jobs.stream_failure_recovery_job, RECOVERY_SQL),
+        (jobs.stream_push_audit_job, PUSH_SQL),
+    ],
+)
+def test_streams_over_odd_tables(spark, job, sql):
+    root = sf_dir(ODD)
+    assert_same_rows(job(spark, root), duck(root), sql)
+
+
+def test_clean_stream_over_odd_tables(spark):
+    root = sf_dir(ODD)
+    got = jobs.stream_tracking_events_job(spark, root).select(*history.EVENT_COLUMNS, "event_day")
+    assert_same_rows(got, duck(root), history.INGEST_TRACKING_EVENTS_SQL)

@@ -109,6 +109,17 @@ def hub_backlog(
     )
 
 
+def backlog_by_hub(backlog: DataFrame) -> DataFrame:
+    """The backlog rolled up per last first-hub scan location and seller type:
+    how many due bookings each hub still has to move to a delivery hub, the
+    share that asked for a new promise date, and the oldest first-hub scan."""
+    return backlog.groupBy(F.col("mh_location").alias("hub"), "seller_type").agg(
+        F.count(F.lit(1)).alias("bookings"),
+        F.count(F.when(F.col("repromise") == REPROMISE_NOTE, F.lit(1))).alias("repromised"),
+        F.min(F.when(F.col("mh_time") != MISSING, F.col("mh_time"))).alias("oldest_hub_scan"),
+    )
+
+
 def run_hub_backlog(service_requests, request_blobs, tracking_events, shipments, path: str, **params):
     """Write every backlog row to a gzipped, headed CSV report."""
     return write_report(hub_backlog(service_requests, request_blobs, tracking_events, shipments, **params), path, BACKLOG_HEADERS, gzip=True)
@@ -154,6 +165,19 @@ WHERE (s.dh_scans = 0 OR s.dh_location IS NULL)
 """
 
 
+def backlog_by_hub_job(spark: SparkSession, root: str) -> DataFrame:
+    return backlog_by_hub(hub_backlog_job(spark, root))
+
+
+BACKLOG_BY_HUB_SQL = f"""
+WITH b AS ({HUB_BACKLOG_SQL})
+SELECT mh_location AS hub, seller_type, count(*) AS bookings,
+       count(*) FILTER (WHERE repromise = 'REPROMISE_REQUEST') AS repromised,
+       min(CASE WHEN mh_time <> 'NA' THEN mh_time END) AS oldest_hub_scan
+FROM b GROUP BY 1, 2
+"""
+
+
 def hub_backlog_job(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return hub_backlog(t.service_requests, t.request_blobs, t.tracking_events, t.shipments)
