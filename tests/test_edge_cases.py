@@ -258,3 +258,20 @@ def test_general_operators(spark):
     r = t.select(split_field(F.col("s"), "|", 2).alias("f"), null_if_blank(F.col("w")).alias("n"), format_day_key(F.col("x")).alias("d"),
                  seconds_between(F.col("x"), F.col("y")).alias("sec")).first()
     assert (r.f, r.n, r.d, r.sec) == ("b", None, "20240301", 1)
+
+
+def test_time_helpers_ignore_the_session_time_zone(spark):
+    from waybill.functions.time import hours_between
+
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        df = spark.createDataFrame([(_dt.datetime(2024, 3, 10, 1, 0), _dt.datetime(2024, 3, 10, 4, 0, 0, 500000))], "a TIMESTAMP_NTZ, b TIMESTAMP_NTZ")
+        row = df.select(
+            hours_between(F.col("b"), F.col("a")).alias("h"),
+            epoch_millis(ntz(_dt.datetime(2024, 3, 1, 12))).alias("ms"),
+            service_time(_dt.datetime(2024, 3, 1, 12)).alias("t"),
+        ).first()
+        assert abs(row.h - (3 * 3600 + 0.5) / 3600) < 1e-9
+        assert row.ms == 1709294400000 and row.t == "2024-03-01T17:30:00+05:30"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")

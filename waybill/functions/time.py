@@ -1,4 +1,10 @@
-"""Time helpers.  Zoneless timestamps are read as UTC; the session time zone is UTC."""
+"""Time helpers for zoneless (``TIMESTAMP_NTZ``) values, read as UTC.
+
+Durations and epoch values are computed with ``timestamp_diff`` on the
+zoneless values themselves, never by casting to a zoned timestamp, so they
+do not depend on the session time zone (and no daylight-saving jump can
+shift them).
+"""
 
 from __future__ import annotations
 
@@ -10,10 +16,13 @@ from pyspark.sql import functions as F
 from waybill.config import SERVICE_ZONE
 
 
+EPOCH = "1970-01-01 00:00:00"
+
+
 def ntz(value: _dt.datetime | _dt.date | str) -> Column:
-    """A zoneless timestamp literal."""
+    """A zoneless timestamp literal (built from text, so no time zone applies)."""
     if isinstance(value, _dt.datetime):
-        value = value.strftime("%Y-%m-%d %H:%M:%S")
+        value = value.strftime("%Y-%m-%d %H:%M:%S.%f" if value.microsecond else "%Y-%m-%d %H:%M:%S")
     elif isinstance(value, _dt.date):
         value = value.strftime("%Y-%m-%d 00:00:00")
     return F.lit(value).cast("timestamp_ntz")
@@ -37,15 +46,22 @@ def relative_day_range(ts: Column, as_of: _dt.datetime, from_days: int, to_days:
     return cond
 
 
+def _offset_minutes(zone: str) -> int:
+    """Minutes east of UTC of a fixed ``+HH:MM`` / ``-HH:MM`` offset."""
+    sign = -1 if zone.startswith("-") else 1
+    hours, minutes = zone.lstrip("+-").split(":")
+    return sign * (int(hours) * 60 + int(minutes))
+
+
 def service_time(as_of: _dt.datetime, zone: str = SERVICE_ZONE) -> Column:
-    """``as_of`` (read as UTC) as ISO text in the services' zone, e.g. ``2024-03-01T17:30:00+05:30``."""
-    local = F.from_utc_timestamp(ntz(as_of).cast("timestamp"), zone)
+    """``as_of`` (read as UTC) as ISO text at a fixed offset, e.g. ``2024-03-01T17:30:00+05:30``."""
+    local = ntz(as_of) + F.make_dt_interval(mins=F.lit(_offset_minutes(zone)))
     return F.concat(F.date_format(local, "yyyy-MM-dd'T'HH:mm:ss"), F.lit(zone))
 
 
 def epoch_millis(ts: Column) -> Column:
     """Whole epoch seconds of a zoneless (UTC) timestamp times 1000."""
-    return F.unix_seconds(ts.cast("timestamp")) * F.lit(1000)
+    return F.timestamp_diff("SECOND", ntz(EPOCH), ts) * F.lit(1000)
 
 
 def format_day_key(ts: Column) -> Column:
@@ -53,15 +69,19 @@ def format_day_key(ts: Column) -> Column:
     return F.date_format(ts, "yyyyMMdd")
 
 
+def micros_between(later: Column, earlier: Column) -> Column:
+    """Microseconds from ``earlier`` to ``later``; negative when reversed."""
+    return F.timestamp_diff("MICROSECOND", earlier, later)
+
+
 def hours_between(later: Column, earlier: Column) -> Column:
     """(later - earlier) in seconds / 3600, as a double; negative when reversed."""
-    return (F.unix_micros(later.cast("timestamp")) - F.unix_micros(earlier.cast("timestamp"))) / F.lit(3_600_000_000.0)
+    return micros_between(later, earlier) / F.lit(3_600_000_000.0)
 
 
 def seconds_between(later: Column, earlier: Column) -> Column:
     """Whole seconds from ``earlier`` to ``later`` (floor), as a BIGINT."""
-    micros = F.unix_micros(later.cast("timestamp")) - F.unix_micros(earlier.cast("timestamp"))
-    return F.floor(micros / F.lit(1_000_000)).cast("bigint")
+    return F.floor(micros_between(later, earlier) / F.lit(1_000_000)).cast("bigint")
 
 
 def shift_time(ts: Column, days: int = 0, hours: int = 0, minutes: int = 0, truncate_to_day: bool = False) -> Column:

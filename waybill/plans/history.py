@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from waybill.config import DEFAULT_RUN, REPROMISE_NOTE
 from waybill.functions.status import direction, normalize_status
-from waybill.functions.time import hours_between, ntz
+from waybill.functions.time import hours_between, micros_between, ntz
 from waybill.operators.aggregates import milestone_times
 from waybill.operators.joins import latest_matching
 from waybill.operators.sequence import position_within_key
@@ -385,7 +385,7 @@ GROUP BY 1, 2
 def late_event_report(events: DataFrame, late_after_seconds: int = 3600) -> DataFrame:
     """Per event day and hub: scans, scans ingested over an hour late, worst lag."""
     timed = distinct_events(events.where(F.col("time").isNotNull()).select("id", "time", "created_at", "location"))
-    lag_micros = F.unix_micros(F.col("created_at").cast("timestamp")) - F.unix_micros(F.col("time").cast("timestamp"))
+    lag_micros = micros_between(F.col("created_at"), F.col("time"))
     grouped = timed.withColumn("__lag", lag_micros).groupBy(F.to_date("time").alias("event_day"), "location").agg(
         F.count(F.lit(1)).alias("events"),
         F.count(F.when(F.col("__lag") > late_after_seconds * 1_000_000, F.lit(1))).alias("late_events"),
@@ -498,7 +498,7 @@ def scan_sessions(events: DataFrame, gap_hours: int = 24) -> DataFrame:
     )
     w = Window.partitionBy("shard_key").orderBy("__day")
     prev_last = F.lag("__last").over(w)
-    gap = F.unix_micros(F.col("__first").cast("timestamp")) - F.unix_micros(prev_last.cast("timestamp"))
+    gap = micros_between(F.col("__first"), prev_last)
     starts = daily.withColumn("__new", F.when(prev_last.isNull() | (gap > gap_hours * 3_600_000_000), 1).otherwise(0))
     numbered = starts.withColumn("__session", F.sum("__new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
     return numbered.groupBy("shard_key", "__session").agg(

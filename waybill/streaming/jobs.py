@@ -20,6 +20,7 @@ from waybill.config import MILESTONES
 from waybill.operators.aggregates import milestone_columns
 from waybill.plans.push import is_key_event
 from waybill.functions.text import prefix_before
+from waybill.functions.time import ntz
 from waybill.schemas import table_schema
 from waybill.session import ensure_checkpoint_dir, scratch_path
 from waybill.streaming.keyed import KeyedTable
@@ -195,7 +196,7 @@ class HourlyHubScans:
         """Append windows that can no longer change (all of them when ``clock`` is None)."""
         ready = self.counts.rows()
         if clock is not None:
-            limit = F.lit(clock).cast("timestamp_ntz") - F.make_dt_interval(hours=F.lit(self.delay))
+            limit = ntz(clock) - F.make_dt_interval(hours=F.lit(self.delay))
             ready = ready.where(F.col("window_end") <= limit)
         fresh = ready.join(self.emitted().select("location", "window_start"), ["location", "window_start"], "left_anti")
         fresh.select(*[f.name for f in self.final_schema.fields]).write.mode("append").parquet(self.final)
@@ -259,8 +260,8 @@ class FailureRecovery:
         deadline = F.col("failed_at") + F.make_dt_interval(hours=F.lit(self.hours))
         candidates = self.failures.rows()
         if until is not None:
-            upper = deadline < F.lit(until).cast("timestamp_ntz")
-            closed = candidates.where(upper & (deadline >= F.lit(since).cast("timestamp_ntz")) if since is not None else upper)
+            upper = deadline < ntz(until)
+            closed = candidates.where(upper & (deadline >= ntz(since)) if since is not None else upper)
             if arrived is not None:
                 closed = closed.unionByName(arrived.where(upper))
             candidates = closed
