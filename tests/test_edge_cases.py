@@ -275,3 +275,16 @@ def test_time_helpers_ignore_the_session_time_zone(spark):
         assert row.ms == 1709294400000 and row.t == "2024-03-01T17:30:00+05:30"
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_latest_matching_latest_and_first(spark):
+    from waybill.operators.joins import latest_matching
+
+    rows = [("k", 1, "2024-01-01 00:00:00", "A", "x"), ("k", 2, "2024-01-02 00:00:00", "A", None), ("k", 3, "2024-01-03 00:00:00", "B", "z"),
+            ("k", 4, "2024-01-02 00:00:00", "A", "y")]
+    df = spark.createDataFrame(rows, "k STRING, id INT, t STRING, s STRING, loc STRING").withColumn("t", F.col("t").cast(TS))
+    spec = {"a": (F.col("s") == "A", ["id", "loc"]), "c": (F.col("s") == "C", ["id"])}
+    latest = latest_matching(df, "k", ["t", "id"], spec, extra=[F.count(F.lit(1)).alias("n")]).first()
+    first = latest_matching(df, "k", ["t", "id"], spec, pick="first").first()
+    assert (latest.a_id, latest.a_loc, latest.c_id, latest.n) == (4, "y", None, 4)
+    assert (first.a_id, first.a_loc) == (1, "x")

@@ -15,11 +15,15 @@ which partial aggregation and adaptive skew-join splitting absorb.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waybill.session import ensure_checkpoint_dir
 
+log = logging.getLogger("waybill.graph")
+
 
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int | None = None) -> DataFrame:
     """``(node, component)`` for every node on an edge; ``component`` is the
@@ -40,6 +44,7 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", m
         jumped = jumped.checkpoint()
         changed = jumped.join(labels.withColumnRenamed("label", "old"), "node").where(F.col("label") != F.col("old")).limit(1).count()
         labels = jumped
+        log.info("connected components: round %d, labels changed: %s", rounds, bool(changed))
         if changed == 0:
             return labels.select("node", F.col("label").alias("component"))
         if max_rounds is not None and rounds >= max_rounds:

@@ -63,8 +63,10 @@ def latest_matching(
     order: Sequence[str],
     specs: dict[str, tuple[Column, Sequence[str]]],
     extra: Sequence[Column] = (),
+    pick: str = "latest",
 ) -> DataFrame:
-    """Per key, values of the latest event that satisfies each spec's predicate.
+    """Per key, values of the latest (or, with ``pick="first"``, the earliest)
+    event that satisfies each spec's predicate.
 
     ``extra`` aggregates (already aliased) are computed in the same pass.
 
@@ -75,12 +77,15 @@ def latest_matching(
     shuffle, so a key holding a large share of the events is reduced on the
     map side instead of landing whole in one task.
     """
+    if pick not in ("latest", "first"):
+        raise ValueError("pick must be 'latest' or 'first'")
     order_struct = F.struct(*[F.col(c) for c in order])
     aggs = []
     for prefix, (predicate, value_columns) in specs.items():
         ordering = F.when(predicate, order_struct)
         values = F.struct(*[F.col(c) for c in value_columns])
-        aggs.append(F.max_by(F.when(predicate, values), ordering).alias(prefix))
+        chooser = F.max_by if pick == "latest" else F.min_by
+        aggs.append(chooser(F.when(predicate, values), ordering).alias(prefix))
     grouped = events.groupBy(key).agg(*aggs, *extra)
     out = [F.col(key)]
     for prefix, (_, value_columns) in specs.items():
