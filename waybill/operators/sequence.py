@@ -5,12 +5,12 @@ to one task and sorts it there; a key holding a third of a 100 TB history
 would make that task the whole job.  Instead the rows are cut into buckets
 that respect the order (for example the hour of the ingest time):
 
-1. count rows per (key, bucket) -- a partial aggregate;
-2. a running sum of those counts per key gives each bucket's offset; that
-   window sees one row per bucket, so even a hot key has few rows;
-3. ``row_number`` within (key, bucket) plus the offset is the exact position.
+1. ``row_number`` and the row count within each (key, bucket);
+2. a running sum of the bucket counts per key gives each bucket's offset;
+   that window sees one row per bucket, so even a hot key has few rows;
+3. offset plus ``row_number`` is the exact position.
 
-Step 3 partitions by (key, bucket), so the hot key's rows spread over as
+Step 1 partitions by (key, bucket), so the hot key's rows spread over as
 many tasks as it has buckets.
 """
 
@@ -36,17 +36,14 @@ def position_within_key(
     first, matching ascending NULL ordering.
     """
     tagged = df.withColumn("__bucket", bucket)
-    counts = tagged.groupBy(key, "__bucket").agg(F.count(F.lit(1)).alias("__n"))
-    running = Window.partitionBy(key).orderBy(F.col("__bucket").asc_nulls_first()).rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    offsets = counts.select(
-        key, "__bucket", F.coalesce(F.sum("__n").over(running), F.lit(0)).alias("__offset")
-    )
-    within = Window.partitionBy(key, "__bucket").orderBy(*[F.col(c).asc_nulls_first() for c in order])
-    ranked = tagged.withColumn("__pos", F.row_number().over(within))
-    joined = ranked.join(offsets, [ranked[key].eqNullSafe(offsets[key]), ranked["__bucket"].eqNullSafe(offsets["__bucket"])])
-    return joined.select(
-        *[ranked[c] for c in df.columns],
-        (offsets["__offset"] + ranked["__pos"]).cast("int").alias(name),
-    )
+    within = Window.partitionBy(key, "__bucket")
+    ranked = tagged.withColumn(
+        "__pos", F.row_number().over(within.orderBy(*[F.col(c).asc_nulls_first() for c in order]))
+    ).withColumn("__n", F.count(F.lit(1)).over(within))
+    # Both branches below read ``ranked``: the exchange on (key, bucket) is
+    # shared, so the input is scanned and shuffled once.
+    counts = ranked.where(F.col("__pos") == 1).select(F.col(key).alias("__k"), F.col("__bucket").alias("__b"), "__n")
+    running = Window.partitionBy("__k").orderBy(F.col("__b").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("__k", "__b", F.coalesce(F.sum("__n").over(running), F.lit(0)).alias("__offset"))
+    joined = ranked.join(offsets, [ranked[key].eqNullSafe(offsets["__k"]), ranked["__bucket"].eqNullSafe(offsets["__b"])])
+    return joined.select(*[ranked[c] for c in df.columns], (F.col("__offset") + F.col("__pos")).cast("int").alias(name))
