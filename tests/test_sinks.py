@@ -145,3 +145,22 @@ def test_rollback_run_versions_and_opt_in_delete(spark, tmp_out):
     ledger = spark.read.parquet(f"{out}/ledger").where("run_id = 'r2'")
     assert ledger.count() == plan.count() and ok
     assert spark.read.parquet(f"{out}/outbox").where("run_id = 'r2'").count() == len(ok)
+
+
+def test_enriched_events_partitioned_by_creation_day(spark, tmp_out):
+    t = Tables(spark, sf_dir("sf0.001"))
+    enriched = history.enriched_tracking_events(t.tracking_events, t.service_requests)
+    history.write_enriched_events(enriched, f"{tmp_out}/facts")
+    days = sorted(d for d in os.listdir(f"{tmp_out}/facts") if d.startswith("created_day="))
+    assert days and len(days) == enriched.select(F.to_date("created_at")).distinct().count()
+    assert spark.read.parquet(f"{tmp_out}/facts").count() == enriched.count()
+
+
+def test_reading_one_day_prunes_partitions(spark, tmp_out):
+    t = Tables(spark, sf_dir("sf0.01"))
+    failures.write_failure_days(t.creation_failures, f"{tmp_out}/days")
+    stored = spark.read.schema(t.creation_failures.schema).parquet(f"{tmp_out}/days")
+    one = scan_day(stored, "2024-02-29")
+    plan = one._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(day" in plan and "(day#" in plan.split("PartitionFilters:")[1].split("]")[0]
+    assert one.count() == scan_day(t.creation_failures, "2024-02-29").count()
