@@ -199,7 +199,7 @@ def delivery_report_job(spark: SparkSession, root: str) -> DataFrame:
     return delivery_report(t.service_requests, t.request_blobs, t.tracking_events, t.tracking_docs)
 
 
-# Reference SQL, written in the shape of the original extract: correlated
+# Reference SQL, an independent formulation with correlated
 # subqueries for the milestones and text search for the tracking ID.
 BILLING_REPORT_SQL = """
 WITH picked AS (
