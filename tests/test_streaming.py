@@ -129,3 +129,51 @@ def test_clean_stream_over_odd_tables(spark):
     root = sf_dir(ODD)
     got = jobs.stream_tracking_events_job(spark, root).select(*history.EVENT_COLUMNS, "event_day")
     assert_same_rows(got, duck(root), history.INGEST_TRACKING_EVENTS_SQL)
+
+
+def test_stream_scan_sessions_equal_batch_sessions(spark):
+    import glob
+    import os
+    import shutil
+
+    root = sf_dir(SCALE)
+    # Files arrive in ingest order, as a feed would deliver them.
+    staging = tempfile.mkdtemp(prefix="waybill-parts-", dir="/tmp")
+    events = spark.read.schema(table_schema("tracking_events")).parquet(f"{root}/tracking_events.parquet")
+    events.repartitionByRange(5, "created_at").sortWithinPartitions("created_at").write.mode("overwrite").parquet(staging)
+    files = sorted(glob.glob(os.path.join(staging, "part-*.parquet")))
+    incoming = tempfile.mkdtemp(prefix="waybill-incoming-", dir="/tmp")
+    work = tempfile.mkdtemp(prefix="waybill-stream-", dir="/tmp")
+
+    def land(i: int, f: str) -> None:
+        # The file source takes files in modification-time order.
+        target = os.path.join(incoming, os.path.basename(f))
+        shutil.copy(f, target)
+        os.utime(target, (1_700_000_000 + i, 1_700_000_000 + i))
+
+    for i, f in enumerate(files[:2]):
+        land(i, f)
+    # A stop and restart: the first run does not drain, as more input follows.
+    jobs.stream_scan_sessions(spark, incoming, f"{work}/out", f"{work}/cp", max_files=1, drain=False)
+    for i, f in enumerate(files[2:], start=2):
+        land(i, f)
+    sessions = jobs.stream_scan_sessions(spark, incoming, f"{work}/out", f"{work}/cp", max_files=1)
+    con = duck(root)
+    assert assert_same_rows(sessions, con, history.SCAN_SESSIONS_SQL) > 0
+    # Each closed session was emitted once, and as it finally stands.
+    closed = spark.read.parquet(f"{work}/out/closed")
+    assert sorted(map(tuple, closed.collect())) == sorted(map(tuple, sessions.collect()))
+
+
+def test_stream_scan_sessions_any_order(spark):
+    import os
+    import shutil
+
+    root = sf_dir(SCALE)
+    _, files = _split(spark, root, "tracking_events", 4, 5)
+    incoming = tempfile.mkdtemp(prefix="waybill-incoming-", dir="/tmp")
+    work = tempfile.mkdtemp(prefix="waybill-stream-", dir="/tmp")
+    for f in files:
+        shutil.copy(f, os.path.join(incoming, os.path.basename(f)))
+    sessions = jobs.stream_scan_sessions(spark, incoming, f"{work}/out", f"{work}/cp", max_files=1)
+    assert assert_same_rows(sessions, duck(root), history.SCAN_SESSIONS_SQL) > 0

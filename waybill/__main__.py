@@ -31,6 +31,7 @@ STREAMS = {
     "hourly_hub_scans": ("tracking_events",),
     "stream_failure_recovery": ("creation_failures", "created_ids"),
     "stream_push_audit": ("outbound_messages",),
+    "stream_scan_sessions": ("tracking_events",),
 }
 
 

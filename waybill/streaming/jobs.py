@@ -207,10 +207,14 @@ class HourlyHubScans:
         return self.emitted()
 
 
-def hourly_hub_scans(spark: SparkSession, source: str, out: str, checkpoint: str, max_files: int | None = None) -> DataFrame:
+def hourly_hub_scans(
+    spark: SparkSession, source: str, out: str, checkpoint: str, max_files: int | None = None, drain: bool = True
+) -> DataFrame:
+    """Process the scans available now; with ``drain`` (input complete), emit
+    every remaining window too.  Returns the emitted windows."""
     job = HourlyHubScans(spark, out)
     run_available(read_stream(spark, source, "tracking_events", max_files), job, checkpoint)
-    return job.drain()
+    return job.drain() if drain else job.emitted()
 
 
 # --------------------------------------------------------------------------
@@ -285,11 +289,89 @@ def failure_stream(spark: SparkSession, failures_source: str, created_source: st
 
 
 def stream_failure_recovery(
-    spark: SparkSession, failures_source: str, created_source: str, out: str, checkpoint: str, max_files: int | None = None
+    spark: SparkSession,
+    failures_source: str,
+    created_source: str,
+    out: str,
+    checkpoint: str,
+    max_files: int | None = None,
+    drain: bool = True,
 ) -> DataFrame:
+    """Process both feeds as available now; with ``drain`` (input complete),
+    record every still-open failure as unmatched.  Returns the results."""
     job = FailureRecovery(spark, out)
     run_available(failure_stream(spark, failures_source, created_source, max_files), job, checkpoint)
-    return job.drain()
+    return job.drain() if drain else job.results.rows()
+
+
+# --------------------------------------------------------------------------
+# Scan sessions
+
+
+class ScanSessions:
+    """Activity sessions per booking key, kept exact as scans stream in.
+
+    Counted scans are stored per key (copies collapse); each batch recomputes
+    the sessions of the keys it touched with the batch session logic and
+    replaces those keys' rows in the sessions table.  A session is appended
+    to the closed feed once the ingest clock is past its end plus the gap
+    plus ``lateness_hours``, the longest a scan may arrive after its time.
+    """
+
+    def __init__(self, spark: SparkSession, out: str, gap_hours: int = 24, lateness_hours: int = 192, buckets: int = 16):
+        self.spark = spark
+        self.gap = gap_hours
+        self.lateness = lateness_hours
+        self.scans = KeyedTable(spark, f"{out}/scans", StructType.fromDDL("shard_key STRING, id BIGINT, time TIMESTAMP_NTZ"), ["shard_key"], buckets)
+        self.sessions = KeyedTable(
+            spark, f"{out}/sessions",
+            StructType.fromDDL("shard_key STRING, session_start TIMESTAMP_NTZ, session_end TIMESTAMP_NTZ, scans BIGINT"), ["shard_key"], buckets,
+        )
+        self.clock = Clock(spark, f"{out}/clock")
+        self.closed = f"{out}/closed"
+        spark.createDataFrame([], self.sessions.schema).write.mode("ignore").parquet(self.closed)
+
+    def closed_sessions(self) -> DataFrame:
+        return self.spark.read.schema(self.sessions.schema).parquet(self.closed)
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        from waybill.plans.history import scan_sessions
+
+        batch = batch.persist()
+        timed = batch.where(F.col("time").isNotNull()).select("shard_key", "id", "time")
+        keys = timed.select("shard_key").distinct()
+        touched = self.scans.touched_buckets(keys)
+        self.scans.merge(timed, lambda df: df.dropDuplicates(["shard_key", "id"]), touched)
+        scans = self.scans.read_buckets(touched=touched).join(keys, "shard_key", "left_semi")
+        fresh = scan_sessions(scans, self.gap)
+        # Replace the touched keys' sessions; other keys in the same buckets keep theirs.
+        self.sessions.merge(fresh, lambda df: df.join(keys, "shard_key", "left_anti").unionByName(fresh), touched)
+        _, clock = self.clock.advance(batch, "created_at", batch_id)
+        batch.unpersist()
+        self.emit(clock)
+
+    def emit(self, clock: _dt.datetime | None) -> None:
+        ready = self.sessions.rows()
+        if clock is not None:
+            limit = ntz(clock) - F.make_dt_interval(hours=F.lit(self.gap + self.lateness))
+            ready = ready.where(F.col("session_end") < limit)
+        fresh = ready.join(self.closed_sessions().select("shard_key", "session_start"), ["shard_key", "session_start"], "left_anti")
+        fresh.write.mode("append").parquet(self.closed)
+
+    def drain(self) -> DataFrame:
+        """Emit every remaining session and return the exact sessions table."""
+        self.emit(None)
+        return self.sessions.rows()
+
+
+def stream_scan_sessions(
+    spark: SparkSession, source: str, out: str, checkpoint: str, max_files: int | None = None, drain: bool = True
+) -> DataFrame:
+    """Process the scans available now; with ``drain`` (input complete), emit
+    every remaining session as closed.  Returns the exact sessions table."""
+    job = ScanSessions(spark, out)
+    run_available(read_stream(spark, source, "tracking_events", max_files), job, checkpoint)
+    return job.drain() if drain else job.sessions.rows()
 
 
 # --------------------------------------------------------------------------
