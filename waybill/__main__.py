@@ -2,12 +2,13 @@
 
     python -m waybill daily  --root DATA --out OUT [--as-of "2024-03-01 12:00:00"] [--run-id RUN]
     python -m waybill report NAME --root DATA --out OUT
-    python -m waybill stream NAME --root DATA --out OUT --checkpoint CKPT
+    python -m waybill stream NAME --root DATA --out OUT --checkpoint CKPT [--drain]
 
 ``report`` writes any batch job of ``waybill.plans`` (by its name, e.g.
 ``billing_report``) as a headed CSV.  ``stream`` runs a streaming job over
 the tables under ``--root`` until the input available now is processed; run
-it again with the same checkpoint to continue.
+it again with the same checkpoint to continue, and pass ``--drain`` on the
+last run once the input is complete.
 """
 
 from __future__ import annotations
@@ -61,6 +62,7 @@ def main(argv: list[str] | None = None) -> None:
     stream.add_argument("--root", required=True)
     stream.add_argument("--out", required=True)
     stream.add_argument("--checkpoint", required=True)
+    stream.add_argument("--drain", action="store_true", help="the input is complete: emit every pending window, session or failure")
     args = parser.parse_args(argv)
 
     spark = build_session()
@@ -77,8 +79,12 @@ def main(argv: list[str] | None = None) -> None:
         from waybill.streaming import jobs
         from waybill.streaming.runner import file_pattern
 
+        import inspect
+
         sources = [file_pattern(args.root, table) for table in STREAMS[args.name]]
-        getattr(jobs, args.name)(spark, *sources, args.out, args.checkpoint)
+        job = getattr(jobs, args.name)
+        extra = {"drain": args.drain} if "drain" in inspect.signature(job).parameters else {}
+        job(spark, *sources, args.out, args.checkpoint, **extra)
         print(json.dumps({"stream": args.name, "out": args.out}))
 
 
