@@ -134,17 +134,20 @@ def rollback_plan(
 def rollback_ledger(plan: DataFrame, run_id: str = DEFAULT_RUN.run_id) -> DataFrame:
     """One outcome per key for the ledger: ``ok`` when any of its bookings is
     rolled back, otherwise the outcome of its first booking by ``sr_id``;
-    ``sr_ids`` lists every booking the key resolved to."""
+    ``bookings`` counts the bookings the key resolved to and ``first_sr_id``
+    names the first of them."""
     per_key = plan.groupBy(F.col("tracking_id").alias("key")).agg(
         F.max(F.col("outcome") == "ok").alias("__any_ok"),
         F.min_by("outcome", F.col("sr_id")).alias("__first"),
-        F.array_sort(F.collect_set("sr_id")).alias("sr_ids"),
+        F.count("sr_id").alias("bookings"),
+        F.min("sr_id").alias("first_sr_id"),
     )
     return per_key.select(
         F.lit(run_id).alias("run_id"),
         F.when(F.col("__any_ok"), F.lit("ok")).otherwise(F.coalesce("__first", F.lit("not_found"))).alias("outcome"),
         "key",
-        "sr_ids",
+        "bookings",
+        "first_sr_id",
     )
 
 
