@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waybill.config import DEFAULT_RUN, IN_HOUSE_CLIENT, LARGE_TYPES
@@ -157,13 +157,13 @@ def delivery_report(
     )
     # One pass: group each booking's events by delivery time (NULL for any
     # other event), then keep the distinct delivery times, or the single NULL
-    # row of a booking never delivered.  The window sees at most one row per
-    # distinct delivery time of a booking, plus one.
+    # row of a booking never delivered.  Whether a booking was delivered is a
+    # partial aggregate over those grouped rows, joined back by booking.
     delivered = F.when((F.col("status") == "ShipmentDelivered") & F.col("time").isNotNull(), F.col("time"))
     grouped = events.groupBy(F.col("shard_key").alias("sr_id"), delivered.alias("delivered_time")).agg(F.count(F.lit(1)).alias("__n"))
-    any_delivery = F.max(F.col("delivered_time").isNotNull()).over(Window.partitionBy("sr_id"))
+    any_delivery = grouped.groupBy("sr_id").agg(F.max(F.col("delivered_time").isNotNull()).alias("__any"))
     times = (
-        grouped.withColumn("__any", any_delivery)
+        grouped.join(any_delivery, "sr_id")
         .where(F.col("delivered_time").isNotNull() | ~F.col("__any"))
         .select("sr_id", "delivered_time")
     )
