@@ -30,7 +30,12 @@ def spark():
     session = build_session(
         "local[4]",
         "waybill-tests",
-        **{"spark.sql.shuffle.partitions": "8", "spark.checkpoint.dir": checkpoint, "spark.driver.memory": "4g"},
+        **{
+            "spark.sql.shuffle.partitions": "8",
+            "spark.checkpoint.dir": checkpoint,
+            "spark.driver.memory": "4g",
+            "spark.sql.warehouse.dir": tempfile.mkdtemp(prefix="waybill-warehouse-", dir="/tmp"),
+        },
     )
     session.sparkContext.setLogLevel("ERROR")
     yield session

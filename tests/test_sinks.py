@@ -164,3 +164,20 @@ def test_reading_one_day_prunes_partitions(spark, tmp_out):
     plan = one._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(day" in plan and "(day#" in plan.split("PartitionFilters:")[1].split("]")[0]
     assert one.count() == scan_day(t.creation_failures, "2024-02-29").count()
+
+
+def test_bucketed_history_skips_the_shuffle(spark, tmp_out):
+    from waybill.sources.sinks import write_bucketed
+
+    t = Tables(spark, sf_dir("sf0.001"))
+    clean, _ = history.ingest_tracking_events(t.tracking_events)
+    write_bucketed(clean, "clean_tracking_events", "shard_key", 8, path=f"{tmp_out}/bucketed")
+    try:
+        stored = spark.table("clean_tracking_events")
+        milestones = history.milestone_times_report(stored)
+        milestones.collect()
+        plan = milestones._jdf.queryExecution().executedPlan().toString()
+        assert "Exchange hashpartitioning" not in plan.split("== Initial Plan ==")[0]
+        assert milestones.count() == history.milestone_times_report(t.tracking_events).count()
+    finally:
+        spark.sql("DROP TABLE IF EXISTS clean_tracking_events")

@@ -155,6 +155,20 @@ def write_with_quarantine(parsed: DataFrame, quarantine: DataFrame, path: str) -
     write_table(quarantine, f"{path}/quarantine")
 
 
+def write_bucketed(df: DataFrame, table: str, key: str, buckets: int, path: str | None = None) -> None:
+    """Save ``df`` as a catalog table bucketed and sorted by ``key``.
+
+    Later aggregations and joins on ``key`` between tables bucketed the same
+    way read co-located buckets and skip the shuffle, which is the layout
+    wanted for the scan history (keyed by booking).  ``path`` places the
+    files (shared storage on a cluster); otherwise the warehouse is used.
+    """
+    writer = df.write.mode("overwrite").bucketBy(buckets, key).sortBy(key).format("parquet")
+    if path is not None:
+        writer = writer.option("path", path)
+    writer.saveAsTable(table)
+
+
 def version_path(root: str, version: str) -> str:
     return f"{root.rstrip('/')}/version={version}"
 
