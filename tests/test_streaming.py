@@ -177,3 +177,66 @@ def test_stream_scan_sessions_any_order(spark):
         shutil.copy(f, os.path.join(incoming, os.path.basename(f)))
     sessions = jobs.stream_scan_sessions(spark, incoming, f"{work}/out", f"{work}/cp", max_files=1)
     assert assert_same_rows(sessions, duck(root), history.SCAN_SESSIONS_SQL) > 0
+
+
+def _land_in_order(spark, root: str, table: str, parts: int, order_by: str):
+    """Write ``table`` as ``parts`` files in ``order_by`` order; return a
+    function that lands file ``i`` in a fresh incoming folder, and the folder."""
+    import glob
+    import os
+    import shutil
+
+    staging = tempfile.mkdtemp(prefix="waybill-parts-", dir="/tmp")
+    df = spark.read.schema(table_schema(table)).parquet(f"{root}/{table}.parquet")
+    df.repartitionByRange(parts, order_by).write.mode("overwrite").parquet(staging)
+    files = sorted(glob.glob(os.path.join(staging, "part-*.parquet")))
+    incoming = tempfile.mkdtemp(prefix="waybill-incoming-", dir="/tmp")
+
+    def land(i: int) -> None:
+        target = os.path.join(incoming, os.path.basename(files[i]))
+        shutil.copy(files[i], target)
+        os.utime(target, (1_700_000_000 + i, 1_700_000_000 + i))
+
+    return land, incoming, len(files)
+
+
+def test_push_audit_restart_neither_repeats_nor_loses(spark):
+    root = sf_dir(SCALE)
+    land, incoming, n = _land_in_order(spark, root, "outbound_messages", 4, "day")
+    work = tempfile.mkdtemp(prefix="waybill-stream-", dir="/tmp")
+    land(0)
+    land(1)
+    jobs.stream_push_audit(spark, incoming, f"{work}/out", f"{work}/cp", max_files=1)
+    for i in range(2, n):
+        land(i)
+    got = jobs.stream_push_audit(spark, incoming, f"{work}/out", f"{work}/cp", max_files=1)
+    assert assert_same_rows(got, duck(root), PUSH_SQL) > 0
+
+
+def test_failure_recovery_restart(spark):
+    import glob
+    import os
+    import shutil
+
+    root = sf_dir(SCALE)
+    incoming_f = tempfile.mkdtemp(prefix="waybill-incoming-", dir="/tmp")
+    incoming_c = tempfile.mkdtemp(prefix="waybill-incoming-", dir="/tmp")
+    staged = {}
+    for table in ("creation_failures", "created_ids"):
+        staging = tempfile.mkdtemp(prefix="waybill-parts-", dir="/tmp")
+        spark.read.schema(table_schema(table)).parquet(f"{root}/{table}.parquet").repartitionByRange(3, "created_at").write.mode(
+            "overwrite"
+        ).parquet(staging)
+        staged[table] = sorted(glob.glob(os.path.join(staging, "part-*.parquet")))
+    work = tempfile.mkdtemp(prefix="waybill-stream-", dir="/tmp")
+    stamp = 1_700_000_000
+    for step in range(3):
+        for table, folder in (("creation_failures", incoming_f), ("created_ids", incoming_c)):
+            f = staged[table][step]
+            target = os.path.join(folder, os.path.basename(f))
+            shutil.copy(f, target)
+            stamp += 1
+            os.utime(target, (stamp, stamp))
+        last = step == 2
+        got = jobs.stream_failure_recovery(spark, incoming_f, incoming_c, f"{work}/out", f"{work}/cp", max_files=1, drain=last)
+    assert assert_same_rows(got, duck(root), RECOVERY_SQL) > 0
