@@ -181,3 +181,18 @@ def test_bucketed_history_skips_the_shuffle(spark, tmp_out):
         assert milestones.count() == history.milestone_times_report(t.tracking_events).count()
     finally:
         spark.sql("DROP TABLE IF EXISTS clean_tracking_events")
+
+
+def test_flat_requests_and_sheet_lines_written_with_side_tables(spark, tmp_out):
+    from waybill.plans import sheets
+
+    t = Tables(spark, sf_dir("sf0.01"))
+    flat, quarantine = failures.flatten_creation_requests(t.creation_failures)
+    failures.write_flat_requests(flat, quarantine, f"{tmp_out}/flat")
+    stored = spark.read.parquet(f"{tmp_out}/flat/details")
+    assert stored.count() == flat.count() > 0
+    assert {d for d in os.listdir(f"{tmp_out}/flat/details") if d.startswith("day=")}
+    assert spark.read.parquet(f"{tmp_out}/flat/quarantine").count() == quarantine.count() > 0
+    clean, dropped = sheets.load_upload_sheets(t.upload_rows)
+    sheets.write_upload_sheets(clean, dropped, f"{tmp_out}/sheets")
+    assert spark.read.parquet(f"{tmp_out}/sheets/lines").count() + spark.read.parquet(f"{tmp_out}/sheets/dropped").count() == t.upload_rows.count()
