@@ -142,8 +142,13 @@ def test_rollback_run_versions_and_opt_in_delete(spark, tmp_out):
     assert not os.path.exists(f"{out}/tracking_events/version=r1")
     history_v2 = spark.read.parquet(f"{out}/tracking_events/version=r2")
     assert history_v2.where(F.col("shard_key").isin(sorted(ok)) & (F.col("status") == "SentToAssets")).count() == 0
+    from waybill.sources.sheets import sheet_keys
+
     ledger = spark.read.parquet(f"{out}/ledger").where("run_id = 'r2'")
-    assert ledger.count() == plan.count() and ok
+    keys = {r.key for r in sheet_keys(t.upload_rows, "rollback").collect()}
+    ledger_keys = [r.key for r in ledger.collect()]
+    # Every listed key ends up in the ledger exactly once.
+    assert sorted(ledger_keys) == sorted(keys) and ok
     assert spark.read.parquet(f"{out}/outbox").where("run_id = 'r2'").count() == len(ok)
 
 
