@@ -18,11 +18,12 @@ from waybill.sources.tables import Tables, scan_day
 def test_chunked_export_caps_parts_and_keeps_null_text(spark, tmp_out):
     # Made-up rows: a real NULL, the text NULL, and enough rows for three parts.
     rows = [(f"T{i:05d}", None if i == 1 else ("NULL" if i == 2 else "delivered")) for i in range(25)]
-    df = spark.createDataFrame(rows, "tracking_id STRING, state STRING")
+    df = spark.createDataFrame(rows, "tracking_id STRING, state STRING").coalesce(1)
     summary = write_chunked(df, f"{tmp_out}/export", max_rows=10)
     assert summary.rows == 25
     parts = sorted(glob.glob(f"{tmp_out}/export/part-*.csv.gz"))
     assert len(parts) == 3
+    assert write_chunked(df.limit(0), f"{tmp_out}/empty").rows == 0 and not glob.glob(f"{tmp_out}/empty/part-*")
     lines = []
     for part in parts:
         with gzip.open(part, "rt") as fh:

@@ -88,22 +88,22 @@ def write_chunked(
     """Write gzipped CSV parts of at most ``max_rows`` rows, each with the header.
 
     Only real NULLs become ``null_value``; the text "NULL" is data and stays.
-    Every row is exported.  Parts are never empty: the data is spread over
-    ``ceil(rows / max_rows)`` partitions by round-robin, and each part file is
-    capped by ``maxRecordsPerFile``.
+    Every row is exported in one pass: each task writes its rows into parts
+    capped by ``maxRecordsPerFile``, and a task with no rows writes nothing,
+    so no part is empty.  An empty result (checked by fetching one row)
+    writes no parts at all.  The row count is observed during the write.
     """
-    rows = df.count()
-    if rows == 0:
+    if df.isEmpty():
         return WriteSummary(path, 0)
-    parts = -(-rows // max_rows)
-    spread = df.repartition(parts)
+    observation = Observation(f"rows:{path}")
+    observed = df.observe(observation, F.count(F.lit(1)).alias("rows"))
     (
-        _csv_writer(spread, "gzip", null_value=null_value)
+        _csv_writer(observed, "gzip", null_value=null_value)
         .option("maxRecordsPerFile", str(max_rows))
         .option("emptyValue", "")
         .csv(path)
     )
-    return WriteSummary(path, rows)
+    return WriteSummary(path, int(observation.get.get("rows", 0)))
 
 
 def write_outbox(commands: DataFrame, path: str) -> None:
