@@ -46,3 +46,19 @@ def test_request_reports(spark, name, scale):
     job = getattr(requests, f"{name}_job")
     sql = getattr(requests, f"{name.upper()}_SQL")
     assert assert_same_rows(job(spark, root), duck(root), sql) > 0
+
+
+def test_billing_report_can_normalize_statuses(spark):
+    from waybill.sources.tables import Tables
+
+    t = Tables(spark, sf_dir("sf0.01"))
+    raw = {r.tracking_id: (r.shipment_status, r.shipment_type) for r in billing.billing_report(t.service_requests, t.request_blobs, t.tracking_events, t.tracking_docs).collect()}
+    norm = {r.tracking_id: r.shipment_status for r in billing.billing_report(t.service_requests, t.request_blobs, t.tracking_events, t.tracking_docs, normalize=True).collect()}
+    assert raw.keys() == norm.keys() and raw
+    for key, (status, kind) in raw.items():
+        if status == "InScanAtHub":
+            assert norm[key] == ("return_received" if kind == "REVERSE" else "received")
+        elif status == "ShipmentDelivered":
+            assert norm[key] == "shipment_delivered"
+        elif status is None:
+            assert norm[key] == "Created"

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from waybill.config import DEFAULT_RUN, IN_HOUSE_CLIENT, LARGE_TYPES
 from waybill.functions.json import array_at, array_values, parse_document, sorted_distinct_joined
-from waybill.functions.status import large_shipment_type
+from waybill.functions.status import large_shipment_type, normalize_status
 from waybill.functions.text import blob_attribute
 from waybill.functions.time import ntz
 from waybill.operators.aggregates import distinct_ignore_case, earliest_row, milestone_columns
@@ -66,6 +66,14 @@ def large_bookings(service_requests: DataFrame, request_blobs: DataFrame, start:
     return picked.join(blobs, "sr_id", "inner").where(F.col("tracking_id").isNotNull())
 
 
+def _status(request: Column, normalize: bool) -> Column:
+    """The document's status, raw or in the normalized vocabulary."""
+    if not normalize:
+        return request["status"]
+    reverse = F.when(large_shipment_type(request["serviceRequestType"]) == "REVERSE", F.lit("REVERSE")).otherwise(F.lit("FORWARD"))
+    return normalize_status(request["status"], reverse)
+
+
 def _decimal_sum(values: Column, precision: str = "DECIMAL(18,2)") -> Column:
     """SQL-style sum over an array: NULL elements ignored, NULL when none remain."""
     present = F.filter(values, lambda x: x.isNotNull())
@@ -84,9 +92,13 @@ def billing_report(
     tracking_docs: DataFrame,
     start: _dt.datetime = DEFAULT_RUN.billing_start,
     end: _dt.datetime = DEFAULT_RUN.billing_end,
+    normalize: bool = False,
 ) -> DataFrame:
     """28-column billing extract: one row per tracking ID of the window's
-    large bookings, with five milestone times and tracking-document fields."""
+    large bookings, with five milestone times and tracking-document fields.
+
+    ``shipment_status`` is the document's raw status; with ``normalize`` it
+    is mapped to the normalized vocabulary, using the shipment direction."""
     bookings = large_bookings(service_requests, request_blobs, start, end)
     # Restrict the history by the request filter alone; the blob condition
     # is enforced by the inner join below.
@@ -118,7 +130,7 @@ def billing_report(
         F.col("rto_requested_at").alias("rto_request_date"),
         F.col("delivered_at").alias("delivered_date"),
         large_shipment_type(r["serviceRequestType"]).alias("shipment_type"),
-        r["status"].alias("shipment_status"),
+        _status(r, normalize).alias("shipment_status"),
         F.col("zone"),
         r["serviceStartDate"].alias("shipment_status_date"),
         sorted_distinct_joined(array_values(s["payment"]["paymentDetails"], "type")).alias("payment_type"),
@@ -148,9 +160,11 @@ def delivery_report(
     tracking_docs: DataFrame,
     start: _dt.datetime = DEFAULT_RUN.delivery_start,
     end: _dt.datetime = DEFAULT_RUN.delivery_end,
+    normalize: bool = False,
 ) -> DataFrame:
     """11-column delivery and payment extract: one row per tracking ID and
-    distinct delivery time, with shipment-level amounts."""
+    distinct delivery time, with shipment-level amounts (``normalize`` as in
+    :func:`billing_report`)."""
     bookings = large_bookings(service_requests, request_blobs, start, end)
     events = semi_join(
         tracking_events.select("shard_key", "status", "time"), picked_requests(service_requests, start, end), "shard_key", "sr_id"
@@ -180,7 +194,7 @@ def delivery_report(
         r["clientId"].alias("client_id"),
         F.col("delivered_time"),
         large_shipment_type(r["serviceRequestType"]).alias("shipment_type"),
-        r["status"].alias("shipment_status"),
+        _status(r, normalize).alias("shipment_status"),
         r["serviceStartDate"].alias("shipment_status_date"),
         sorted_distinct_joined(array_values(s["payment"]["paymentDetails"], "type")).alias("payment_type"),
         s["payment"]["totalAmount"]["value"].alias("shipment_value"),
