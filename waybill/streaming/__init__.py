@@ -1,0 +1,2 @@
+"""Streaming jobs over file feeds: foreachBatch handlers with idempotent,
+order-independent merges into parquet tables."""
