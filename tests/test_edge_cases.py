@@ -288,3 +288,19 @@ def test_latest_matching_latest_and_first(spark):
     first = latest_matching(df, "k", ["t", "id"], spec, pick="first").first()
     assert (latest.a_id, latest.a_loc, latest.c_id, latest.n) == (4, "y", None, 4)
     assert (first.a_id, first.a_loc) == (1, "x")
+
+
+def test_stream_clock_keeps_a_running_maximum_across_generations(spark, tmp_out):
+    from waybill.streaming.jobs import Clock
+
+    clock = Clock(spark, f"{tmp_out}/clock")
+    clock.GENERATION = 2
+    t = [_dt.datetime(2024, 1, d) for d in (5, 3, 9, 1)]
+    seen = []
+    for batch_id, value in enumerate(t):
+        df = spark.createDataFrame([(value,)], "at TIMESTAMP_NTZ")
+        seen.append(clock.advance(df, "at", batch_id))
+    empty = spark.createDataFrame([], "at TIMESTAMP_NTZ")
+    seen.append(clock.advance(empty, "at", 4))
+    assert seen == [(None, t[0]), (t[0], t[0]), (t[0], t[2]), (t[2], t[2]), (t[2], t[2])]
+    assert clock.value() == t[2] and clock.value(3) == t[2]

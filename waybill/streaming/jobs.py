@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, TimestampNTZType
@@ -121,27 +122,52 @@ def stream_milestone_times(
 class Clock:
     """The greatest ingest time seen so far.
 
-    Each batch records its own maximum under ``batch_id=<n>`` (overwritten if
-    the batch is replayed); the clock is the maximum over all batches.
+    Each batch writes the running maximum under
+    ``gen=<batch_id // 1000>/batch_id=<n>`` (overwritten if the batch is
+    replayed).  Reading the clock before batch ``n`` lists only the newest
+    generation folder (or the one before it at a generation boundary), so the
+    cost stays flat however long the stream runs.
     """
 
+    GENERATION = 1000
+
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL("clock TIMESTAMP_NTZ, batch_id BIGINT")
-        spark.createDataFrame([], "clock TIMESTAMP_NTZ").write.mode("ignore").parquet(path)
 
-    def value(self) -> _dt.datetime | None:
-        return self.spark.read.schema(self.schema).parquet(self.path).agg(F.max("clock")).first()[0]
+    def _generation(self, gen: int):
+        try:
+            return self.spark.read.schema(self.schema).parquet(f"{self.path}/gen={gen}")
+        except AnalysisException:
+            return None
+
+    def value(self, before_batch: int | None = None) -> _dt.datetime | None:
+        """The clock after the batches before ``before_batch`` (all when None)."""
+        if before_batch is None:
+            try:
+                full = StructType.fromDDL("clock TIMESTAMP_NTZ, gen BIGINT, batch_id BIGINT")
+                return self.spark.read.schema(full).parquet(self.path).agg(F.max("clock")).first()[0]
+            except AnalysisException:
+                return None
+        if before_batch == 0:
+            return None
+        gen = (before_batch - 1) // self.GENERATION
+        df = self._generation(gen)
+        if df is None:
+            return None
+        return df.where(F.col("batch_id") < before_batch).agg(F.max("clock")).first()[0]
 
     def advance(self, times: DataFrame, column: str, batch_id: int) -> tuple[_dt.datetime | None, _dt.datetime | None]:
-        """Record the batch's maximum; returns the clock (before, after) the batch."""
-        before = self.value()
+        """Record the running maximum after the batch; returns the clock (before, after)."""
+        before = self.value(batch_id)
         latest = times.agg(F.max(column)).first()[0]
-        if latest is None:
-            return before, before
-        self.spark.createDataFrame([(latest,)], "clock TIMESTAMP_NTZ").write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
-        return before, latest if before is None else max(before, latest)
+        after = before if latest is None else (latest if before is None else max(before, latest))
+        gen = batch_id // self.GENERATION
+        self.spark.createDataFrame([(after,)], "clock TIMESTAMP_NTZ").write.mode("overwrite").parquet(
+            f"{self.path}/gen={gen}/batch_id={batch_id}"
+        )
+        return before, after
 
 
 # --------------------------------------------------------------------------
