@@ -202,3 +202,14 @@ def test_flat_requests_and_sheet_lines_written_with_side_tables(spark, tmp_out):
     clean, dropped = sheets.load_upload_sheets(t.upload_rows)
     sheets.write_upload_sheets(clean, dropped, f"{tmp_out}/sheets")
     assert spark.read.parquet(f"{tmp_out}/sheets/lines").count() + spark.read.parquet(f"{tmp_out}/sheets/dropped").count() == t.upload_rows.count()
+
+
+def test_report_quotes_awkward_values(spark, tmp_out):
+    from waybill.sources.sinks import write_report
+
+    # Made-up values with a comma, quotes, a line break and non-ASCII text.
+    rows = [("T1", 'near gate, "B"'), ("T2", "line one\nline two"), ("T3", "गली, ठाणे"), ("T4", None)]
+    df = spark.createDataFrame(rows, "tracking_id STRING, remarks STRING").coalesce(1)
+    write_report(df, f"{tmp_out}/quoted")
+    back = spark.read.option("header", "true").option("multiLine", "true").option("escape", '"').csv(f"{tmp_out}/quoted")
+    assert sorted(map(tuple, back.collect())) == sorted(rows)
