@@ -22,6 +22,7 @@ SESSION_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
@@ -40,7 +41,7 @@ def build_session(master: str | None = None, app_name: str = "waybill", **conf:
 def ensure_session_settings(spark: SparkSession) -> None:
     """Apply the runtime SQL settings to an existing session."""
     for key, value in SESSION_CONF.items():
-        if key == "spark.ui.enabled":
+        if key.startswith("spark.ui."):
             continue
         spark.conf.set(key, value)
 
