@@ -52,3 +52,14 @@ def unpack(df: DataFrame, columns: list[str], *added: str) -> DataFrame:
     added column replaces one of the same name."""
     names = [c for c in columns if c.lower() not in {a.lower() for a in added}]
     return df.select(*(F.col("row")[c].alias(c) for c in names), *added)
+
+
+def repeated_keys(rows: DataFrame, key: str, count: Column) -> DataFrame:
+    """The distinct values of the long column ``key`` whose ``count`` adds up to
+    more than 1, to be joined with ``rows`` again.
+
+    They are grouped by the negated key, so the join has to deal out both of its
+    sides itself.  Only such joins are split by adaptive execution, which a key that
+    a large share of the rows has in common needs."""
+    totals = rows.groupBy((-F.col(key)).alias("negated")).agg(count.alias("n")).where("n > 1")
+    return totals.select((-F.col("negated")).alias(key))

@@ -24,11 +24,12 @@ def multipliers(bits: int, seed: int) -> np.ndarray:
     return np.random.Generator(np.random.PCG64(seed)).integers(0, 2**64, size=1 << bits, dtype=np.uint64) | np.uint64(1)
 
 
-def word_bounds(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The text's bytes, and each word's first byte and end (exclusive)."""
+def word_bounds(data: bytes, breaks: np.ndarray = WHITE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The text's bytes, and each word's first byte and end (exclusive);
+    ``breaks`` marks the bytes that are in no word."""
     raw = np.frombuffer(data, dtype=np.uint8)
     inside = np.zeros(len(raw) + 2, dtype=np.int8)
-    inside[1:-1] = ~WHITE[raw]
+    inside[1:-1] = ~breaks[raw]
     edges = np.diff(inside)
     return raw, np.flatnonzero(edges == 1), np.flatnonzero(edges == -1)
 

@@ -32,7 +32,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waybill.llm.corpus import read_table, stored, text_id, unpack, words
+from waybill.llm.corpus import read_table, repeated_keys, stored, text_id, words
 from waybill.llm.hashing import text_words, window_hashes
 
 WINDOW = 35
@@ -87,24 +87,23 @@ def _window_rows(window: int, phrase: int):
     return rows
 
 
-def repeated_spans(texts: DataFrame, window: int = WINDOW, phrase: int = PHRASE) -> DataFrame:
-    """``(text_id, copies, places)`` of every text, given ``(text_id, order, text)``.
+def repeated_spans(texts: DataFrame, text: str, order: str, window: int = WINDOW, phrase: int = PHRASE) -> DataFrame:
+    """``(text_key, copies, places)`` of every text, given rows with a ``text_key``.
 
     ``copies`` is the number of rows with that text; ``places`` lists the first
     words (from 0) of its repeated windows, null if it has none or is itself
     repeated, when all its windows are."""
-    anchors = stored(texts.select("text_id", "text").mapInArrow(_anchor_rows(window, phrase), "text_id LONG, anchor LONG, n LONG"), "anchors")
-    indexed = anchors.groupBy("anchor").agg(F.sum("n").alias("n")).where("n > 1").select("anchor")
-    factors = anchors.join(indexed, "anchor").groupBy("text_id").agg(F.collect_set("anchor").alias("indexed"))
-    copies = texts.groupBy("text_id").agg(F.count("*").alias("copies"), F.min("order").alias("first"))
+    anchors = stored(texts.select("text_key", text).mapInArrow(_anchor_rows(window, phrase), "text_id LONG, anchor LONG, n LONG"), "anchors")
+    factors = anchors.join(repeated_keys(anchors, "anchor", F.sum("n")), "anchor").groupBy("text_id").agg(F.collect_set("anchor").alias("indexed"))
+    copies = texts.groupBy(F.col("text_key").alias("text_id")).agg(F.count("*").alias("copies"), F.min(order).alias("first"))
     parsed = (
-        texts.join(copies.join(factors, "text_id").select("text_id", "first", "indexed"), "text_id")
-        .where(F.col("order") <= F.col("first"))
-        .select("text_id", "text", "indexed")
+        texts.join(copies.join(factors, "text_id"), F.col("text_key") == F.col("text_id"))
+        .where(F.col("first").isNull() | (F.col(order) <= F.col("first")))
+        .select("text_id", text, "indexed")
         .mapInArrow(_window_rows(window, phrase), "text_id LONG, window LONG, place INT")
     )
-    again = parsed.groupBy("window").agg(F.count("*").alias("n")).where("n > 1").select("window")
-    places = parsed.join(again, "window").groupBy("text_id").agg(F.sort_array(F.collect_set("place")).alias("places"))
+    again = parsed.join(repeated_keys(parsed, "window", F.count("*")), "window")
+    places = again.groupBy("text_id").agg(F.sort_array(F.collect_set("place")).alias("places"))
     return copies.join(places, "text_id", "left").select("text_id", "copies", F.when(F.col("copies") == 1, F.col("places")).alias("places"))
 
 
@@ -124,17 +123,19 @@ def remove_repeated_passages(docs: DataFrame, text: str = "text", order: str = "
     outside every repeated window.  ``order`` is any column to tell rows of the
     same text apart; it may be null or repeat.  Columns of ``docs`` named like
     the new ones are replaced."""
-    texts = docs.select(text_id(F.col(text)).alias("text_id"), F.coalesce(F.col(order).cast("string"), F.lit("")).alias("order"), F.col(text).alias("text"))
-    spans = repeated_spans(texts, window, phrase)
-    rows = docs.select(text_id(F.col(text)).alias("text_id"), F.struct(*docs.columns).alias("row"))
-    found = rows.join(spans, "text_id", "left").select("row", "copies", "places", words(F.col(f"row.{text}")).alias("found"))
+    # One shuffle of the texts serves both joins if both need the same columns.
+    texts = docs.toDF(*(f"_{c}" for c in docs.columns)).withColumn("text_key", text_id(F.col(f"_{text}")))
+    spans = repeated_spans(texts, f"_{text}", f"_{order}", window, phrase)
+    found = texts.join(spans, F.col("text_key") == F.col("text_id"), "left").withColumn("found", words(F.col(f"_{text}")))
     kept = (
         F.when(F.size("found") < window, F.col("found"))
         .when(F.col("copies") > 1, F.array().cast("array<string>"))
         .when(F.col("places").isNull(), F.col("found"))
         .otherwise(kept_words(F.col("found"), F.col("places"), window))
     )
-    return unpack(found.select("row", F.size("found").cast("long").alias("n_words"), kept.alias("kept")), docs.columns, "n_words", "kept")
+    own = [c for c in docs.columns if c.lower() not in ("n_words", "kept")]
+    done = found.select(*(f"_{c}" for c in own), F.size("found").cast("long").alias("_n_words"), kept.alias("_kept"))
+    return done.toDF(*own, "n_words", "kept")
 
 
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
