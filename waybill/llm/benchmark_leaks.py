@@ -4,8 +4,8 @@ A question is easily reused with other numbers, names or units.  So texts are co
 as templates: those three become typed placeholders (several in a row become one) and
 all other words lose case and punctuation.
 
-1. Of the 8-token template windows of a document, the least of every 8 in a row is
-   looked up among all windows of the benchmark.  This finds every stretch of 15 tokens
+1. Of the 8-token template windows of a document, the least of every 5 in a row is
+   looked up among all windows of the benchmark.  This finds every stretch of 12 tokens
    that both have; shorter items are no evidence of a leak and are left out.
 2. The documents found are laid against the items they share a window with.  An item
    has leaked if most of its template is there, and its slots were filled
@@ -26,10 +26,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waybill.llm.corpus import read_table, stored, text_id
-from waybill.llm.hashing import mix, word_bounds, word_hashes, window_hashes
+from waybill.llm.hashing import mix, sliding_least, window_hashes, word_bounds, word_hashes
 
 WINDOW = 8
-RUN = 8
+RUN = 5
 MIN_SHARE = 0.7  # of an item's template tokens
 MIN_PLAIN = 6  # tokens found that are no placeholders
 # Units of measure and currencies that may follow a number.
@@ -87,10 +87,7 @@ def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for key, text in zip(batch.column(0).to_pylist(), batch.column(1)):
             windows = window_hashes(template(text.as_py())[0], WINDOW)
             if len(windows) >= RUN:
-                pairs = np.minimum(windows[:-1], windows[1:])
-                fours = np.minimum(pairs[:-2], pairs[2:])
-                least = np.minimum(fours[:-4], fours[4:])
-                found = np.unique(least)
+                found = np.unique(sliding_least(windows, RUN))
                 ids.append(np.full(len(found), key, dtype=np.int64))
                 hashes.append(found.view(np.int64))
         if ids:

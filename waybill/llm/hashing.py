@@ -72,6 +72,16 @@ def window_hashes(words: np.ndarray, size: int) -> np.ndarray:
         length *= 2
 
 
+def sliding_least(values: np.ndarray, count: int) -> np.ndarray:
+    """The least of each ``count`` values in a row, of which there are enough."""
+    least, length = values, 1
+    while 2 * length <= count:
+        least = np.minimum(least[:-length], least[length:])
+        length *= 2
+    places = len(values) - count + 1
+    return np.minimum(least[:places], least[count - length : count - length + places])
+
+
 def text_words(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """``(bytes, starts, ends, hashes)`` of the words of ``text``; a null text has none."""
     raw, starts, ends = word_bounds((text or "").encode("utf-8", "surrogatepass"))

@@ -140,12 +140,11 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     classes = stored(classes, "text-classes")
 
     member = classes.select("set_id", "copies", F.col("one.text_id").alias("text_id"), F.col("one.doc_id").alias("doc_id"), F.col("one.bands").alias("bands"))
-    agreed = member.select("set_id", "bands", F.posexplode("bands").alias("band", "value")).withColumn("bucket", F.xxhash64("band", "value"))
-    light = agreed.select("bucket")
-    candidates = agreed.join(repeated_keys(light, "bucket", F.count("*")), "bucket")
+    agreed = classes.select("set_id", F.posexplode("one.bands").alias("band", "value")).select("set_id", "band", F.xxhash64("band", "value").alias("bucket"))
+    candidates = stored(agreed.join(repeated_keys(agreed, "bucket", F.count("*")), "bucket"), "candidates")
     # A bucket whose members all agree in an earlier band too has no new pair.
     spread = [F.min(F.col("bands")[i]) == F.max(F.col("bands")[i]) for i in range(bands)]
-    buckets = candidates.groupBy((-F.col("bucket")).alias("negated"), "band").agg(F.count("*").alias("n"), F.array(*spread).alias("same"))
+    buckets = candidates.join(member.select("set_id", "bands"), "set_id").groupBy((-F.col("bucket")).alias("negated"), "band").agg(F.count("*").alias("n"), F.array(*spread).alias("same"))
     buckets = buckets.where(~F.exists(F.slice("same", 1, F.col("band")), lambda same: same) | (F.col("band") == 0))
     buckets = buckets.select((-F.col("negated")).alias("bucket"), F.ceil(F.col("n") / BLOCK).cast("int").alias("parts"))
     places = (

@@ -33,7 +33,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waybill.llm.corpus import read_table, repeated_keys, stored, text_id, words
-from waybill.llm.hashing import text_words, window_hashes
+from waybill.llm.hashing import sliding_least, text_words, window_hashes
 
 WINDOW = 35
 PHRASE = 8
@@ -41,12 +41,7 @@ PHRASE = 8
 
 def window_anchors(phrases: np.ndarray, window: int, phrase: int) -> np.ndarray:
     """Per window, the least hash among the phrases inside it."""
-    inside, least, length = window - phrase + 1, phrases, 1
-    while 2 * length <= inside:
-        least = np.minimum(least[:-length], least[length:])
-        length *= 2
-    count = len(phrases) - inside + 1
-    return np.minimum(least[:count], least[inside - length : inside - length + count])
+    return sliding_least(phrases, window - phrase + 1)
 
 
 def _anchor_rows(window: int, phrase: int):
