@@ -68,7 +68,7 @@ def test_outbox_rerun_replaces(spark, tmp_out):
     commands = c.mark_delivered_commands_job(spark, root)
     n = commands.count()
     for _ in range(2):
-        write_outbox(commands, f"{tmp_out}/outbox")
+        write_outbox(commands, f"{tmp_out}/outbox", "r1", "mark_delivered")
     assert spark.read.parquet(f"{tmp_out}/outbox").count() == n
 
 

@@ -45,9 +45,13 @@ def split_field(text: Column, sep: str, n: int) -> Column:
     return F.split_part(text, F.lit(sep), F.lit(n))
 
 
+def trimmed(text: Column) -> Column:
+    """The text without white space around it, tabs and line ends included."""
+    return F.btrim(text, F.lit(" \t\n\x0b\f\r"))
+
+
 def null_if_blank(text: Column) -> Column:
-    trimmed = F.trim(text)
-    return F.when(trimmed != "", trimmed)
+    return F.when(trimmed(text) != "", trimmed(text))
 
 
 def default_if_null(c: Column, token: str) -> Column:

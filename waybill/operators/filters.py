@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from waybill.functions.text import contains_any
+from waybill.functions.text import contains_any, trimmed
 from waybill.functions.time import ntz, relative_day_range
 
 
@@ -70,7 +70,7 @@ def matches_any(columns: Sequence[str], needles: Sequence[str], sep: str = ",")
 
 def drop_header_rows(df: DataFrame, column: str, header: str) -> DataFrame:
     """Remove header lines mixed into concatenated CSV input."""
-    return df.where(F.col(column).isNull() | (F.trim(F.col(column)) != header))
+    return df.where(F.col(column).isNull() | (trimmed(F.col(column)) != header))
 
 
 def mismatch(a: Column, b: Column) -> Column:

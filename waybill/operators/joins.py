@@ -106,14 +106,3 @@ def apply_updates(base: DataFrame, updates: DataFrame, key: str, column: str, ne
 def delete_matching(df: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
     """Keyed delete: drop rows of ``df`` whose ``on`` values occur in ``keys``."""
     return df.join(keys.select(*on).distinct(), list(on), "left_anti")
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
-    """Mark ``df`` for broadcast when a count proves it has at most ``max_rows``
-    rows; otherwise return it unchanged for a shuffle join.
-
-    For sides whose size is bounded by a domain (one row per category value)
-    but not by construction: the count costs one small job and rules out
-    broadcasting something that grew.
-    """
-    return F.broadcast(df) if df.count() <= max_rows else df

@@ -70,12 +70,11 @@ def hub_backlog(
         .drop("blobs")
         .checkpoint()
     )
-    # The three per-booking lookups in one pass over the restricted history.
-    events = semi_join(tracking_events, bookings, "shard_key", "sr_id")
+    # The three per-booking lookups in one pass; each task sends one row per booking.
     dh = F.col("status") == "InscannedAtDH"
     mh = (F.col("status") == "InscannedAtFacility") & (F.col("origin_system") == "HUB")
     per_booking = latest_matching(
-        events,
+        tracking_events,
         "shard_key",
         ["created_at", "id"],
         {"dh": (dh, ["id", "location"]), "mh": (mh, ["location", "time"])},

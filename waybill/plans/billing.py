@@ -21,7 +21,6 @@ from waybill.functions.status import large_shipment_type, normalize_status
 from waybill.functions.text import blob_attribute
 from waybill.functions.time import ntz
 from waybill.operators.aggregates import distinct_ignore_case, earliest_row, milestone_columns
-from waybill.operators.joins import semi_join
 from waybill.schemas import TRACKING_DOC_JSON
 from waybill.sources.tables import Tables
 
@@ -100,12 +99,9 @@ def billing_report(
     ``shipment_status`` is the document's raw status; with ``normalize`` it
     is mapped to the normalized vocabulary, using the shipment direction."""
     bookings = large_bookings(service_requests, request_blobs, start, end)
-    # Restrict the history by the request filter alone; the blob condition
-    # is enforced by the inner join below.
-    events = semi_join(
-        tracking_events.select("shard_key", "status", "time"), picked_requests(service_requests, start, end), "shard_key", "sr_id"
-    )
-    milestones = events.groupBy(F.col("shard_key").alias("sr_id")).agg(*milestone_columns())
+    # The history is summed up before it is shuffled, so a booking with a large
+    # share of all scans sends one row per task.
+    milestones = tracking_events.groupBy(F.col("shard_key").alias("sr_id")).agg(*milestone_columns())
     # The inner join keeps only bookings with at least one event of any status.
     with_events = bookings.join(milestones, "sr_id", "inner")
     per_tracking = earliest_row(with_events, "tracking_id", ["sr_id"])
@@ -166,15 +162,12 @@ def delivery_report(
     distinct delivery time, with shipment-level amounts (``normalize`` as in
     :func:`billing_report`)."""
     bookings = large_bookings(service_requests, request_blobs, start, end)
-    events = semi_join(
-        tracking_events.select("shard_key", "status", "time"), picked_requests(service_requests, start, end), "shard_key", "sr_id"
-    )
     # One pass: group each booking's events by delivery time (NULL for any
     # other event), then keep the distinct delivery times, or the single NULL
     # row of a booking never delivered.  Whether a booking was delivered is a
     # partial aggregate over those grouped rows, joined back by booking.
     delivered = F.when((F.col("status") == "ShipmentDelivered") & F.col("time").isNotNull(), F.col("time"))
-    grouped = events.groupBy(F.col("shard_key").alias("sr_id"), delivered.alias("delivered_time")).agg(F.count(F.lit(1)).alias("__n"))
+    grouped = tracking_events.groupBy(F.col("shard_key").alias("sr_id"), delivered.alias("delivered_time")).agg(F.count(F.lit(1)).alias("__n"))
     any_delivery = grouped.groupBy("sr_id").agg(F.max(F.col("delivered_time").isNotNull()).alias("__any"))
     times = (
         grouped.join(any_delivery, "sr_id")

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from waybill.config import DEFAULT_RUN
 from waybill.functions.payload import command_id, json_body, request_id, stable_hash
+from waybill.functions.text import trimmed
 from waybill.functions.time import epoch_millis, ntz, service_time
 from waybill.sources.sheets import sheet_keys, sheet_lines
 from waybill.sources.sinks import write_ledger, write_outbox
@@ -51,7 +52,7 @@ def status_update_commands(
     client_id: str = "oncall",
 ) -> DataFrame:
     """One POST per distinct sheet line of (tracking ID, booking, creation date, status)."""
-    key = F.trim(F.col("tracking_id"))
+    key = trimmed(F.col("tracking_id"))
     lines = sheet_lines(upload_rows, list_name).select(key.alias("key"), "sr_id", "creation_date", "status")
     valid = lines.where(F.col("key").isNotNull() & (F.col("key") != "") & (F.col("key") != "tracking_id")).distinct()
     t = service_time(as_of)
@@ -172,8 +173,8 @@ def dispatch_event_commands(
 
 
 def _dispatch_lines(upload_rows: DataFrame, list_name: str) -> DataFrame:
-    key = F.trim(F.col("sr_id"))
-    ref = F.trim(F.col("merchant_reference_id"))
+    key = trimmed(F.col("sr_id"))
+    ref = trimmed(F.col("merchant_reference_id"))
     lines = sheet_lines(upload_rows, list_name).select("line_no", key.alias("key"), ref.alias("merchant_reference_id"))
     valid = (
         F.col("key").isNotNull() & (F.col("key") != "") & (F.col("key") != "sr_id")
@@ -197,8 +198,8 @@ def dispatch_rejects(upload_rows: DataFrame, run_id: str = DEFAULT_RUN.run_id, l
 
 def run_dispatch_events(upload_rows: DataFrame, out: str, run_id: str = DEFAULT_RUN.run_id, **params) -> None:
     """Write the dispatch commands to the outbox and the unusable lines to the ledger."""
-    write_outbox(dispatch_event_commands(upload_rows, run_id=run_id, **params), f"{out}/outbox")
-    write_ledger(dispatch_rejects(upload_rows, run_id), f"{out}/ledger")
+    write_outbox(dispatch_event_commands(upload_rows, run_id=run_id, **params), f"{out}/outbox", run_id, "dispatch")
+    write_ledger(dispatch_rejects(upload_rows, run_id), f"{out}/ledger", run_id, "dispatch")
 
 
 # --------------------------------------------------------------------------

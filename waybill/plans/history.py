@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from waybill.config import DEFAULT_RUN, REPROMISE_NOTE
 from waybill.functions.status import direction, normalize_status
+from waybill.functions.text import trimmed
 from waybill.functions.time import hours_between, micros_between, ntz
 from waybill.operators.aggregates import milestone_times
 from waybill.operators.joins import latest_matching
@@ -143,25 +144,19 @@ def last_transitions(events: DataFrame) -> DataFrame:
     """Per key: final status by ingest order, the status before it, and the
     number of distinct events.
 
-    The final event is a partial ``max`` over ``(created_at, id)``.  The one
-    before it is the greatest event strictly below that, found by joining the
-    per-key maximum back (adaptive execution splits a hot key's side of that
-    join); copies of an event share its ordering, so they cannot pose as the
-    previous one.
+    Only the two newest events of a key are needed: Spark keeps them per task
+    before the shuffle, so a key with a large share of the history sends two
+    rows per task, and its count is summed the same way.
     """
-    # One row per (key, id) first: copies collapse, a hot key is spread over
-    # tasks by id, and the per-key step sees each event once.
-    per_id = events.groupBy("shard_key", "id").agg(F.max(F.struct("created_at", "id", "status")).alias("o"))
-    last = per_id.groupBy("shard_key").agg(F.max("o").alias("last"), F.count(F.lit(1)).alias("events"))
-    below = per_id.join(last.select("shard_key", "last"), "shard_key").where(F.col("o") < F.col("last"))
-    previous = below.groupBy("shard_key").agg(F.max("o").alias("prev"))
-    return last.join(previous, "shard_key", "left").select(
-        "shard_key",
-        F.col("last.status").alias("last_status"),
-        F.col("prev.status").alias("previous_status"),
-        F.col("last.created_at").alias("last_created_at"),
-        "events",
+    distinct = events.select("shard_key", "id", "created_at", "status").distinct()
+    newest = Window.partitionBy("shard_key").orderBy(F.col("created_at").desc(), F.col("id").desc())
+    ranked = distinct.withColumn("rank", F.row_number().over(newest)).where("rank <= 2")
+    at = lambda rank, column: F.max(F.when(F.col("rank") == rank, F.col(column)))
+    last = ranked.groupBy("shard_key").agg(
+        at(1, "status").alias("last_status"), at(2, "status").alias("previous_status"), at(1, "created_at").alias("last_created_at")
     )
+    counts = distinct.groupBy("shard_key").agg(F.count(F.lit(1)).alias("events"))
+    return last.join(counts.withColumnRenamed("shard_key", "_key"), F.col("shard_key").eqNullSafe(F.col("_key"))).drop("_key")
 
 
 LAST_TRANSITIONS_SQL = """
@@ -175,7 +170,7 @@ WHERE a.rn = 1
 
 
 def _folded(c):
-    return F.lower(F.trim(c))
+    return F.lower(trimmed(c))
 
 
 def status_drift(service_requests: DataFrame, events: DataFrame) -> DataFrame:

@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waybill.operators.aggregates import earliest_row
-from waybill.operators.joins import broadcast_if_small
 from waybill.sources.tables import Tables
 
 FEATURES = ["client_id", "sr_type", "tier", "merchant_code", "vendor_id", "failed_attempts"]
@@ -48,13 +47,15 @@ def booking_features(service_requests: DataFrame, tracking_events: DataFrame, sh
         F.coalesce(F.col("tier"), F.lit("NA")).alias("tier"),
         F.coalesce(F.col("merchant_code"), F.lit("NA")).alias("merchant_code"),
         F.coalesce(F.col("vendor_id").cast("string"), F.lit("NA")).alias("vendor_id"),
-        F.least(F.coalesce(F.col("failed"), F.lit(0)), F.lit(3)).cast("string").alias("failed_attempts"),
+        F.coalesce(F.col("failed"), F.lit(0)).alias("failed_attempts"),
         label.alias("label"),
     )
 
 
 def _long(features: DataFrame, extra: list[str]) -> DataFrame:
-    pairs = F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f).cast("string").alias("value")) for f in FEATURES])
+    # Three or more failed attempts weigh the same.
+    level = lambda f: F.least(F.col(f), F.lit(3)) if f == "failed_attempts" else F.col(f)
+    pairs = F.array(*[F.struct(F.lit(f).alias("feature"), level(f).cast("string").alias("value")) for f in FEATURES])
     return features.select(*extra, F.explode(pairs).alias("fv")).select(*extra, "fv.feature", "fv.value")
 
 
@@ -83,8 +84,8 @@ def score(features: DataFrame, weights: DataFrame, prior: float) -> DataFrame:
     """Probability of return to origin per booking; unseen values weigh 0."""
     long = _long(features, ["sr_id"])
     # One weight per distinct feature value: a few common values cover most
-    # bookings, so a shuffle join would be skewed; broadcast after a size check.
-    summed = long.join(broadcast_if_small(weights), ["feature", "value"], "left").groupBy("sr_id").agg(F.sum(F.coalesce("weight", F.lit(0.0))).alias("w"))
+    # bookings; adaptive execution broadcasts the weights or splits these values.
+    summed = long.join(weights, ["feature", "value"], "left").groupBy("sr_id").agg(F.sum(F.coalesce("weight", F.lit(0.0))).alias("w"))
     return summed.select("sr_id", (F.lit(1.0) / (F.lit(1.0) + F.exp(-(F.col("w") + F.lit(prior))))).alias("rto_score"))
 
 

@@ -73,10 +73,11 @@ def last_elements(request_docs: DataFrame) -> DataFrame:
 def resolve_keys(keys: DataFrame, request_docs: DataFrame) -> DataFrame:
     """Every listed key with each booking whose document names it: one row
     per (key, sr_id), or one row with NULL ``sr_id`` for a key no document
-    names.  A single left join of the keys against the documents' names."""
+    names.  The documents' names are first cut down to the listed keys, an inner
+    join in which the short key list can be broadcast."""
     docs = last_elements(request_docs)
-    exploded = docs.select("sr_id", *LAST_FIELDS, F.explode("named").alias("key")).dropDuplicates(["key", "sr_id"])
-    return keys.join(exploded, "key", "left")
+    named = docs.select("sr_id", *LAST_FIELDS, F.explode("named").alias("key")).join(keys.select("key"), "key")
+    return keys.join(named.dropDuplicates(["key", "sr_id"]), "key", "left")
 
 
 def address_mismatches(request_docs: DataFrame, upload_rows: DataFrame, list_name: str = "address_check") -> tuple[DataFrame, DataFrame]:
@@ -101,7 +102,7 @@ def run_address_mismatches(request_docs: DataFrame, upload_rows: DataFrame, out:
 
     mismatches, ledger = address_mismatches(request_docs, upload_rows)
     summary = write_report(mismatches, f"{out}/report")
-    write_ledger(ledger.select(F.lit(run_id).alias("run_id"), "outcome", "key"), f"{out}/ledger")
+    write_ledger(ledger.select(F.lit(run_id).alias("run_id"), "outcome", "key"), f"{out}/ledger", run_id, "address_check")
     return summary.rows
 
 
@@ -155,7 +156,7 @@ def approved(plan: DataFrame) -> DataFrame:
     """One row per rolled-back booking; if keys disagree on the previous
     status, the greatest in binary order wins."""
     ok = plan.where(F.col("outcome") == "ok")
-    return ok.groupBy("sr_id").agg(F.max_by(F.struct(*[c for c in ok.columns if c != "sr_id"]), F.col("previous_status")).alias("p")).select(
+    return ok.groupBy("sr_id").agg(F.max(F.struct("previous_status", *[c for c in ok.columns if c not in ("sr_id", "previous_status")])).alias("p")).select(
         "sr_id", "p.*"
     )
 
@@ -210,8 +211,10 @@ def rollback_request_snapshot(service_requests: DataFrame, plan: DataFrame) -> D
 
 def rollback_event_delete(tracking_events: DataFrame, plan: DataFrame, bad_status: str = ROLLBACK_BAD_STATUS) -> DataFrame:
     """The history without the exact ``bad_status`` scans of rolled-back bookings."""
-    targets = approved(plan).select(F.col("sr_id").alias("shard_key"), F.lit(bad_status).alias("status"))
-    return tracking_events.join(targets, ["shard_key", "status"], "left_anti").select(*tracking_events.columns)
+    # Only scans with that status are shuffled; the rest of the history passes through.
+    bad = F.col("status") == bad_status
+    left = tracking_events.where(bad).join(approved(plan).select(F.col("sr_id").alias("shard_key")), "shard_key", "left_anti")
+    return tracking_events.where(~F.coalesce(bad, F.lit(False))).unionByName(left.select(*tracking_events.columns))
 
 
 def run_rollback(
@@ -233,8 +236,8 @@ def run_rollback(
     from waybill.sources.sinks import write_outbox
 
     plan = rollback_plan(request_docs, upload_rows).checkpoint()
-    write_ledger(rollback_ledger(plan, run_id), f"{out}/ledger")
-    write_outbox(rollback_commands(plan, run_id), f"{out}/outbox")
+    write_ledger(rollback_ledger(plan, run_id), f"{out}/ledger", run_id, "rollback")
+    write_outbox(rollback_commands(plan, run_id), f"{out}/outbox", run_id, "rollback")
     write_table_version(rollback_request_snapshot(service_requests, plan), f"{out}/service_requests", run_id)
     if delete_events:
         write_table_version(rollback_event_delete(tracking_events, plan), f"{out}/tracking_events", run_id)

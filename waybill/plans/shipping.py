@@ -137,7 +137,7 @@ def run_rto(
     ensure_checkpoint_dir(shipments.sparkSession)
     candidates = rto_candidates(shipments, status_history, as_of).checkpoint()
     write_report(candidates, f"{out}/candidates")
-    write_outbox(rto_commands(candidates, run_id), f"{out}/outbox")
+    write_outbox(rto_commands(candidates, run_id), f"{out}/outbox", run_id, "rto")
     return rto_rule_summary(candidates)
 
 

@@ -18,6 +18,8 @@ TABLES: dict[str, str] = {
         "id BIGINT, shard_key STRING, status STRING, time TIMESTAMP_NTZ, created_at TIMESTAMP_NTZ, "
         "location STRING, origin_system STRING, notes STRING"
     ),
+    "sent_commands": "command_id STRING, run_id STRING, kind STRING, method STRING, key STRING, sent_at TIMESTAMP_NTZ",
+    "command_replies": "id BIGINT, command_id STRING, body STRING, received_at TIMESTAMP_NTZ",
     "request_blobs": "shard_key STRING, blobs STRING",
     "shipments": (
         "id BIGINT, vendor_tracking_id STRING, merchant_reference_id STRING, merchant_code STRING, "

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from waybill.functions.text import trimmed
 from waybill.schemas import UPLOAD_SHEET
 
 SHEET_VALUES = ["tracking_id", "sr_id", "merchant_reference_id", "creation_date", "status"]
@@ -46,8 +47,8 @@ def sheet_lines(upload_rows: DataFrame, list_name: str) -> DataFrame:
 
 
 def _clean(column: str):
-    trimmed = F.trim(F.col(column))
-    return F.when(trimmed == "", F.lit(None)).otherwise(trimmed)
+    value = trimmed(F.col(column))
+    return F.when(value == "", F.lit(None)).otherwise(value)
 
 
 def clean_sheet_lines(upload_rows: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -88,7 +89,7 @@ def sheet_keys(upload_rows: DataFrame, list_name: str, column: str = "tracking_i
 
     Blank, NULL and the column's own name (a pasted header) are not keys.
     """
-    key = F.trim(F.col(column))
+    key = trimmed(F.col(column))
     return (
         sheet_lines(upload_rows, list_name)
         .select(key.alias("key"))

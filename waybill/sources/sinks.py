@@ -3,8 +3,8 @@
 All writers are plain DataFrame writes, so they run as distributed tasks and
 use Spark's commit protocol: a job's files appear only when it commits, and a
 rerun of a task after an executor loss does not leave partial output.
-Idempotent reruns come from dynamic partition overwrite: a rerun with the
-same run ID replaces exactly its own partitions.
+Reruns are idempotent: the same job with the same run ID replaces exactly what
+it wrote before.
 """
 
 from __future__ import annotations
@@ -106,32 +106,31 @@ def write_chunked(
     return WriteSummary(path, int(observation.get.get("rows", 0)))
 
 
-def write_outbox(commands: DataFrame, path: str) -> None:
-    """Write command rows partitioned by ``run_id`` and ``kind``.
-
-    With dynamic partition overwrite a rerun of the same run replaces its own
-    (run_id, kind) partitions and never appends duplicates.
-    """
+def _replace_run(rows: DataFrame, path: str, run_id: str, job: str, by: str) -> None:
+    """Replace all that ``job`` wrote under ``run_id``, kinds of rows that are gone included."""
     (
-        commands.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("run_id", "kind")
-        .parquet(path)
+        rows.drop("run_id")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "static")
+        .partitionBy(by)
+        .parquet(f"{path.rstrip('/')}/run_id={run_id}/job={job}")
     )
 
 
-def write_ledger(outcomes: DataFrame, path: str) -> None:
+def write_outbox(commands: DataFrame, path: str, run_id: str, job: str) -> None:
+    """Write a run's command rows, partitioned by ``run_id``, ``job`` and ``kind``.
+
+    A rerun replaces everything the job wrote in that run, so a command that is
+    no longer called for cannot stay behind and be sent."""
+    _replace_run(commands, path, run_id, job, "kind")
+
+
+def write_ledger(outcomes: DataFrame, path: str, run_id: str, job: str) -> None:
     """Record per-key outcomes (processed, not_found, rejected, ...).
 
-    The ledger accumulates across runs; each run owns its (run_id, outcome)
-    partitions, so rerunning a run replaces rather than doubles its entries.
-    """
-    (
-        outcomes.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("run_id", "outcome")
-        .parquet(path)
-    )
+    The ledger accumulates across runs and jobs; a rerun replaces what the job
+    recorded in that run, and jobs that share a ledger keep their own rows."""
+    _replace_run(outcomes, path, run_id, job, "outcome")
 
 
 def write_partitioned(df: DataFrame, path: str, columns: Sequence[str], mode: str = "overwrite") -> None:
