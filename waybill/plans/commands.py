@@ -228,40 +228,6 @@ def mark_delivered_commands(
     )
 
 
-# --------------------------------------------------------------------------
-# Outcomes
-
-
-def classify_outcomes(commands: DataFrame, responses: DataFrame, unresolved: DataFrame | None = None) -> DataFrame:
-    """Label each sent command from the reply of the service it went to.
-
-    ``responses`` holds ``(command_id, body)`` replies.  ``unresolved`` holds
-    command IDs whose key could not be resolved before sending.  Labels:
-    ``not_found`` (unresolved, or no reply), ``bad_response`` (reply is not a
-    JSON object), ``rejected`` (``isSuccessful`` is not true), else ``ok``.
-    """
-    from waybill.functions.json import is_json_object, parse_document
-    from waybill.schemas import RESPONSE_JSON
-
-    replies = responses.select(
-        "command_id",
-        is_json_object("body").alias("__json"),
-        parse_document("body", RESPONSE_JSON)["isSuccessful"].alias("__ok"),
-    )
-    labelled = commands.join(replies, "command_id", "left")
-    if unresolved is not None:
-        labelled = labelled.join(unresolved.select("command_id").distinct().withColumn("__missing", F.lit(True)), "command_id", "left")
-    else:
-        labelled = labelled.withColumn("__missing", F.lit(None).cast("boolean"))
-    outcome = (
-        F.when(F.coalesce(F.col("__missing"), F.lit(False)) | F.col("__json").isNull(), F.lit("not_found"))
-        .when(~F.col("__json"), F.lit("bad_response"))
-        .when(~F.coalesce(F.col("__ok"), F.lit(False)), F.lit("rejected"))
-        .otherwise(F.lit("ok"))
-    )
-    return labelled.select("command_id", "run_id", "kind", "key", outcome.alias("outcome"))
-
-
 def status_update_commands_job(spark: SparkSession, root: str) -> DataFrame:
     return status_update_commands(Tables(spark, root).upload_rows)
 

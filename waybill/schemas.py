@@ -101,9 +101,6 @@ CREATION_REQUEST_JSON = (
 # outbound_messages.message
 PUSH_MESSAGE_JSON = "tracking_id STRING, event STRING, remarks STRING, event_time STRING"
 
-# A reply of a downstream service to a command.
-RESPONSE_JSON = "isSuccessful BOOLEAN"
-
 
 def table_schema(name: str) -> StructType:
     """The declared ``StructType`` of an input table."""
