@@ -1,11 +1,11 @@
 """Streaming jobs over the scan, failure and partner-message feeds.
 
-Each job is a ``foreachBatch`` handler over a file stream.  Results do not
-depend on arrival order or batch sizes: de-duplication is an anti-join
-against what was already stored, and keyed state is merged with min/max.
-Where a result is final only after a delay (hourly windows, 72-hour
-recovery), an ingest clock (the greatest ingest time seen) decides when to
-emit, and ``drain`` emits the rest once the input is known to be complete.
+Each job is a ``foreachBatch`` handler over a file stream.  Results do not depend on
+arrival order or batch sizes: every batch only appends its own rows, and readers merge
+them.  Where a result is final only after a delay (hourly windows, 72-hour recovery,
+sessions), each run ends by emitting what the ingest clock (the greatest ingest time
+seen) has closed; rows that arrive later still lead to a corrected result.  ``drain``
+emits the rest once the input is known to be complete.
 """
 
 from __future__ import annotations
@@ -15,16 +15,17 @@ import datetime as _dt
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType, TimestampNTZType
+from pyspark.sql.types import StructType
 
 from waybill.config import MILESTONES
 from waybill.operators.aggregates import milestone_columns
+from waybill.plans.history import scan_sessions
 from waybill.plans.push import is_key_event
 from waybill.functions.text import prefix_before
 from waybill.functions.time import ntz
 from waybill.schemas import table_schema
 from waybill.session import ensure_checkpoint_dir, scratch_path
-from waybill.streaming.keyed import KeyedTable
+from waybill.streaming.merged import MergedTable
 from waybill.streaming.runner import file_pattern, read_stream, run_available
 
 # --------------------------------------------------------------------------
@@ -80,12 +81,12 @@ def _latest(df: DataFrame) -> DataFrame:
 
 
 def stream_latest_status(
-    spark: SparkSession, source: str, out: str, checkpoint: str, max_files: int | None = None, buckets: int = 16
+    spark: SparkSession, source: str, out: str, checkpoint: str, max_files: int | None = None
 ) -> DataFrame:
-    target = KeyedTable(spark, f"{out}/latest", latest_schema(), ["shard_key"], buckets)
+    target = MergedTable(spark, f"{out}/latest", latest_schema(), _latest)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        target.merge(_latest(batch), _latest)
+        target.append(_latest(batch), batch_id)
 
     run_available(read_stream(spark, source, "tracking_events", max_files), handle, checkpoint)
     return target.rows()
@@ -104,12 +105,12 @@ def _merge_milestones(df: DataFrame) -> DataFrame:
 
 
 def stream_milestone_times(
-    spark: SparkSession, source: str, out: str, checkpoint: str, max_files: int | None = None, buckets: int = 16
+    spark: SparkSession, source: str, out: str, checkpoint: str, max_files: int | None = None
 ) -> DataFrame:
-    target = KeyedTable(spark, f"{out}/milestones", milestone_schema(), ["shard_key"], buckets)
+    target = MergedTable(spark, f"{out}/milestones", milestone_schema(), _merge_milestones)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        target.merge(batch.groupBy("shard_key").agg(*milestone_columns()), _merge_milestones)
+        target.append(batch.groupBy("shard_key").agg(*milestone_columns()), batch_id)
 
     run_available(read_stream(spark, source, "tracking_events", max_files), handle, checkpoint)
     return target.rows()
@@ -178,27 +179,24 @@ class HourlyHubScans:
     """Distinct scans per hub and clock hour of event time.
 
     A scan counts when it has a time and a location and was ingested at most
-    ``max_delay_hours`` after its time.  Counted ids are stored by window so a
-    copy arriving in a later batch is recognized; a window is emitted once
-    the ingest clock is past its end plus the allowed delay, since no scan
-    that could still count can arrive after that.
+    ``max_delay_hours`` after its time.  Counted ids are stored by window, so copies
+    in later batches are recognized.  A window is emitted once the ingest clock is past
+    its end plus the allowed delay.  Files may still arrive out of order: a window that
+    gains scans is emitted again, and as counts only grow, the greatest one is valid.
     """
 
-    def __init__(self, spark: SparkSession, out: str, max_delay_hours: int = 48, buckets: int = 16):
+    def __init__(self, spark: SparkSession, out: str, max_delay_hours: int = 48):
         self.spark = spark
         self.delay = max_delay_hours
-        window = ["location", "window_start"]
-        self.counted = KeyedTable(spark, f"{out}/counted", StructType.fromDDL("location STRING, window_start TIMESTAMP_NTZ, id BIGINT"), window, buckets)
-        self.counts = KeyedTable(
-            spark, f"{out}/counts", StructType.fromDDL("location STRING, window_start TIMESTAMP_NTZ, window_end TIMESTAMP_NTZ, scans BIGINT"), window, buckets
-        )
+        self.counted = MergedTable(spark, f"{out}/counted", StructType.fromDDL("location STRING, window_start TIMESTAMP_NTZ, id BIGINT"), DataFrame.distinct)
         self.clock = Clock(spark, f"{out}/clock")
         self.final = f"{out}/final"
-        self.final_schema = self.counts.schema
+        self.final_schema = StructType.fromDDL("location STRING, window_start TIMESTAMP_NTZ, window_end TIMESTAMP_NTZ, scans BIGINT")
         spark.createDataFrame([], self.final_schema).write.mode("ignore").parquet(self.final)
 
     def emitted(self) -> DataFrame:
-        return self.spark.read.schema(self.final_schema).parquet(self.final)
+        final = self.spark.read.schema(self.final_schema).parquet(self.final)
+        return final.groupBy("location", "window_start", "window_end").agg(F.max("scans").alias("scans"))
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -208,28 +206,21 @@ class HourlyHubScans:
             & (F.col("created_at") <= F.col("time") + F.make_dt_interval(hours=F.lit(self.delay)))
         )
         rows = on_time.select("location", F.date_trunc("hour", "time").cast("timestamp_ntz").alias("window_start"), "id").distinct()
-        # The counted ids and the counts share their bucket function.
-        touched = self.counted.touched_buckets(rows)
-        self.counted.merge(rows, lambda df: df.distinct(), touched)
-        recount = self.counted.read_buckets(touched=touched).groupBy("location", "window_start").agg(F.count(F.lit(1)).alias("scans"))
-        recount = recount.withColumn("window_end", F.col("window_start") + F.expr("INTERVAL 1 HOUR"))
-        self.counts.merge(recount, lambda df: df.groupBy("location", "window_start", "window_end").agg(F.max("scans").alias("scans")), touched)
-        _, clock = self.clock.advance(batch, "created_at", batch_id)
+        self.counted.append(rows, batch_id)
+        self.clock.advance(batch, "created_at", batch_id)
         batch.unpersist()
-        self.emit(clock)
-
-    def emit(self, clock: _dt.datetime | None) -> None:
-        """Append windows that can no longer change (all of them when ``clock`` is None)."""
-        ready = self.counts.rows()
-        if clock is not None:
-            limit = ntz(clock) - F.make_dt_interval(hours=F.lit(self.delay))
-            ready = ready.where(F.col("window_end") <= limit)
-        fresh = ready.join(self.emitted().select("location", "window_start"), ["location", "window_start"], "left_anti")
-        fresh.select(*[f.name for f in self.final_schema.fields]).write.mode("append").parquet(self.final)
-
-    def drain(self) -> DataFrame:
-        """Emit every remaining window; for use once the input is complete."""
-        self.emit(None)
+
+    def emit(self, drain: bool = False) -> DataFrame:
+        """Emit the new and the corrected windows that are closed, or with ``drain``
+        all windows; returns everything emitted so far."""
+        ready = self.counted.rows()
+        clock = self.clock.value()
+        if clock is not None and not drain:
+            ready = ready.where(F.col("window_start") <= ntz(clock) - F.make_dt_interval(hours=F.lit(self.delay + 1)))
+        counts = ready.groupBy("location", "window_start").agg(F.count(F.lit(1)).alias("scans"))
+        counts = counts.withColumn("window_end", F.col("window_start") + F.expr("INTERVAL 1 HOUR"))
+        fresh = counts.join(self.emitted().drop("window_end"), ["location", "window_start", "scans"], "left_anti")
+        fresh.select(*self.final_schema.names).write.mode("append").parquet(self.final)
         return self.emitted()
 
 
@@ -240,7 +231,7 @@ def hourly_hub_scans(
     every remaining window too.  Returns the emitted windows."""
     job = HourlyHubScans(spark, out)
     run_available(read_stream(spark, source, "tracking_events", max_files), job, checkpoint)
-    return job.drain() if drain else job.emitted()
+    return job.emit(drain)
 
 
 # --------------------------------------------------------------------------
@@ -248,59 +239,51 @@ def hourly_hub_scans(
 
 
 class FailureRecovery:
-    """Which creation failures were followed by a creation of the same
-    tracking ID within ``hours`` (earliest such creation)."""
+    """Which creation failures were followed by a creation of the same tracking ID
+    within ``hours`` (earliest such creation).
 
-    def __init__(self, spark: SparkSession, out: str, hours: int = 72, buckets: int = 16):
+    A failure is emitted when it has recovered, or unmatched once its window is closed.
+    Should an earlier creation still arrive, it is emitted again, and the earliest one
+    is valid."""
+
+    def __init__(self, spark: SparkSession, out: str, hours: int = 72):
         self.spark = spark
         self.hours = hours
-        self.failures = KeyedTable(spark, f"{out}/failures", StructType.fromDDL("id BIGINT, tracking_id STRING, failed_at TIMESTAMP_NTZ"), ["tracking_id"], buckets)
-        self.created = KeyedTable(spark, f"{out}/created", StructType.fromDDL("tracking_id STRING, created_at TIMESTAMP_NTZ"), ["tracking_id"], buckets)
-        self.results = KeyedTable(
-            spark, f"{out}/results", StructType.fromDDL("id BIGINT, tracking_id STRING, failed_at TIMESTAMP_NTZ, recovered_at TIMESTAMP_NTZ"), ["tracking_id"], buckets
-        )
+        self.seen = MergedTable(spark, f"{out}/seen", StructType.fromDDL("kind STRING, id BIGINT, tracking_id STRING, at TIMESTAMP_NTZ"), DataFrame.distinct)
         self.clock = Clock(spark, f"{out}/clock")
+        self.results = f"{out}/results"
+        self.result_schema = StructType.fromDDL("id BIGINT, tracking_id STRING, failed_at TIMESTAMP_NTZ, recovered_at TIMESTAMP_NTZ")
+        spark.createDataFrame([], self.result_schema).write.mode("ignore").parquet(self.results)
 
     @staticmethod
     def _earliest(df: DataFrame) -> DataFrame:
         return df.groupBy("id", "tracking_id", "failed_at").agg(F.min("recovered_at").alias("recovered_at"))
 
+    def emitted(self) -> DataFrame:
+        return self._earliest(self.spark.read.schema(self.result_schema).parquet(self.results))
+
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        failures = batch.where(F.col("kind") == "failure").select("id", "tracking_id", F.col("at").alias("failed_at"))
-        created = batch.where(F.col("kind") == "created").select("tracking_id", F.col("at").alias("created_at"))
-        keys = batch.select("tracking_id").distinct()
-        # All three tables bucket by tracking ID, so they share the touched buckets.
-        touched = self.failures.touched_buckets(keys)
-        self.failures.merge(failures, lambda df: df.dropDuplicates(["id"]), touched)
-        self.created.merge(created, lambda df: df.distinct(), touched)
-        f = self.failures.read_buckets(touched=touched).join(keys, "tracking_id", "left_semi")
-        c = self.created.read_buckets(touched=touched).join(keys, "tracking_id", "left_semi")
-        window_end = F.col("failed_at") + F.make_dt_interval(hours=F.lit(self.hours))
-        matches = f.join(c, "tracking_id").where(F.col("created_at").between(F.col("failed_at"), window_end))
-        self.results.merge(matches.select("id", "tracking_id", "failed_at", F.col("created_at").alias("recovered_at")), self._earliest, touched)
-        before, after = self.clock.advance(batch, "at", batch_id)
-        self.expire(before, after, failures)
+        self.seen.append(batch.distinct(), batch_id)
+        self.clock.advance(batch, "at", batch_id)
         batch.unpersist()
 
-    def expire(self, since: _dt.datetime | None, until: _dt.datetime | None, arrived: DataFrame | None = None) -> None:
-        """Record, unmatched, the failures whose window has closed: those whose
-        deadline fell in (since, until), and late arrivals whose deadline was
-        already past.  With ``until`` None, every failure still unrecorded."""
+    def emit(self, drain: bool = False) -> DataFrame:
+        """Emit the new and the corrected results that are known, or with ``drain``
+        those of all failures; returns everything emitted so far."""
+        seen = self.seen.rows()
+        failures = seen.where("kind = 'failure'").select("id", "tracking_id", F.col("at").alias("failed_at"))
+        created = seen.where("kind = 'created'").select(F.col("tracking_id").alias("created_id"), F.col("at").alias("recovered_at"))
         deadline = F.col("failed_at") + F.make_dt_interval(hours=F.lit(self.hours))
-        candidates = self.failures.rows()
-        if until is not None:
-            upper = deadline < ntz(until)
-            closed = candidates.where(upper & (deadline >= ntz(since)) if since is not None else upper)
-            if arrived is not None:
-                closed = closed.unionByName(arrived.where(upper))
-            candidates = closed
-        unmatched = candidates.join(self.results.rows().select("id"), "id", "left_anti").dropDuplicates(["id"])
-        self.results.merge(unmatched.withColumn("recovered_at", F.lit(None).cast(TimestampNTZType())), self._earliest)
-
-    def drain(self) -> DataFrame:
-        self.expire(None, None)
-        return self.results.rows()
+        in_time = (F.col("tracking_id") == F.col("created_id")) & F.col("recovered_at").between(F.col("failed_at"), deadline)
+        found = self._earliest(failures.join(created, in_time, "left"))
+        clock = self.clock.value()
+        if clock is not None and not drain:
+            found = found.where(F.col("recovered_at").isNotNull() | (deadline < ntz(clock)))
+        before = self.emitted().select(F.col("id").alias("known"), F.col("recovered_at").alias("known_at"))
+        fresh = found.join(before, (F.col("id") == F.col("known")) & F.col("recovered_at").eqNullSafe(F.col("known_at")), "left_anti")
+        fresh.write.mode("append").parquet(self.results)
+        return self.emitted()
 
 
 def failure_stream(spark: SparkSession, failures_source: str, created_source: str, max_files: int | None = None) -> DataFrame:
@@ -327,7 +310,7 @@ def stream_failure_recovery(
     record every still-open failure as unmatched.  Returns the results."""
     job = FailureRecovery(spark, out)
     run_available(failure_stream(spark, failures_source, created_source, max_files), job, checkpoint)
-    return job.drain() if drain else job.results.rows()
+    return job.emit(drain)
 
 
 # --------------------------------------------------------------------------
@@ -337,57 +320,43 @@ def stream_failure_recovery(
 class ScanSessions:
     """Activity sessions per booking key, kept exact as scans stream in.
 
-    Counted scans are stored per key (copies collapse); each batch recomputes
-    the sessions of the keys it touched with the batch session logic and
-    replaces those keys' rows in the sessions table.  A session is appended
-    to the closed feed once the ingest clock is past its end plus the gap
-    plus ``lateness_hours``, the longest a scan may arrive after its time.
+    Batches only store their scans; the sessions are worked out from all of them when
+    read, by day first, so that a busy key stays spread out.  A session is appended to
+    the closed feed once the ingest clock is past its end plus the gap plus
+    ``lateness_hours``, the time that scanners get to deliver.  The feed is not
+    corrected afterwards; the sessions themselves are exact however late a scan is.
     """
 
-    def __init__(self, spark: SparkSession, out: str, gap_hours: int = 24, lateness_hours: int = 192, buckets: int = 16):
+    def __init__(self, spark: SparkSession, out: str, gap_hours: int = 24, lateness_hours: int = 31 * 24):
         self.spark = spark
         self.gap = gap_hours
         self.lateness = lateness_hours
-        self.scans = KeyedTable(spark, f"{out}/scans", StructType.fromDDL("shard_key STRING, id BIGINT, time TIMESTAMP_NTZ"), ["shard_key"], buckets)
-        self.sessions = KeyedTable(
-            spark, f"{out}/sessions",
-            StructType.fromDDL("shard_key STRING, session_start TIMESTAMP_NTZ, session_end TIMESTAMP_NTZ, scans BIGINT"), ["shard_key"], buckets,
-        )
+        self.scans = MergedTable(spark, f"{out}/scans", StructType.fromDDL("shard_key STRING, id BIGINT, time TIMESTAMP_NTZ"), DataFrame.distinct)
+        self.schema = StructType.fromDDL("shard_key STRING, session_start TIMESTAMP_NTZ, session_end TIMESTAMP_NTZ, scans BIGINT")
         self.clock = Clock(spark, f"{out}/clock")
         self.closed = f"{out}/closed"
-        spark.createDataFrame([], self.sessions.schema).write.mode("ignore").parquet(self.closed)
-
-    def closed_sessions(self) -> DataFrame:
-        return self.spark.read.schema(self.sessions.schema).parquet(self.closed)
+        spark.createDataFrame([], self.schema).write.mode("ignore").parquet(self.closed)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        from waybill.plans.history import scan_sessions
-
         batch = batch.persist()
-        timed = batch.where(F.col("time").isNotNull()).select("shard_key", "id", "time")
-        keys = timed.select("shard_key").distinct()
-        touched = self.scans.touched_buckets(keys)
-        self.scans.merge(timed, lambda df: df.dropDuplicates(["shard_key", "id"]), touched)
-        scans = self.scans.read_buckets(touched=touched).join(keys, "shard_key", "left_semi")
-        fresh = scan_sessions(scans, self.gap)
-        # Replace the touched keys' sessions; other keys in the same buckets keep theirs.
-        self.sessions.merge(fresh, lambda df: df.join(keys, "shard_key", "left_anti").unionByName(fresh), touched)
-        _, clock = self.clock.advance(batch, "created_at", batch_id)
+        self.scans.append(batch.where(F.col("time").isNotNull()).select("shard_key", "id", "time").distinct(), batch_id)
+        self.clock.advance(batch, "created_at", batch_id)
         batch.unpersist()
-        self.emit(clock)
-
-    def emit(self, clock: _dt.datetime | None) -> None:
-        ready = self.sessions.rows()
-        if clock is not None:
-            limit = ntz(clock) - F.make_dt_interval(hours=F.lit(self.gap + self.lateness))
-            ready = ready.where(F.col("session_end") < limit)
-        fresh = ready.join(self.closed_sessions().select("shard_key", "session_start"), ["shard_key", "session_start"], "left_anti")
-        fresh.write.mode("append").parquet(self.closed)
 
-    def drain(self) -> DataFrame:
-        """Emit every remaining session and return the exact sessions table."""
-        self.emit(None)
-        return self.sessions.rows()
+    def sessions(self) -> DataFrame:
+        return scan_sessions(self.scans.rows(), self.gap).select(*self.schema.names)
+
+    def emit(self, drain: bool = False) -> DataFrame:
+        """Append the sessions that are closed, or with ``drain`` all, to the closed
+        feed; returns the exact sessions."""
+        ready = self.sessions()
+        clock = self.clock.value()
+        if clock is not None and not drain:
+            ready = ready.where(F.col("session_end") < ntz(clock) - F.make_dt_interval(hours=F.lit(self.gap + self.lateness)))
+        closed = self.spark.read.schema(self.schema).parquet(self.closed)
+        fresh = ready.join(closed, ["shard_key", "session_start"], "left_anti")
+        fresh.write.mode("append").parquet(self.closed)
+        return self.sessions()
 
 
 def stream_scan_sessions(
@@ -397,7 +366,7 @@ def stream_scan_sessions(
     every remaining session as closed.  Returns the exact sessions table."""
     job = ScanSessions(spark, out)
     run_available(read_stream(spark, source, "tracking_events", max_files), job, checkpoint)
-    return job.drain() if drain else job.sessions.rows()
+    return job.emit(drain)
 
 
 # --------------------------------------------------------------------------
@@ -425,7 +394,7 @@ def stream_push_audit(spark: SparkSession, source: str, out: str, checkpoint: st
         .start()
     )
     query.awaitTermination()
-    return spark.read.parquet(out).select(*PUSH_COLUMNS)
+    return spark.read.schema(audited.schema).parquet(out).select(*PUSH_COLUMNS)
 
 
 # --------------------------------------------------------------------------

@@ -1,0 +1,52 @@
+"""A table that micro-batches append to and readers merge.
+
+Every batch writes its own rows, and only those, to its own folder; a replayed batch
+replaces that folder whole, so a stop at any moment loses and repeats nothing.  What
+the rows of a key add up to (a minimum, a maximum, one of several copies) is worked out
+when the table is read.
+
+Every ``compact_every`` batches the merged rows are written as a new version, and
+readers then need only that and the batches after it.  A version counts once its marker
+is written, after its rows.  Older folders are left in place and may be deleted.
+
+Batches are known by number, so a table belongs to one stream checkpoint.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructType
+
+
+class MergedTable:
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, merge: Callable[[DataFrame], DataFrame], compact_every: int = 200):
+        self.spark = spark
+        self.path = path
+        self.schema = schema
+        self.merge = merge
+        self.compact_every = compact_every
+        self.batch_schema = StructType([*schema.fields]).add("batch", LongType())
+        self.version_schema = StructType.fromDDL("complete BOOLEAN, version BIGINT")
+        spark.createDataFrame([], self.batch_schema).write.mode("ignore").partitionBy("batch").parquet(f"{path}/batches")
+        spark.createDataFrame([], self.version_schema).write.mode("ignore").partitionBy("version").parquet(f"{path}/versions")
+
+    def version(self) -> int:
+        """The last batch that the newest complete version holds; -1 if there is none."""
+        newest = self.spark.read.schema(self.version_schema).parquet(f"{self.path}/versions").agg(F.max("version")).first()[0]
+        return -1 if newest is None else newest
+
+    def rows(self) -> DataFrame:
+        version = self.version()
+        found = self.spark.read.schema(self.batch_schema).parquet(f"{self.path}/batches").where(F.col("batch") > version).drop("batch")
+        if version >= 0:
+            found = found.unionByName(self.spark.read.schema(self.schema).parquet(f"{self.path}/merged/{version}"))
+        return self.merge(found)
+
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        rows.select(*self.schema.names).write.mode("overwrite").parquet(f"{self.path}/batches/batch={batch_id}")
+        if (batch_id + 1) % self.compact_every == 0 and self.version() < batch_id:
+            self.rows().write.mode("overwrite").parquet(f"{self.path}/merged/{batch_id}")
+            self.spark.createDataFrame([(True,)], "complete BOOLEAN").write.mode("overwrite").parquet(f"{self.path}/versions/version={batch_id}")
