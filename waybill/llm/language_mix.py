@@ -141,7 +141,10 @@ def keep_identified(docs: DataFrame, min_share: float = 0.5) -> DataFrame:
     even the main language has less than ``min_share``."""
     model = fit_languages(docs.select("text", "lang").where(~held_out(F.col("doc_id")) if "doc_id" in docs.columns else F.lit(True)))
     main = F.array_max(F.map_values("languages"))
-    return identify_languages(docs, model).where((F.col("lang_pred") != UNKNOWN) & (main >= min_share)).select(*docs.columns)
+    # Under other names, no column of the documents is replaced by a result.
+    plain = [f"c{i}" for i in range(len(docs.columns))]
+    found = identify_languages(docs.toDF(*plain), model, plain[docs.columns.index("text")])
+    return found.where((F.col("lang_pred") != UNKNOWN) & (main >= min_share)).select(*plain).toDF(*docs.columns)
 
 
 def document_languages(spark: SparkSession, root: str) -> DataFrame:
