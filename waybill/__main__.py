@@ -2,10 +2,13 @@
 
     python -m waybill daily  --root DATA --out OUT [--as-of "2024-03-01 12:00:00"] [--run-id RUN]
     python -m waybill report NAME --root DATA --out OUT
+    python -m waybill sheet KIND SHEET.csv --out OUT [--as-of "2024-03-01 12:00:00"] [--run-id RUN]
     python -m waybill stream NAME --root DATA --out OUT --checkpoint CKPT [--drain]
 
 ``report`` writes any batch job of ``waybill.plans`` (by its name, e.g.
-``billing_report``) as a headed CSV.  ``stream`` runs a streaming job over
+``billing_report``) as a headed CSV.  ``sheet`` turns the lines of a headerless
+CSV sheet into commands (``status_update``, ``dispatch`` or ``mark_delivered``)
+and writes them to ``OUT/outbox``, unusable lines to ``OUT/ledger``.  ``stream`` runs a streaming job over
 the tables under ``--root`` until the input available now is processed; run
 it again with the same checkpoint to continue, and pass ``--drain`` on the
 last run once the input is complete.
@@ -19,12 +22,19 @@ import importlib
 import json
 
 from waybill.config import DEFAULT_RUN
+from waybill.plans import commands
 from waybill.session import build_session
+from waybill.sources.sheets import read_sheet_csv
 from waybill.sources.sinks import write_report
 
 PLAN_MODULES = [
     "backlog", "billing", "commands", "documents", "failures", "history", "push", "requests", "risk", "rollback", "sheets", "shipping",
 ]
+SHEETS = {
+    "status_update": commands.run_status_updates,
+    "dispatch": commands.run_dispatch_events,
+    "mark_delivered": commands.run_mark_delivered,
+}
 STREAMS = {
     "stream_tracking_events": ("tracking_events",),
     "stream_latest_status": ("tracking_events",),
@@ -45,18 +55,27 @@ def _find_job(name: str):
     raise SystemExit(f"no report named {name}")
 
 
+def _add_run_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--as-of", type=_dt.datetime.fromisoformat, default=DEFAULT_RUN.as_of)
+    parser.add_argument("--run-id", default=DEFAULT_RUN.run_id)
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="waybill")
     sub = parser.add_subparsers(dest="command", required=True)
     daily = sub.add_parser("daily")
     daily.add_argument("--root", required=True)
     daily.add_argument("--out", required=True)
-    daily.add_argument("--as-of", default=DEFAULT_RUN.as_of.strftime("%Y-%m-%d %H:%M:%S"))
-    daily.add_argument("--run-id", default=DEFAULT_RUN.run_id)
+    _add_run_options(daily)
     report = sub.add_parser("report")
     report.add_argument("name")
     report.add_argument("--root", required=True)
     report.add_argument("--out", required=True)
+    sheet = sub.add_parser("sheet")
+    sheet.add_argument("kind", choices=sorted(SHEETS))
+    sheet.add_argument("sheet")
+    sheet.add_argument("--out", required=True)
+    _add_run_options(sheet)
     stream = sub.add_parser("stream")
     stream.add_argument("name", choices=sorted(STREAMS))
     stream.add_argument("--root", required=True)
@@ -69,12 +88,14 @@ def main(argv: list[str] | None = None) -> None:
     if args.command == "daily":
         from waybill.plans.daily_run import daily_report_run
 
-        as_of = _dt.datetime.strptime(args.as_of, "%Y-%m-%d %H:%M:%S")
-        manifest = daily_report_run(spark, args.root, args.out, as_of, args.run_id)
+        manifest = daily_report_run(spark, args.root, args.out, args.as_of, args.run_id)
         print(json.dumps([row.asDict() for row in manifest.collect()]))
     elif args.command == "report":
         summary = write_report(_find_job(args.name)(spark, args.root), args.out)
         print(json.dumps({"report": args.name, "rows": summary.rows, "path": summary.path}))
+    elif args.command == "sheet":
+        SHEETS[args.kind](read_sheet_csv(spark, args.sheet, args.kind), args.out, args.run_id, as_of=args.as_of)
+        print(json.dumps({"sheet": args.kind, "out": args.out}))
     else:
         from waybill.streaming import jobs
         from waybill.streaming.runner import file_pattern

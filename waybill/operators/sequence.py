@@ -5,13 +5,15 @@ to one task and sorts it there; a key holding a third of a 100 TB history
 would make that task the whole job.  Instead the rows are cut into buckets
 that respect the order (for example the hour of the ingest time):
 
-1. ``row_number`` and the row count within each (key, bucket);
-2. a running sum of the bucket counts per key gives each bucket's offset;
-   that window sees one row per bucket, so even a hot key has few rows;
+1. ``row_number`` within each (key, bucket);
+2. the rows of each (key, bucket) are counted, and a running sum of the counts
+   per key gives each bucket's offset; that window sees one row per bucket, so
+   even a hot key has few rows;
 3. offset plus ``row_number`` is the exact position.
 
 Step 1 partitions by (key, bucket), so the hot key's rows spread over as
-many tasks as it has buckets.
+many tasks as it has buckets.  The join of step 3 uses the same partitioning:
+only the counts are shuffled for it.
 """
 
 from __future__ import annotations
@@ -35,15 +37,11 @@ def position_within_key(
     created_at)`` when ordering by ``created_at, id``); NULL buckets sort
     first, matching ascending NULL ordering.
     """
-    tagged = df.withColumn("__bucket", bucket)
-    within = Window.partitionBy(key, "__bucket")
-    ranked = tagged.withColumn(
-        "__pos", F.row_number().over(within.orderBy(*[F.col(c).asc_nulls_first() for c in order]))
-    ).withColumn("__n", F.count(F.lit(1)).over(within))
-    # Both branches below read ``ranked``: the exchange on (key, bucket) is
-    # shared, so the input is scanned and shuffled once.
-    counts = ranked.where(F.col("__pos") == 1).select(F.col(key).alias("__k"), F.col("__bucket").alias("__b"), "__n")
-    running = Window.partitionBy("__k").orderBy(F.col("__b").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("__k", "__b", F.coalesce(F.sum("__n").over(running), F.lit(0)).alias("__offset"))
-    joined = ranked.join(offsets, [ranked[key].eqNullSafe(offsets["__k"]), ranked["__bucket"].eqNullSafe(offsets["__b"])])
-    return joined.select(*[ranked[c] for c in df.columns], (F.col("__offset") + F.col("__pos")).cast("int").alias(name))
+    # Structs are equal if their fields are, NULLs included.
+    tagged = df.withColumn("_slot", F.struct(F.col(key).alias("key"), bucket.alias("bucket")))
+    counts = tagged.groupBy("_slot").agg(F.count("*").alias("_n"))
+    running = Window.partitionBy("_slot.key").orderBy(F.col("_slot.bucket").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(F.col("_slot").alias("_at"), F.coalesce(F.sum("_n").over(running), F.lit(0)).alias("_offset"))
+    within = Window.partitionBy("_slot").orderBy(*[F.col(c).asc_nulls_first() for c in order])
+    joined = tagged.withColumn("_pos", F.row_number().over(within)).join(offsets, F.col("_slot") == F.col("_at"))
+    return joined.select(*df.columns, (F.col("_offset") + F.col("_pos")).cast("int").alias(name))

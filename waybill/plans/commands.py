@@ -228,6 +228,31 @@ def mark_delivered_commands(
     )
 
 
+# --------------------------------------------------------------------------
+# From a sheet to the outbox
+
+
+def lines_without_key(upload_rows: DataFrame, run_id: str, list_name: str) -> DataFrame:
+    """Ledger rows for the sheet lines that name no tracking ID."""
+    key = trimmed(F.col("tracking_id"))
+    usable = F.coalesce((key != "") & (key != "tracking_id"), F.lit(False))
+    return sheet_lines(upload_rows, list_name).where(~usable).select(
+        F.lit(run_id).alias("run_id"), F.lit("invalid_line").alias("outcome"), "list_name", "line_no", key.alias("tracking_id"), "sr_id"
+    )
+
+
+def run_status_updates(upload_rows: DataFrame, out: str, run_id: str = DEFAULT_RUN.run_id, **params) -> None:
+    """Write the status updates to the outbox and the unusable lines to the ledger."""
+    write_outbox(status_update_commands(upload_rows, run_id=run_id, **params), f"{out}/outbox", run_id, "status_update")
+    write_ledger(lines_without_key(upload_rows, run_id, "status_update"), f"{out}/ledger", run_id, "status_update")
+
+
+def run_mark_delivered(upload_rows: DataFrame, out: str, run_id: str = DEFAULT_RUN.run_id, **params) -> None:
+    """Write the mark-delivered commands to the outbox and the unusable lines to the ledger."""
+    write_outbox(mark_delivered_commands(upload_rows, run_id=run_id, **params), f"{out}/outbox", run_id, "mark_delivered")
+    write_ledger(lines_without_key(upload_rows, run_id, "mark_delivered"), f"{out}/ledger", run_id, "mark_delivered")
+
+
 def status_update_commands_job(spark: SparkSession, root: str) -> DataFrame:
     return status_update_commands(Tables(spark, root).upload_rows)
 
