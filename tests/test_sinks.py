@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from waybill.plans import failures, history, shipping
 from waybill.sources.sheets import read_sheet_csv
-from waybill.sources.sinks import write_chunked
+from waybill.sources.sinks import write_partitioned, write_chunked
 from waybill.sources.tables import Tables, scan_day
 
 
@@ -213,3 +213,12 @@ def test_report_quotes_awkward_values(spark, tmp_out):
     write_report(df, f"{tmp_out}/quoted")
     back = spark.read.option("header", "true").option("multiLine", "true").option("escape", '"').csv(f"{tmp_out}/quoted")
     assert sorted(map(tuple, back.collect())) == sorted(rows)
+
+
+def test_rerun_drops_days_that_are_gone(spark, tmp_out):
+    rows = spark.sql("SELECT 1 AS id, DATE'2024-01-01' AS day UNION ALL SELECT 2, DATE'2024-01-02'")
+    write_partitioned(rows, tmp_out, ["day"], whole=True)
+    write_partitioned(rows.where("id = 2"), tmp_out, ["day"], whole=True)
+    assert [r["id"] for r in spark.read.parquet(tmp_out).collect()] == [2]
+    write_partitioned(rows.where("id = 1"), tmp_out, ["day"])
+    assert sorted(r["id"] for r in spark.read.parquet(tmp_out).collect()) == [1, 2]

@@ -44,7 +44,7 @@ def flatten_creation_requests(creation_failures: DataFrame) -> tuple[DataFrame,
 
 
 def write_flat_requests(flat: DataFrame, quarantine: DataFrame, path: str) -> None:
-    write_partitioned(flat, f"{path}/details", ["day"])
+    write_partitioned(flat, f"{path}/details", ["day"], whole=True)
     quarantine.write.mode("overwrite").parquet(f"{path}/quarantine")
 
 

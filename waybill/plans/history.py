@@ -54,8 +54,8 @@ def ingest_tracking_events(events: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def write_clean_events(clean: DataFrame, quarantine: DataFrame, path: str) -> None:
     """Write the clean table partitioned by ``event_day`` and the quarantine
-    beside it.  A rerun overwrites the same partitions, so rows never double."""
-    write_partitioned(clean, f"{path}/events", ["event_day"])
+    beside it.  A rerun replaces both tables, days that are gone included."""
+    write_partitioned(clean, f"{path}/events", ["event_day"], whole=True)
     quarantine.write.mode("overwrite").parquet(f"{path}/quarantine")
 
 
@@ -198,7 +198,7 @@ def enriched_tracking_events(events: DataFrame, service_requests: DataFrame) ->
     """The scan fact table: each distinct event with its 1-based position in
     its key's history (by ``created_at``, then ``id``), normalized status and
     booking attributes."""
-    distinct = distinct_events(events.select(*[c for c in EVENT_COLUMNS if c != "notes"]))
+    distinct = events.select(*[c for c in EVENT_COLUMNS if c != "notes"]).distinct()
     positioned = position_within_key(distinct, "shard_key", LATEST, F.date_trunc("hour", F.col("created_at")))
     bookings = service_requests.select(F.col("sr_id"), "client_id", "sr_type")
     joined = positioned.join(bookings, positioned["shard_key"] == bookings["sr_id"], "left")
@@ -212,7 +212,7 @@ def enriched_tracking_events(events: DataFrame, service_requests: DataFrame) ->
 
 def write_enriched_events(df: DataFrame, path: str) -> None:
     """Write the fact table partitioned by the date of ``created_at``."""
-    write_partitioned(df.withColumn("created_day", F.to_date("created_at")), path, ["created_day"])
+    write_partitioned(df.withColumn("created_day", F.to_date("created_at")), path, ["created_day"], whole=True)
 
 
 ENRICHED_TRACKING_EVENTS_SQL = """

@@ -133,12 +133,14 @@ def write_ledger(outcomes: DataFrame, path: str, run_id: str, job: str) -> None:
     _replace_run(outcomes, path, run_id, job, "outcome")
 
 
-def write_partitioned(df: DataFrame, path: str, columns: Sequence[str], mode: str = "overwrite") -> None:
-    """Write a table partitioned by ``columns``; overwrite replaces only the
-    partitions present in ``df`` (dynamic partition overwrite)."""
+def write_partitioned(df: DataFrame, path: str, columns: Sequence[str], whole: bool = False) -> None:
+    """Write a table partitioned by ``columns``.
+
+    ``df`` replaces the partitions it has rows for, or, if it is the ``whole``
+    table, all that was there before."""
     (
-        df.write.mode(mode)
-        .option("partitionOverwriteMode", "dynamic")
+        df.write.mode("overwrite")
+        .option("partitionOverwriteMode", "static" if whole else "dynamic")
         .partitionBy(*columns)
         .parquet(path)
     )
