@@ -31,3 +31,24 @@ def test_one_class_only(spark, documents):
     docs = documents([(1, "a"), (1, "a")])
     model = fit_toxicity(docs, spark.createDataFrame([(1, 0)], "doc_id LONG, toxic INT"))
     assert [r.score for r in score_toxicity(docs, *model).collect()] == [0.0, 0.0]
+
+
+def test_cuts_follow_the_real_share_of_toxic_documents(spark, documents):
+    """A word that more clean than toxic documents have does not make a text toxic,
+    though half of the few examples to learn from are toxic."""
+    rng = random.Random(3)
+    vocabulary = [f"{a}{b}{c}" for a in "bdfg" for b in "aeiou" for c in "lmnrst"]
+    rows, labels = [], []
+    for i in range(4000):
+        words = [rng.choice(vocabulary) for _ in range(20)]
+        toxic = i % 10 == 0
+        if toxic or i % 10 == 1:
+            words.insert(rng.randrange(20), "zuvix" if toxic and i % 50 else "wobzy")
+        if i % 10 == 2:
+            words.insert(rng.randrange(20), "wobzy")
+        rows.append((i, " ".join(words), "xx"))
+        labels.append((i, int(toxic)))
+    docs = documents(rows)
+    model = fit_toxicity(docs, spark.createDataFrame(labels, "doc_id LONG, toxic INT"), max_examples=150)
+    flagged = {r.doc_id for r in score_toxicity(docs, *model).where("predicted = 1").collect()}
+    assert sum(i % 10 == 0 for i in flagged) / len(flagged) > 0.8

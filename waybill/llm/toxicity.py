@@ -6,8 +6,10 @@ length.  The network is trained in numpy on a bounded sample of labelled documen
 document is scored in the tasks.
 
 What counts as toxic differs by language, and so does the cut between the classes.  It is
-set for each language on documents kept out of the training, and scores are shifted so that
-the cut is at 0.3 everywhere.  The language is identified from the text.
+set for each language on all labelled documents that the network did not learn from, and
+scores are shifted so that the cut is at 0.3 everywhere.  The sample to learn from may hold
+more toxic documents than the corpus; the cuts follow the classes' real sizes.  The language
+is identified from the text.
 
 Null texts and texts without words get the score of a text in which no filter responds.
 Without labels of both classes every score is 0.
@@ -30,6 +32,7 @@ from waybill.llm.language_mix import LanguageModel, fit_languages
 CUT = 0.3
 MAX_EXAMPLES = 6000  # labelled documents of each class to learn from
 BUCKETS = 1 << 17
+STEPS = 100  # bins for each unit of the log odds, to set the cuts on
 SIZE, FILTERS, WIDTHS = 8, 12, (1, 2, 3)
 _BREAKS = np.ones(256, dtype=bool)
 _BREAKS[[*b"abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ", *range(128, 256)]] = False
@@ -118,11 +121,13 @@ def train(examples: list[np.ndarray], labels: np.ndarray, epochs: int = 8, batch
     return net
 
 
-def best_cut(logits: np.ndarray, labels: np.ndarray) -> float:
-    """The cut with the greatest F1, in the middle of the gap it lies in."""
+def best_cut(logits: np.ndarray, clean: np.ndarray, toxic: np.ndarray) -> float:
+    """The cut with the greatest F1, in the middle of the gap it lies in, from the
+    numbers of documents by distinct log odds; even odds without both classes."""
+    if not clean.sum() or not toxic.sum():
+        return 0.0
     order = np.argsort(-logits, kind="stable")
-    hits = np.cumsum(labels[order])
-    f1 = 2 * hits / (np.arange(1, len(labels) + 1) + labels.sum())
+    f1 = 2 * np.cumsum(toxic[order]) / (np.cumsum((clean + toxic)[order]) + toxic.sum())
     k = int(np.argmax(f1))
     return float(logits[order[k]] + logits[order[min(k + 1, len(order) - 1)]]) / 2
 
@@ -133,30 +138,55 @@ def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column(0), words, batch.column(1), batch.column(2)], ["label", "words", "text", "lang"])
 
 
+def _bins(net: Network, languages: LanguageModel):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = [t.as_py() for t in batch.column(1)]
+            spoken = pa.array([languages.predict(t)[0] for t in texts], pa.string())
+            bins = pa.array([round(float(np.clip(net.logit(word_buckets(t)), -30, 30)) * STEPS) for t in texts], pa.int32())
+            yield pa.RecordBatch.from_arrays([batch.column(0), spoken, bins], ["label", "spoken", "bin"])
+
+    return run
+
+
+def set_cuts(net: Network, languages: LanguageModel, apart: DataFrame, learned: np.ndarray) -> None:
+    """Set the cuts on the documents ``apart`` (``label``, ``text``).  They stand for
+    the ``learned`` ones of their class too, so that both classes keep their real
+    sizes.  The driver gets one row for each language and bin."""
+    binned = apart.mapInArrow(_bins(net, languages), "label INT, spoken STRING, bin INT")
+    count = lambda k: F.sum((F.col("label") == k).cast("double"))
+    counts = binned.groupBy("spoken", "bin").agg(count(0).alias("clean"), count(1).alias("toxic")).orderBy("spoken", "bin").toArrow()
+    logits = counts["bin"].to_numpy() / STEPS
+    clean, toxic = counts["clean"].to_numpy(), counts["toxic"].to_numpy()
+    weigh = lambda found, seen: found * (1 + seen / max(found.sum(), 1))
+    sizes = weigh(clean, learned[0]), weigh(toxic, learned[1])
+    net.cuts = {"": best_cut(logits, *sizes)}
+    spoken = counts["spoken"].to_numpy()
+    for language in np.unique(spoken.astype(str)):
+        own = spoken == language
+        if toxic[own].sum() >= 20:
+            net.cuts[str(language)] = best_cut(logits[own], *(x[own] for x in sizes))
+
+
 def fit_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", max_examples: int = MAX_EXAMPLES) -> tuple[Network | None, LanguageModel | None]:
-    """Learn from up to ``max_examples`` documents of each class, chosen by a hash
-    of their ids.  The driver holds this sample only."""
-    chosen = labels.select("doc_id", F.col(label).cast("int").alias("label")).distinct()
-    classes = [chosen.where(F.col("label") == k).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples) for k in (0, 1)]
+    """Learn from up to ``max_examples`` documents of each class, chosen by a hash of
+    their ids from four fifths of the labelled ones, and set the cuts on all others.
+    The driver holds this sample only."""
+    chosen = labels.select("doc_id", F.col(label).cast("int").alias("label")).where("doc_id IS NOT NULL AND label IN (0, 1)").distinct()
+    to_learn = chosen.where(F.pmod(F.xxhash64("doc_id", F.lit("apart")), F.lit(5)) != 0)
+    classes = [to_learn.where(F.col("label") == k).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples) for k in (0, 1)]
     sample = stored(classes[0].unionByName(classes[1]), "toxicity-labels")
     texts = stored(docs.select("doc_id", "text", "lang").join(sample, "doc_id").select("label", "text", "lang"), "toxicity-sample")
-    found = texts.mapInArrow(_examples, "label INT, words ARRAY<INT>, text STRING, lang STRING").drop("lang").toArrow()
+    found = texts.mapInArrow(_examples, "label INT, words ARRAY<INT>, text STRING, lang STRING").select("label", "words").toArrow()
     truth = found["label"].to_numpy()
     if len(np.unique(truth)) < 2:
         return None, None
-    languages = fit_languages(texts)
     words = [w.values.to_numpy(zero_copy_only=False).astype(np.int32) for w in found["words"]]
-    order = sorted(range(len(words)), key=lambda i: words[i].tobytes())
-    order = np.random.default_rng(0).permutation(np.array(order))
-    apart, learn = order[: len(order) // 5], order[len(order) // 5 :]
-    net = train([words[i] for i in learn], truth[learn].astype(np.float32))
-    logits = np.array([net.logit(words[i]) for i in apart])
-    spoken = np.array([languages.predict(found["text"][int(i)].as_py())[0] for i in apart])
-    net.cuts = {"": best_cut(logits, truth[apart])}
-    for language in np.unique(spoken):
-        own = spoken == language
-        if truth[apart][own].sum() >= 20:
-            net.cuts[str(language)] = best_cut(logits[own], truth[apart][own])
+    order = np.array(sorted(range(len(words)), key=lambda i: words[i].tobytes()))
+    net = train([words[i] for i in order], truth[order].astype(np.float32))
+    languages = fit_languages(texts)
+    others = chosen.join(sample.select("doc_id"), "doc_id", "left_anti")
+    set_cuts(net, languages, docs.select("doc_id", "text").join(others, "doc_id").select("label", "text"), np.bincount(truth, minlength=2))
     return net, languages
 
 
