@@ -6,7 +6,7 @@ import random
 
 import pytest
 
-from waybill.llm.benchmark_leaks import benchmark_leaks, drop_leaks, template
+from waybill.llm.benchmark_leaks import benchmark_leaks, drop_leaks, overlap, template
 
 # Made-up benchmark questions.
 ITEMS = [
@@ -43,3 +43,18 @@ def test_finds_leaks_and_leaves_clean_texts(documents, benchmark):
 def test_templates_ignore_what_fills_them():
     assert template(COPY)[0].tolist() == template(RENAMED)[0].tolist()
     assert template(None)[0].tolist() == []
+
+
+def test_words_put_in_or_left_out_do_not_hide_a_leak(documents, benchmark):
+    more = COPY.replace("At the next stop", "At the very next stop")
+    less = COPY.replace("the next stop", "next stop")
+    both = more.replace("waits 20 minutes for a bus", "waits 20 minutes for bus")
+    docs = documents([(1, more), (2, less), (3, both), (4, f"before it all. {more} after it all")])
+    assert sorted((r.doc_id, r.item_id) for r in benchmark_leaks(docs, benchmark).collect()) == [(1, 1), (2, 1), (3, 1), (4, 1)]
+
+
+def test_names_that_open_sentences_are_placeholders():
+    """Made-up question whose sentences open with a name."""
+    item = "Maria bought 5 pears. Maria gave 3 of them to a friend. Maria then ate what was left of them at home."
+    assert template(item)[0].tolist() == template(item.replace("Maria", "Jean Luc"))[0].tolist()
+    assert overlap(template(item.replace("Maria", "Jean Luc")), template(item)) == (1.0, 2)

@@ -2,13 +2,15 @@
 
 A question is easily reused with other numbers, names or units.  So texts are compared
 as templates: those three become typed placeholders (several in a row become one) and
-all other words lose case and punctuation.
-
-1. Of the 8-token template windows of a document, the least of every 5 in a row is
-   looked up among all windows of the benchmark.  This finds every stretch of 12 tokens
-   that both have; shorter items are no evidence of a leak and are left out.
-2. The documents found are laid against the items they share a window with.  An item
-   has leaked if most of its template is there, and its slots were filled
+all other words lose punctuation.  Every capitalised word counts as a name, as one that
+opens a sentence may be one.
+
+1. All 8-token template windows of a document are looked up among those of the
+   benchmark, so a few changed words leave enough to find an item by.  Items shorter
+   than a window are no evidence of a leak and are left out.
+2. The documents found are laid against the items they share a window with.  Words may
+   have been put in or left out, so the matching stretches are added up in order.  An
+   item has leaked if most of its template is there, and its slots were filled
    consistently: what was one value in the item is one value in the document.
 
 The lookup is a plain join on the window hash: the benchmark's side is broadcast if
@@ -26,12 +28,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waybill.llm.corpus import read_table, stored, text_id
-from waybill.llm.hashing import mix, sliding_least, window_hashes, word_bounds, word_hashes
+from waybill.llm.hashing import mix, window_hashes, word_bounds, word_hashes
 
 WINDOW = 8
-RUN = 5
 MIN_SHARE = 0.7  # of an item's template tokens
-MIN_PLAIN = 6  # tokens found that are no placeholders
+MIN_PLAIN = 6  # tokens found that are no placeholders, or open a sentence unchanged
+JUMP = 2  # matching tokens that a stretch at another offset has to outweigh
 # Units of measure and currencies that may follow a number.
 UNITS = """
 mm cm dm m km in inch inches ft foot feet yd yard yards mi mile miles
@@ -46,7 +48,6 @@ kmh mph w kw kwh v a hz j kj cal kcal mb gb tb
 NUMBER, NAME, UNIT = (np.uint64(i) for i in (1, 2, 3))
 _BREAKS = np.ones(256, dtype=bool)
 _BREAKS[[*b"0123456789abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ", *range(128, 256)]] = False
-_STOPS = np.isin(np.arange(256), [*b".!?\n"])
 
 
 def _hashes(words: list[str]) -> np.ndarray:
@@ -72,10 +73,8 @@ def template(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     number = (first >= 48) & (first <= 57)
     second = np.minimum(starts + 1, ends - 1)
     capital = (first != lowered[starts]) | (raw[second] != lowered[second])
-    stops = np.concatenate(([0], np.cumsum(_STOPS[raw])))
-    opens = np.concatenate(([True], stops[starts[1:]] > stops[ends[:-1]]))
     unit = np.concatenate(([False], number[:-1])) & np.isin(values, _UNITS)
-    tokens = np.where(number, NUMBER, np.where(unit, UNIT, np.where(capital & ~opens, NAME, values)))
+    tokens = np.where(number, NUMBER, np.where(unit, UNIT, np.where(capital, NAME, values)))
     heads = np.concatenate(([True], (tokens[1:] != tokens[:-1]) | (tokens[1:] > UNIT)))
     at = np.flatnonzero(heads)
     return tokens[at], np.add.reduceat(mix(values), at)
@@ -86,8 +85,8 @@ def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, hashes = [], []
         for key, text in zip(batch.column(0).to_pylist(), batch.column(1)):
             windows = window_hashes(template(text.as_py())[0], WINDOW)
-            if len(windows) >= RUN:
-                found = np.unique(sliding_least(windows, RUN))
+            if len(windows):
+                found = np.unique(windows)
                 ids.append(np.full(len(found), key, dtype=np.int64))
                 hashes.append(found.view(np.int64))
         if ids:
@@ -102,6 +101,44 @@ def _item_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 yield pa.RecordBatch.from_arrays([pa.array(np.full(len(found), key, dtype=np.int64)), pa.array(found.view(np.int64))], ["item_text_id", "window"])
 
 
+def aligned(document: np.ndarray, item: np.ndarray, shift: int, reach: int) -> tuple[np.ndarray, np.ndarray]:
+    """Places in the document and in the item of the tokens that match, in order, at
+    offsets up to ``reach`` from ``shift``; the best sum of stretches, less ``JUMP``
+    for each change of the offset."""
+    width = 2 * reach + 1
+    places = np.arange(len(item))[:, None] + shift - reach + np.arange(width)
+    inside = (places >= 0) & (places < len(document))
+    same = inside & (document[np.clip(places, 0, len(document) - 1)] == item[:, None])
+    total = np.zeros((len(item), width), dtype=np.int64)
+    total[0] = same[0]
+    # Where the path came from, as item token * width + offset.
+    source = np.full((len(item), width), -1, dtype=np.int64)
+    columns, low = np.arange(width), -(len(item) + JUMP + 1)
+    skipped, skipped_at = np.full(width, low), np.full(width, -1)
+    for i in range(1, len(item)):
+        best, at = total[i - 1].copy(), (i - 1) * width + columns
+        # Words put in: the offset grows.
+        top = np.maximum.accumulate(total[i - 1])
+        first = np.maximum.accumulate(np.where(total[i - 1] == top, columns, 0))
+        more = top - JUMP > best
+        best[more], at[more] = top[more] - JUMP, (i - 1) * width + first[more]
+        # Words left out: the offset shrinks by the item's tokens passed over.
+        if i > 1:
+            fresh = total[i - 2] >= skipped
+            skipped, skipped_at = np.where(fresh, total[i - 2], skipped), np.where(fresh, (i - 2) * width + columns, skipped_at)
+            skipped, skipped_at = np.append(skipped[1:], low), np.append(skipped_at[1:], -1)
+            more = skipped - JUMP > best
+            best[more], at[more] = skipped[more] - JUMP, skipped_at[more]
+        total[i], source[i] = best + same[i], at
+    path, here = [], (len(item) - 1) * width + int(np.argmax(total[-1]))
+    while here >= 0:
+        path.append(here)
+        here = int(source.flat[here])
+    path = np.array(path[::-1])
+    path = path[same.flat[path]]
+    return places.flat[path], path // width
+
+
 def overlap(document: tuple[np.ndarray, np.ndarray], item: tuple[np.ndarray, np.ndarray]) -> tuple[float, int] | None:
     """``(share, changed)`` if the item has leaked into the document: the share of
     its template found there, and the number of slots that were filled anew."""
@@ -113,19 +150,25 @@ def overlap(document: tuple[np.ndarray, np.ndarray], item: tuple[np.ndarray, np.
     if not len(hits):
         return None
     shifts, times = np.unique(hits - order[low[hits]], return_counts=True)
+    # As many words may have been put in as may be missing.
+    reach = int((1 - MIN_SHARE) * len(tokens)) + 1
     best = None
     for shift in shifts[np.argsort(-times, kind="stable")]:
-        first, last = max(0, -shift), min(len(tokens), len(document[0]) - shift)
-        there, new = document[0][first + shift : last + shift], document[1][first + shift : last + shift]
-        same = there == tokens[first:last]
-        slots = same & (there <= UNIT)
-        share = float(same.sum() / len(tokens))
-        if share < MIN_SHARE or (same & ~slots).sum() < MIN_PLAIN:
+        there, here = aligned(document[0], tokens, int(shift), reach)
+        share = len(here) / len(tokens)
+        slots = tokens[here] <= UNIT
+        old, new = values[here], document[1][there]
+        plain = ~slots | ((tokens[here] == NAME) & (old == new))
+        if share < MIN_SHARE or plain.sum() < MIN_PLAIN:
             continue
-        old, new = values[first:last][slots], new[slots]
-        if len(np.unique(np.stack([old, new]), axis=1).T) == len(np.unique(old)):
-            found = (share, -int((old != new).sum()))
+        # A name at either end may run on into the text around the item: it is not judged.
+        inner = slots & ((tokens[here] != NAME) | ((here > 0) & (here < len(tokens) - 1)))
+        changed = int((old != new)[inner].sum())
+        if len(np.unique(np.stack([old[inner], new[inner]]), axis=1).T) == len(np.unique(old[inner])):
+            found = (share, -changed)
             best = found if best is None else max(best, found)
+            if best == (1.0, 0):
+                break
     return None if best is None else (best[0], -best[1])
 
 
