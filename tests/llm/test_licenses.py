@@ -29,3 +29,16 @@ def test_rules(documents):
     assert {r.doc_id: r.licenses for r in rows} == {i: names for i, (_, names) in cases.items()}
     assert {r.doc_id: r.unmatched for r in rows}[8] == ["bsd-source"]
     assert find_licenses(docs.where("false")).count() == 0
+
+
+def test_statements_without_a_stop(documents):
+    cases = {
+        1: ("SPDX-License-Identifier: MIT\nimport os", ["MIT"]),
+        2: ("Some page\nLicensed under CC BY 4.0\nContact us", ["CC-BY-4.0"]),
+        3: ("# SPDX-License-Identifier: Apache-2.0\n# Copyright 2020 Somebody\nx = 1\nReleased under the MIT License\nend", ["Apache-2.0", "MIT"]),
+        4: ("A heading\nThis work is\nlicensed under the\nMIT License\nContact us", ["MIT"]),
+        5: (f"Copyright 2020 Somebody\n{SENTENCES['isc-grant'].replace(' and', chr(10) + 'and')}", ["ISC"]),
+    }
+    rows = find_licenses(documents([(i, t) for i, (t, _) in cases.items()] + [(9, "under the license\n" * 3000)])).collect()
+    assert {r.doc_id: r.licenses for r in rows} == {i: names for i, (_, names) in cases.items()}
+    assert {r.doc_id: len(r.sentences) for r in rows} == {1: 1, 2: 1, 3: 2, 4: 1, 5: 1}

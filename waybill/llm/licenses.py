@@ -1,7 +1,9 @@
 """Licence statements in texts, from known sentences and rules over their order.
 
 A text is cut into sentences, each is normalised (small letters, no punctuation) and
-looked up among known licence sentences.  The identifiers found, in text order, are
+looked up among known licence sentences.  Headings and short statements often end without
+a stop, so what is not known as a whole is looked up by lines, and by lines in a row for
+statements that were wrapped.  The identifiers found, in text order, are
 matched with rules: sequences of identifiers that make up a licence.  Longer rules go
 first and use up what they match, so the three clauses of one licence are not also taken
 for the two of another.
@@ -13,6 +15,7 @@ licence; repeated rows give repeated results.
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -95,6 +98,28 @@ def normalised(sentence: Column) -> Column:
     return F.trim(F.regexp_replace(F.lower(sentence), _NOISE, " "))
 
 
+def by_lines(piece: Column, known: Callable[[Column], Column]) -> Column:
+    """What is known of the lines of a piece, in text order: from each line on, the most
+    lines in a row that make up a known sentence.  Lines within an earlier one are its part."""
+    longest = max(map(len, known_sentences()))
+    openings = "|".join(sorted({s.split()[0] for s in known_sentences()}))
+
+    def starting(lines: Column, i: Column) -> Column:
+        # One character more than the longest sentence has: a line cut short fits none.
+        rest = F.split(F.substr(F.array_join(F.slice(lines, i + 1, longest), "\n"), F.lit(1), F.lit(longest + 1)), "\n")
+        runs = lambda r: F.transform(F.sequence(F.lit(1), F.size(r)), lambda n: F.struct((i + n).alias("end"), known(F.array_join(F.slice(r, 1, n), " ")).alias("name")))
+        fits = F.transform(F.array(rest), lambda r: F.filter(runs(r), lambda x: x["name"].isNotNull()))[0]
+        return F.when(lines[i].rlike(f"^({openings})( |$)"), F.try_element_at(fits, F.lit(-1)))
+
+    def named(lines: Column) -> Column:
+        found = F.filter(F.transform(lines, lambda _, i: F.struct(i.alias("start"), starting(lines, i).alias("run"))), lambda x: x["run"].isNotNull())
+        apart = F.transform(F.array(found), lambda all_found: F.filter(all_found, lambda x: ~F.exists(all_found, lambda y: (y["start"] < x["start"]) & (y["run"]["end"] > x["start"]))))[0]
+        return F.transform(apart, lambda x: x["run"]["name"])
+
+    lines = F.filter(F.transform(F.split(piece, "\n"), normalised), lambda line: line != "")
+    return F.transform(F.array(lines), named)[0]
+
+
 def find_licenses(docs: DataFrame, text: str = "text") -> DataFrame:
     """The rows of ``docs`` with a known licence sentence, with ``sentences`` (their
     identifiers in text order), ``licenses`` and ``unmatched`` (identifiers that fit
@@ -103,10 +128,10 @@ def find_licenses(docs: DataFrame, text: str = "text") -> DataFrame:
     small = F.lower("body")
     rows = rows.where(F.exists(F.array(*map(F.lit, CUES)), lambda cue: F.contains(small, cue)))
     table = F.create_map(*(F.lit(x) for pair in known_sentences().items() for x in pair))
-    line = lambda s: F.element_at(F.split(s, "\n"), -1)
     cued = F.filter(F.split("body", _SENTENCE_END), lambda s: F.lower(s).rlike("|".join(CUES) + "|software|compliance|names|spdx"))
-    named = F.transform(cued, lambda s: F.coalesce(F.try_element_at(table, normalised(s)), F.try_element_at(table, normalised(line(s)))))
-    found = rows.select("row", F.filter(named, lambda x: x.isNotNull()).alias("sentences")).where(F.size("sentences") > 0)
+    known = lambda s: F.try_element_at(table, s)
+    named = F.flatten(F.transform(cued, lambda s: F.transform(F.array(known(normalised(s))), lambda whole: F.when(whole.isNotNull(), F.array(whole)).otherwise(by_lines(s, known)))[0]))
+    found = rows.select("row", named.alias("sentences")).where(F.size("sentences") > 0)
     matched = F.concat(F.lit(" "), F.array_join("sentences", "  "), F.lit(" "))
     for name, sequence in RULES:
         matched = F.replace(matched, F.lit(" " + "  ".join(sequence) + " "), F.lit(f" ={name} "))
