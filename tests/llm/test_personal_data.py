@@ -54,6 +54,19 @@ def test_adds_likely_spans_and_redacts(documents):
     assert clean == {1000: "phone [PHONE], mail [EMAIL], é", 1001: None, 1002: "nothing"}
 
 
+def test_prose_and_rows_of_numbers_stay(documents):
+    """Made-up addresses and numbers, some obfuscated, among prose that looks alike."""
+    rng = random.Random(10)
+    word = lambda: "".join(rng.choice("abcdefgh") for _ in range(6))
+    rows = []
+    for i in range(400):
+        phone = f"(0{rng.randrange(20, 99)}) {rng.randrange(200, 999)} {rng.randrange(1000, 9999)}"
+        rows.append((i, f"{word()}@{word()}.org, {word()} (at) {word()} (dot) org; hi @{word()}. See {phone}; {rng.randrange(1900, 1990)} 1999 2000; +12 34"))
+    docs = documents([*rows, (1000, "hi @maria. See 1998 1999 2000"), (1001, "write jo (at) example (dot) org; (030) 555 1546")])
+    clean = {r.doc_id: r.text for r in redact(docs, fit_trees(docs)).where(F.col("doc_id") >= 1000).collect()}
+    assert clean == {1000: "hi @maria. See 1998 1999 2000", 1001: "write [EMAIL]; [PHONE]"}
+
+
 def test_no_rows(documents):
     docs = documents([(1, "a")]).where("false")
     assert find_personal_data(docs, fit_trees(docs)).count() == 0

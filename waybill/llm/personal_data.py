@@ -6,11 +6,15 @@ further spans in what is left: national phone numbers, cards with unusual separa
 obfuscated e-mail addresses, and strict matches that failed their check.  Boosted trees
 score them by format and context.
 
-The trees learn from the strict matches, which their check labels.  All features have few
+The trees learn from the strict matches, which their check labels, and from the wider ones,
+which are labelled by what they would be if plainly written: an address with its blanks and
+brackets undone, a card with a valid check digit, a phone number with an area code rather
+than a row of numbers.  All features have few
 levels, so the whole corpus boils down to a small table of counts by feature values; the
-trees are grown on that table and become one Spark expression.  For each kind the threshold
-is the least score above which the held-out matches are right often enough; a kind without
-such a score adds nothing.
+trees are grown on that table and become one Spark expression.  For each kind of strict and
+of wider matches the threshold is the least score above which the held-out matches are right
+often enough.  Without such a score, or without wrong examples to tell the right ones from,
+a kind adds nothing.
 
 Only Spark functions touch the texts, and texts are not shuffled.  Offsets count code
 points, ends are exclusive.  Null texts are empty, repeated rows give the same results.
@@ -48,7 +52,11 @@ CUES = {
     "phone": "phone|tel|call|fax|mobile|cell|contact",
 }
 COUNTER_CUES = "version|release|section|isbn|order|invoice|chapter|page|figure|serial|article"
-FEATURES = ("kind", "digits", "separators", "cue", "counter_cue", "glued")
+FEATURES = ("pattern", "digits", "separators", "cue", "counter_cue", "glued", "uneven", "area")
+# A blank on one side only of a bare @ or stop, as in prose.
+UNEVEN = r"[^ )\]]@ | @[^ ]|[^ )\]]\. | \.[^ ]"
+# An area code in brackets or after a 0, or three digits of which the first is no 0 or 1.
+AREA = r"^(?:\(|0|[2-9][0-9]{2}[ ./-]{1,2}[0-9]{3}[ ./-][0-9]{4}$)"
 CONTEXT = 24
 ROUNDS, DEPTH, RATE = 20, 3, 0.4
 MIN_PRECISION = 0.95
@@ -105,8 +113,20 @@ def passes(kind: str, found: Column) -> Column:
     return F.lit(True)
 
 
-def described(text: Column, kind: str, spans: Column, right: bool | None) -> Column:
-    """Spans with their kind, whether they pass the check, and their features."""
+def plausible(kind: str, found: Column) -> Column:
+    """The label of a wider match."""
+    if kind == "email":
+        plain = F.regexp_replace(F.regexp_replace(F.regexp_replace(found, r"\(at\)|\[at\]", "@"), r"\(dot\)|\[dot\]", "."), " ", "")
+        return ~found.rlike(UNEVEN) & plain.rlike(f"^(?:{STRICT['email']})$") & plain.rlike(r"\.[A-Za-z]{2,}$")
+    if kind == "ip":  # eight pairs of digits are a hardware address or a fingerprint
+        return ~found.rlike("^[0-9A-Fa-f]{2}(?::[0-9A-Fa-f]{2}){7}$")
+    if kind == "phone":
+        return passes(kind, found) & found.rlike(AREA)
+    return passes(kind, found)
+
+
+def described(text: Column, kind: str, spans: Column, wide: bool) -> Column:
+    """Spans with their kind, whether they are right, and their features."""
     def describe(s: Column) -> Column:
         begin = F.greatest(s["start"] - CONTEXT, F.lit(0))
         before = F.lower(F.substr(text, begin + 1, s["start"] - begin))
@@ -115,13 +135,16 @@ def described(text: Column, kind: str, spans: Column, right: bool | None) -> Col
         return F.struct(
             s["start"].alias("start"),
             s["end"].alias("end"),
-            (passes(kind, s["found"]) if right is None else F.lit(right)).alias("right"),
+            (plausible if wide else passes)(kind, s["found"]).alias("right"),
             F.lit(KINDS.index(kind)).alias("kind"),
+            F.lit(KINDS.index(kind) + len(KINDS) * wide).alias("pattern"),
             F.least(F.length(F.regexp_replace(s["found"], "[^0-9]", "")), F.lit(20)).alias("digits"),
             F.least(F.length(F.regexp_replace(s["found"], "[^ ().:/_-]", "")), F.lit(6)).alias("separators"),
             flag(before.rlike(CUES[kind])).alias("cue"),
             flag(before.rlike(COUNTER_CUES)).alias("counter_cue"),
             (flag(before.rlike(r"[\p{L}0-9_]$")) + flag(after.rlike(r"^[\p{L}0-9_]"))).alias("glued"),
+            flag(s["found"].rlike(UNEVEN)).alias("uneven"),
+            flag(s["found"].rlike(AREA)).alias("area"),
         )
 
     return F.transform(spans, describe)
@@ -140,22 +163,22 @@ def with_spans(docs: DataFrame, text: str) -> DataFrame:
     """``(row, body, strict, wide)``: all strict matches of each text, and the wider
     patterns' matches in what the right ones leave."""
     rows = docs.select(F.struct(*docs.columns).alias("row"), F.coalesce(F.col(text), F.lit("")).alias("body"))
-    none = F.array().cast("array<struct<start:int,end:int,right:boolean,kind:int,digits:int,separators:int,cue:int,counter_cue:int,glued:int>>")
+    none = F.array().cast("array<struct<start:int,end:int,right:boolean,kind:int,pattern:int,digits:int,separators:int,cue:int,counter_cue:int,glued:int,uneven:int,area:int>>")
     filled = F.col("body").rlike("[0-9@]|\\(at\\)|\\[at\\]")
-    strict = F.concat(*(described(F.col("body"), k, matches(F.col("body"), STRICT[k]), None) for k in KINDS))
+    strict = F.concat(*(described(F.col("body"), k, matches(F.col("body"), STRICT[k]), False) for k in KINDS))
     rows = rows.withColumn("strict", F.when(filled, strict).otherwise(none))
     rest = F.col("body")
     for index in range(len(KINDS)):
         rest = F.transform(F.array(rest), lambda t, index=index: masked(t, F.filter("strict", lambda s: s["right"] & (s["kind"] == index))))[0]
     rows = rows.withColumn("rest", F.when(F.exists("strict", lambda s: s["right"]), rest).otherwise(F.col("body")))
-    wide = F.concat(*(described(F.col("rest"), k, matches(F.col("rest"), WIDE[k]), False) for k in KINDS))
+    wide = F.concat(*(described(F.col("rest"), k, matches(F.col("rest"), WIDE[k]), True) for k in KINDS))
     return rows.withColumn("wide", F.when(filled, wide).otherwise(none)).drop("rest")
 
 
 @dataclass
 class Trees:
     """Boosted regression trees: nested ``(feature, level, low, high)`` with leaf
-    values, and the score each kind has to reach."""
+    values, and the score each pattern's matches have to reach."""
 
     base: float
     trees: list
@@ -171,7 +194,7 @@ class Trees:
         return sum((value(t) for t in self.trees), F.lit(self.base))
 
     def accepts(self, span: Column) -> Column:
-        score = F.transform(F.array(self.score(span)), lambda s: F.coalesce(*(F.when(span["kind"] == k, s >= cut) for k, cut in self.cuts.items()), F.lit(False)))
+        score = F.transform(F.array(self.score(span)), lambda s: F.coalesce(*(F.when(span["pattern"] == k, s >= cut) for k, cut in self.cuts.items()), F.lit(False)))
         return score[0] if self.cuts else F.lit(False)
 
 
@@ -212,22 +235,26 @@ def boost(x: np.ndarray, right: np.ndarray, wrong: np.ndarray, right_apart: np.n
         trees.append(_grow(x, right - total * chance, total * chance * (1 - chance), DEPTH))
         scores = scores + _value(trees[-1], x)
     cuts = {}
-    for kind in range(len(KINDS)):
-        own = np.flatnonzero(x[:, 0] == kind)
+    for pattern in range(2 * len(KINDS)):
+        own = np.flatnonzero(x[:, 0] == pattern)
+        if pattern >= len(KINDS) and not (wrong + wrong_apart)[own].sum():  # what its kind as a whole has to reach
+            own = np.flatnonzero(x[:, 0] % len(KINDS) == pattern % len(KINDS))
+        if not (wrong + wrong_apart)[own].sum():
+            continue
         own = own[np.argsort(-scores[own], kind="stable")]
         good, bad = np.cumsum(right_apart[own]), np.cumsum(wrong_apart[own])
         last = np.append(scores[own][1:] < scores[own][:-1], True)[: len(own)]  # equal scores stand or fall together
         fine = np.flatnonzero(last & (good > 0) & (good >= MIN_PRECISION * (good + bad)))
         if len(fine):
-            cuts[kind] = float(scores[own][fine[-1]]) - 1e-9
+            cuts[pattern] = float(scores[own][fine[-1]]) - 1e-9
     return Trees(base, trees, cuts)
 
 
 def fit_trees(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> Trees:
-    """Learn from all strict matches.  The driver gets one row for each combination
+    """Learn from all strict and wider matches.  The driver gets one row for each combination
     of feature values, of which there are at most a few thousand."""
     spans = with_spans(docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")), "text")
-    spans = spans.select(held_out(F.col("row.doc_id")).alias("apart"), F.explode("strict").alias("s"))
+    spans = spans.select(held_out(F.col("row.doc_id")).alias("apart"), F.explode(F.concat("strict", "wide")).alias("s"))
     count = lambda right, apart: F.sum(((F.col("s.right") == right) & (F.col("apart") == apart)).cast("double"))
     counts = spans.groupBy(*(F.col(f"s.{f}").alias(f) for f in FEATURES)).agg(count(True, False), count(False, False), count(True, True), count(False, True))
     table = np.array([tuple(r) for r in counts.orderBy(*FEATURES).collect()], dtype=float).reshape(-1, len(FEATURES) + 4)
