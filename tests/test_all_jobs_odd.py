@@ -6,7 +6,7 @@ from __future__ import annotations
 import os
 
 import pytest
-from conftest import DATA_DIR, sf_dir
+from comparison import DATA_DIR, sf_dir
 
 from waybill.plans import (
     backlog, billing, commands, daily_run, documents, failures, history, push, requests, risk, rollback, sheets, shipping,

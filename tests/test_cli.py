@@ -8,7 +8,7 @@ import subprocess
 import sys
 
 import pytest
-from conftest import sf_dir
+from comparison import sf_dir
 
 from waybill.__main__ import main
 

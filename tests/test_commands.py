@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 
 import pytest
-from conftest import assert_same_rows, duck, sf_dir
+from comparison import assert_same_rows, duck, sf_dir
 
 from waybill.config import ROLLBACK_STATE_MACHINES
 from waybill.plans import commands as c

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import assert_same_rows, duck, sf_dir
+from comparison import assert_same_rows, duck, sf_dir
 
 from waybill.plans import failures as f
 

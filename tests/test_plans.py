@@ -4,7 +4,7 @@ filters and column pruning reach the parquet scans."""
 from __future__ import annotations
 
 import pytest
-from conftest import sf_dir
+from comparison import sf_dir
 
 from waybill.plans import (
     backlog, billing, commands, documents, failures, history, push, requests, risk, rollback, sheets, shipping,

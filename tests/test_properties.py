@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import normalized_rows, sf_dir
+from comparison import normalized_rows, sf_dir
 from pyspark.sql import functions as F
 
 from waybill.plans import history

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import assert_same_rows, duck, sf_dir
+from comparison import assert_same_rows, duck, sf_dir
 from pyspark.sql import functions as F
 
 from waybill.plans.replies import OUTBOX_REPLIES_SQL, outbox_replies_job, reply_outcome

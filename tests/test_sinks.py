@@ -6,7 +6,7 @@ import glob
 import gzip
 import os
 
-from conftest import sf_dir
+from comparison import sf_dir
 from pyspark.sql import functions as F
 
 from waybill.plans import failures, history, shipping

@@ -7,7 +7,7 @@ import random
 import tempfile
 
 import pytest
-from conftest import assert_same_rows, duck, sf_dir
+from comparison import assert_same_rows, duck, sf_dir
 
 from waybill.plans import history
 from waybill.schemas import table_schema
