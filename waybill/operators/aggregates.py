@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from waybill.config import MILESTONES
@@ -85,3 +85,30 @@ def count_distinct_by(df: DataFrame, keys: Sequence[str], column: str, name: str
     """
     pairs = df.select(*keys, column).where(F.col(column).isNotNull()).distinct()
     return pairs.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
+
+
+def exact_median(df: DataFrame, keys: Sequence[str], value: str, width: int) -> DataFrame:
+    """``(keys, median)``: the exact median of a whole-number column per group, the mean
+    of the two middle values if their number is even.
+
+    A histogram with bins of ``width`` tells in which bins the middle values lie.  Only
+    those bins' rows are ranked, each bin by itself, so no task holds all values of a
+    group.  ``keys`` must not be NULL.
+    """
+    bin_ = F.floor(F.col(value) / F.lit(width))
+    counts = df.where(F.col(value).isNotNull()).groupBy(*keys, bin_.alias("_bin")).agg(F.count("*").alias("_n"))
+    group = Window.partitionBy(*keys)
+    ranked = counts.select(
+        "*",
+        (F.sum("_n").over(group.orderBy("_bin").rowsBetween(Window.unboundedPreceding, 0)) - F.col("_n")).alias("_below"),
+        F.sum("_n").over(group).alias("_all"),
+    )
+    # The ranks of the two middle values; the same one if the number is odd.
+    low, high = F.expr("(_all + 1) div 2"), F.expr("_all div 2 + 1")
+    middle = ranked.where((F.col("_below") < high) & (F.col("_below") + F.col("_n") >= low)).select(
+        *keys, "_bin", (low - F.col("_below")).alias("_low"), (high - F.col("_below")).alias("_high")
+    )
+    values = df.select(*keys, value, bin_.alias("_bin")).join(middle, [*keys, "_bin"])
+    rank = F.row_number().over(Window.partitionBy(*keys, "_bin").orderBy(value))
+    chosen = values.withColumn("_rank", rank).where("_rank IN (_low, _high)")
+    return chosen.groupBy(*keys).agg(F.avg(value).alias("median"))

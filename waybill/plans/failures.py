@@ -11,11 +11,12 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from waybill.config import DEFAULT_RUN
 from waybill.functions.json import is_json_object, parse_document
+from waybill.functions.text import prefix_before, trimmed
 from waybill.operators.aggregates import latest_row
 from waybill.operators.flatten import flatten_request
 from waybill.operators.joins import anti_join, exists_flag, semi_join
@@ -143,6 +144,36 @@ def failure_recovery_rates(creation_failures: DataFrame, created_ids: DataFrame)
     return grouped.withColumn("unresolved_ids", F.col("failed_ids") - F.col("recovered_ids"))
 
 
+def failure_spikes(creation_failures: DataFrame, days_before: int = 7, times_usual: int = 3) -> DataFrame:
+    """Per day and reason code: distinct failed tracking IDs, their mean over the calendar
+    days before (days without failures count as 0), and whether the day stands out.
+
+    The table's first ``days_before`` days have no full history and only serve as such."""
+    code = trimmed(prefix_before(F.col("reason"), ":"))
+    ids = creation_failures.select("day", code.alias("reason_code"), "tracking_id").distinct()
+    daily = ids.groupBy("day", "reason_code").agg(F.count("*").alias("failed_ids"))
+    # A frame over calendar days, not rows: absent days add nothing to the sum.
+    week = Window.partitionBy("reason_code").orderBy(F.unix_date("day")).rangeBetween(-days_before, -1)
+    before = F.coalesce(F.sum("failed_ids").over(week), F.lit(0))
+    first_day = creation_failures.agg(F.min("day")).scalar()
+    return daily.select(
+        "day", "reason_code", "failed_ids", (before / F.lit(float(days_before))).alias("usual_ids"),
+        (F.col("failed_ids") * days_before > before * times_usual).alias("is_spike"),
+    ).where(F.date_diff("day", first_day) >= days_before)
+
+
+FAILURE_SPIKES_SQL = """
+WITH d AS (
+  SELECT day, trim(split_part(reason, ':', 1), E' \\t\\n\\r\\f\\v') AS reason_code, count(DISTINCT tracking_id) AS failed_ids
+  FROM creation_failures GROUP BY 1, 2),
+u AS (
+  SELECT d.*, (SELECT coalesce(sum(b.failed_ids), 0) FROM d b WHERE b.reason_code IS NOT DISTINCT FROM d.reason_code
+                AND b.day BETWEEN d.day - 7 AND d.day - 1) AS before FROM d)
+SELECT day, reason_code, failed_ids, before / 7.0::DOUBLE AS usual_ids, failed_ids * 7 > before * 3 AS is_spike
+FROM u WHERE day >= (SELECT min(day) FROM creation_failures) + 7
+"""
+
+
 def daily_failure_partitions(creation_failures: DataFrame) -> DataFrame:
     """Size of each day of the failure dataset."""
     # Per (day, tracking ID) first: spreads a day with an outage over all
@@ -287,5 +318,9 @@ def failure_recovery_rates_job(spark: SparkSession, root: str) -> DataFrame:
     return failure_recovery_rates(t.creation_failures, t.created_ids)
 
 
+def failure_spikes_job(spark: SparkSession, root: str) -> DataFrame:
+    return failure_spikes(Tables(spark, root).creation_failures)
+
+
 def daily_failure_partitions_job(spark: SparkSession, root: str) -> DataFrame:
     return daily_failure_partitions(Tables(spark, root).creation_failures)

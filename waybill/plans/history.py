@@ -22,9 +22,10 @@ from waybill.config import DEFAULT_RUN, REPROMISE_NOTE
 from waybill.functions.status import direction, normalize_status
 from waybill.functions.text import trimmed
 from waybill.functions.time import hours_between, micros_between, ntz
-from waybill.operators.aggregates import milestone_times
+from waybill.operators.aggregates import exact_median, milestone_times
 from waybill.operators.joins import latest_matching
-from waybill.operators.sequence import position_within_key
+from waybill.operators.sequence import position_within_key, runs_within_key, with_previous
+from waybill.session import scratch_path
 from waybill.sources.sinks import write_partitioned
 from waybill.sources.tables import Tables
 
@@ -248,6 +249,70 @@ FROM j
 """
 
 
+def status_periods(events: DataFrame) -> DataFrame:
+    """Each booking's status history as periods: the longest runs of scans with the
+    same status in ingest order, ignoring case and surrounding white space.
+
+    ``valid_to`` is exclusive and NULL for the current period, so the status at any
+    past time ``t`` is the period with ``valid_from <= t < valid_to``."""
+    distinct = events.select("id", "shard_key", "created_at", "status").distinct()
+    runs = runs_within_key(distinct, "shard_key", LATEST, F.date_trunc("hour", F.col("created_at")), _folded(F.col("status")))
+    return runs.select(
+        "shard_key",
+        F.col("run").alias("period_no"),
+        "status",
+        F.col("created_at").alias("valid_from"),
+        F.col("next.created_at").alias("valid_to"),
+        F.col("rows").alias("events"),
+    )
+
+
+STATUS_PERIODS_SQL = """
+WITH d AS (SELECT DISTINCT ON (id) * FROM tracking_events),
+f AS (SELECT *, lower(trim(status, E' \\t\\n\\r\\f\\v')) AS folded FROM d),
+s AS (SELECT *, CASE WHEN lag(folded) OVER w IS NOT DISTINCT FROM folded AND lag(id) OVER w IS NOT NULL THEN 0 ELSE 1 END AS starts
+      FROM f WINDOW w AS (PARTITION BY shard_key ORDER BY created_at, id)),
+n AS (SELECT *, sum(starts) OVER (PARTITION BY shard_key ORDER BY created_at, id ROWS UNBOUNDED PRECEDING) AS period_no FROM s),
+p AS (SELECT shard_key, CAST(period_no AS BIGINT) AS period_no, arg_min(status, (created_at, id)) AS status,
+             min(created_at) AS valid_from, count(*) AS events FROM n GROUP BY shard_key, n.period_no)
+SELECT shard_key, period_no, status, valid_from, lead(valid_from) OVER (PARTITION BY shard_key ORDER BY period_no) AS valid_to, events FROM p
+"""
+
+
+def hub_moves(events: DataFrame) -> DataFrame:
+    """Every move of a booking from one hub to another: ``(from_hub, to_hub, shard_key,
+    micros)``, from consecutive located scans in the order of their event times."""
+    located = events.where("time IS NOT NULL AND location IS NOT NULL").select("id", "shard_key", "time", "location").distinct()
+    paired = with_previous(located, "shard_key", ["time", "id"], F.date_trunc("hour", F.col("time")), ["time", "location"])
+    return paired.where(F.col("previous.location") != F.col("location")).select(
+        F.col("previous.location").alias("from_hub"), F.col("location").alias("to_hub"), "shard_key",
+        micros_between(F.col("time"), F.col("previous.time")).alias("micros"),
+    )
+
+
+def hub_lane_transit(moves: DataFrame) -> DataFrame:
+    """Per lane between two hubs: moves, bookings, exact median and greatest hours.
+
+    ``moves`` (see :func:`hub_moves`) is read twice, so it is best stored first."""
+    lane = ["from_hub", "to_hub"]
+    per_booking = moves.groupBy(*lane, "shard_key").agg(F.count("*").alias("n"), F.max("micros").alias("longest"))
+    lanes = per_booking.groupBy(*lane).agg(F.sum("n").alias("moves"), F.count("*").alias("bookings"), F.max("longest").alias("longest"))
+    medians = exact_median(moves, lane, "micros", width=60_000_000)
+    hours = lambda c: F.col(c) / F.lit(3_600_000_000.0)
+    return lanes.join(medians, lane).select(*lane, "moves", "bookings", hours("median").alias("median_hours"), hours("longest").alias("max_hours"))
+
+
+HUB_LANE_TRANSIT_SQL = """
+WITH d AS (SELECT DISTINCT ON (id) * FROM tracking_events WHERE time IS NOT NULL AND location IS NOT NULL),
+p AS (SELECT shard_key, location, time, lag(location) OVER w AS from_hub, lag(time) OVER w AS left_at
+      FROM d WINDOW w AS (PARTITION BY shard_key ORDER BY time, id)),
+m AS (SELECT from_hub, location AS to_hub, shard_key, (epoch_us(time) - epoch_us(left_at)) / 3600000000.0 AS hours
+      FROM p WHERE from_hub <> location)
+SELECT from_hub, to_hub, count(*) AS moves, count(DISTINCT shard_key) AS bookings, median(hours) AS median_hours, max(hours) AS max_hours
+FROM m GROUP BY from_hub, to_hub
+"""
+
+
 def failed_delivery_attempts(events: DataFrame) -> DataFrame:
     """Keys with failed delivery attempts: count, first and last attempt
     times, and whether the key was finally delivered or sent back."""
@@ -546,6 +611,17 @@ def enriched_tracking_events_job(spark: SparkSession, root: str) -> DataFrame:
     return enriched_tracking_events(t.tracking_events, t.service_requests)
 
 
+def status_periods_job(spark: SparkSession, root: str) -> DataFrame:
+    return status_periods(Tables(spark, root).tracking_events)
+
+
+def hub_lane_transit_job(spark: SparkSession, root: str) -> DataFrame:
+    moves = hub_moves(Tables(spark, root).tracking_events)
+    path = scratch_path(spark, "hub_moves")
+    moves.write.parquet(path)
+    return hub_lane_transit(spark.read.schema(moves.schema).parquet(path))
+
+
 def failed_delivery_attempts_job(spark: SparkSession, root: str) -> DataFrame:
     return failed_delivery_attempts(Tables(spark, root).tracking_events)
 
