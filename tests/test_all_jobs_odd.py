@@ -9,10 +9,14 @@ import pytest
 from comparison import DATA_DIR, sf_dir
 
 from waybill.plans import (
-    backlog, billing, commands, daily_run, documents, failures, history, push, requests, risk, rollback, sheets, shipping,
+    backlog, billing, commands, daily_run, documents, failures, forecast, history, push, repair_run, requests, retries, risk, rollback, settlement,
+    sheet_run, sheets, shipping,
 )
 
-MODULES = [backlog, billing, commands, documents, failures, history, push, requests, risk, rollback, sheets, shipping]
+MODULES = [
+    backlog, billing, commands, documents, failures, forecast, history, push, repair_run, requests, retries, risk, rollback, settlement, sheet_run,
+    sheets, shipping,
+]
 JOBS = {attr: getattr(m, attr) for m in MODULES for attr in dir(m) if attr.endswith("_job") and callable(getattr(m, attr))}
 ODD = os.path.join(DATA_DIR, "odd")
 

@@ -22,6 +22,18 @@ def is_json_object(c: Column | str) -> Column:
     return F.json_object_keys(_col(c)).isNotNull()
 
 
+def is_whole_json_object(c: Column | str) -> Column:
+    """True when the text is one JSON object by the standard and nothing else (never NULL).
+
+    Spark's parsers stop at the end of the first value and accept single quotes.  Put
+    in brackets, the text is parsed to its end; put in braces too, it cannot close the bracket itself."""
+    text = _col(c)
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    in_brackets = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "ARRAY<MAP<STRING, STRING>>", strict)
+    in_braces = F.json_object_keys(F.concat(F.lit('{"_":'), text, F.lit("}")))
+    return is_json_object(text) & F.coalesce((F.size(in_brackets) == 1) & (F.size(in_braces) == 1), F.lit(False))
+
+
 def has_key(c: Column | str, key: str) -> Column:
     """True when the text is a JSON object with top-level ``key``, even if its value is null."""
     return F.coalesce(F.array_contains(F.json_object_keys(_col(c)), key), F.lit(False))

@@ -47,6 +47,19 @@ def position_within_key(
     return joined.select(*df.columns, (F.col("_offset") + F.col("_pos")).cast("int").alias(name))
 
 
+def running_totals(df: DataFrame, key: str, order: Sequence[str], bucket: str, totals: dict[str, Column]) -> DataFrame:
+    """Add each of ``totals`` summed over the key's rows up to and including this one, by
+    ``order``.  ``bucket`` names a column as for :func:`position_within_key`."""
+    tagged = _slotted(df, key, F.col(bucket))
+    sums = tagged.groupBy("_slot").agg(*[F.sum(value).alias(name) for name, value in totals.items()])
+    across = Window.partitionBy("_slot.key").orderBy(F.col("_slot.bucket").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, -1)
+    earlier = sums.select(F.col("_slot").alias("_at"), *[F.sum(name).over(across).alias(f"_before_{name}") for name in totals])
+    within = Window.partitionBy("_slot").orderBy(*[F.col(c).asc_nulls_first() for c in order]).rowsBetween(Window.unboundedPreceding, 0)
+    summed = tagged.select("*", *[F.sum(value).over(within).alias(f"_own_{name}") for name, value in totals.items()])
+    whole = [(F.col(f"_own_{name}") + F.coalesce(f"_before_{name}", F.lit(0))).alias(name) for name in totals]
+    return summed.join(earlier, F.col("_slot") == F.col("_at")).select(*df.columns, *whole)
+
+
 def _slotted(df: DataFrame, key: str, bucket: Column) -> DataFrame:
     """``df`` with the struct ``_slot`` of key and bucket; structs are equal if their
     fields are, NULLs included."""

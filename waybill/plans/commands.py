@@ -162,7 +162,7 @@ def dispatch_event_commands(
     valid = lines.where(F.col("valid")).select("key", "merchant_reference_id").distinct()
     body = _dispatch_body(F.col("key"), F.col("merchant_reference_id"), as_of, run_id, client_id, origin)
     return valid.select(
-        *_outbox("dispatch_event", "POST", run_id),
+        *_outbox("dispatch_event", "POST", run_id, [F.col("key"), F.col("merchant_reference_id")]),
         F.col("merchant_reference_id"),
         F.lit(DISPATCH_EVENT).alias("event_name"),
         F.lit(DISPATCH_BS_TYPE).alias("bs_type"),

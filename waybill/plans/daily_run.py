@@ -26,9 +26,18 @@ ALERTING = {"unresolved_failures", "rto_candidates"}
 
 
 def params_for(as_of: _dt.datetime, run_id: str) -> RunParams:
-    """Run parameters for a reference time: daily reports look at the day before."""
+    """Run parameters for a reference time.
+
+    Daily reports look at the day before.  Bookings are billed once they have had time to
+    arrive: the first half of the month two months earlier, whose start is also how far
+    back shipments are reconciled."""
     yesterday = as_of.date() - _dt.timedelta(days=1)
-    return dataclasses.replace(DEFAULT_RUN, as_of=as_of, run_id=run_id, failure_day=yesterday, push_day=yesterday)
+    months = as_of.year * 12 + as_of.month - 1 - 2
+    start = _dt.datetime(months // 12, months % 12 + 1, 1)
+    return dataclasses.replace(
+        DEFAULT_RUN, as_of=as_of, run_id=run_id, failure_day=yesterday, push_day=yesterday,
+        billing_start=start, billing_end=start + _dt.timedelta(days=15, seconds=-1), reconcile_since=start,
+    )
 
 
 def daily_reports(t: Tables, p: RunParams) -> dict[str, tuple[DataFrame, list[str] | None, bool]]:

@@ -12,7 +12,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waybill.config import DEFAULT_RUN, KEY_PUSH_EVENTS
+from waybill.functions.json import is_whole_json_object, parse_document
 from waybill.functions.text import contains_any, prefix_before
+from waybill.operators.joins import semi_join
 from waybill.sources.sinks import write_report
 from waybill.sources.tables import Tables, scan_day
 
@@ -50,6 +52,29 @@ def partner_push_daily(outbound_messages: DataFrame) -> DataFrame:
     )
 
 
+def missed_partner_updates(shipments: DataFrame, outbound_messages: DataFrame) -> DataFrame:
+    """Delivered shipments whose partner got messages, but none whose event is the delivery:
+    ``(prefix, tracking_id, messages, last_day)``."""
+    dash = F.instr("group_id", "-")
+    event = F.when(is_whole_json_object("message"), parse_document("message", "event STRING")["event"])
+    per_partner = outbound_messages.where(dash > 0).groupBy(
+        prefix_before(F.col("group_id")).alias("prefix"), F.substr("group_id", dash + 1).alias("tracking_id")
+    ).agg(F.count("*").alias("messages"), F.max("day").alias("last_day"), F.max(F.coalesce(event == "shipment_delivered", F.lit(False))).alias("told"))
+    delivered = shipments.where("state = 'delivered'").select("vendor_tracking_id")
+    missed = semi_join(per_partner.where("NOT told"), delivered, "tracking_id", "vendor_tracking_id")
+    return missed.select("prefix", "tracking_id", "messages", "last_day")
+
+
+MISSED_PARTNER_UPDATES_SQL = """
+WITH m AS (
+  SELECT split_part(group_id, '-', 1) AS prefix, substr(group_id, instr(group_id, '-') + 1) AS tracking_id, day,
+         coalesce(json_extract_string(try_cast(message AS JSON), '$.event') = 'shipment_delivered', false) AS told
+  FROM outbound_messages WHERE contains(group_id, '-'))
+SELECT prefix, tracking_id, count(*) AS messages, max(day) AS last_day FROM m GROUP BY prefix, tracking_id
+HAVING NOT bool_or(told) AND tracking_id IN (SELECT vendor_tracking_id FROM shipments WHERE state = 'delivered')
+"""
+
+
 _KEY_EVENT_SQL = """coalesce(contains(group_id || ',' || message, 'pickup_done')
     OR contains(group_id || ',' || message, 'pickup_cancelled')
     OR contains(group_id || ',' || message, 'shipment_dispatched')
@@ -73,3 +98,8 @@ def push_audit_job(spark: SparkSession, root: str) -> DataFrame:
 
 def partner_push_daily_job(spark: SparkSession, root: str) -> DataFrame:
     return partner_push_daily(Tables(spark, root).outbound_messages)
+
+
+def missed_partner_updates_job(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return missed_partner_updates(t.shipments, t.outbound_messages)

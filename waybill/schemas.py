@@ -75,6 +75,12 @@ TRACKING_DOC_JSON = (
     ">>>>"
 )
 
+# The part of tracking_docs.body that says who is owed the cash collected on delivery.
+COLLECTION_JSON = (
+    "payload STRUCT<serviceRequest: STRUCT<clientId: STRING, serviceRequestData: STRUCT<"
+    f"shipment: STRUCT<payment: STRUCT<amountToCollect: {_AMOUNT}>>>>>"
+)
+
 # request_docs.body
 REQUEST_DOC_JSON = (
     "statusCode STRING, payload ARRAY<STRUCT<"

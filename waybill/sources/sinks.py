@@ -91,9 +91,12 @@ def write_chunked(
     Every row is exported in one pass: each task writes its rows into parts
     capped by ``maxRecordsPerFile``, and a task with no rows writes nothing,
     so no part is empty.  An empty result (checked by fetching one row)
-    writes no parts at all.  The row count is observed during the write.
+    leaves no parts at all, earlier ones included.  The row count is observed during the write.
     """
     if df.isEmpty():
+        # Without rows a partitioned write has no parts, and overwriting removes those there were.
+        none = df.where("false").withColumn("_part", F.lit(0))
+        _csv_writer(none, "gzip").option("partitionOverwriteMode", "static").partitionBy("_part").csv(path)
         return WriteSummary(path, 0)
     observation = Observation(f"rows:{path}")
     observed = df.observe(observation, F.count(F.lit(1)).alias("rows"))
