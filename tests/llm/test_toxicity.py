@@ -52,3 +52,9 @@ def test_cuts_follow_the_real_share_of_toxic_documents(spark, documents):
     model = fit_toxicity(docs, spark.createDataFrame(labels, "doc_id LONG, toxic INT"), max_examples=150)
     flagged = {r.doc_id for r in score_toxicity(docs, *model).where("predicted = 1").collect()}
     assert sum(i % 10 == 0 for i in flagged) / len(flagged) > 0.8
+
+
+def test_no_documents(spark, documents):
+    none = documents([(1, "a")]).where("false")
+    model = fit_toxicity(none, spark.createDataFrame([(1, 0), (2, 1)], "doc_id LONG, toxic INT"))
+    assert score_toxicity(none, *model).count() == 0

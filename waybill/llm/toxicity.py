@@ -75,10 +75,6 @@ class Network:
     def logit(self, words: np.ndarray) -> float:
         return float(self.respond(words)[0] @ self.weights + self.offset)
 
-    def score(self, logit: float, language: str) -> float:
-        shifted = logit - self.cuts.get(language, self.cuts[""]) + np.log(CUT / (1 - CUT))
-        return float(1 / (1 + np.exp(-np.clip(shifted, -30, 30))))
-
 
 def train(examples: list[np.ndarray], labels: np.ndarray, epochs: int = 8, batch: int = 32, rate: float = 0.01, seed: int = 1) -> Network:
     """Adam on the log loss.  Only the words where a filter responds most get a
@@ -138,22 +134,31 @@ def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column(0), words, batch.column(1), batch.column(2)], ["label", "words", "text", "lang"])
 
 
-def _bins(net: Network, languages: LanguageModel):
+def _odds(net: Network, languages: LanguageModel):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [t.as_py() for t in batch.column(1)]
+            texts = [t.as_py() for t in batch.column(batch.num_columns - 1)]
             spoken = pa.array([languages.predict(t)[0] for t in texts], pa.string())
-            bins = pa.array([round(float(np.clip(net.logit(word_buckets(t)), -30, 30)) * STEPS) for t in texts], pa.int32())
-            yield pa.RecordBatch.from_arrays([batch.column(0), spoken, bins], ["label", "spoken", "bin"])
+            odds = pa.array([net.logit(word_buckets(t)) for t in texts], pa.float64())
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], spoken, odds], [*batch.schema.names[:-1], "_spoken", "_odds"])
 
     return run
 
 
-def set_cuts(net: Network, languages: LanguageModel, apart: DataFrame, learned: np.ndarray) -> None:
-    """Set the cuts on the documents ``apart`` (``label``, ``text``).  They stand for
-    the ``learned`` ones of their class too, so that both classes keep their real
-    sizes.  The driver gets one row for each language and bin."""
-    binned = apart.mapInArrow(_bins(net, languages), "label INT, spoken STRING, bin INT")
+def log_odds(docs: DataFrame, net: Network, languages: LanguageModel, text: str = "text") -> DataFrame:
+    """``docs`` with the language and the network's log odds of each text; all that is
+    costly in a score, and small if the texts are left out."""
+    rows = docs.select("*", F.col(text).alias("_body"))
+    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema.fields[:-1])
+    return rows.mapInArrow(_odds(net, languages), f"{fields}, _spoken STRING, _odds DOUBLE")
+
+
+def set_cuts(net: Network, odds: DataFrame, apart: DataFrame, learned: np.ndarray) -> None:
+    """Set the cuts on the documents ``apart`` (``doc_id``, ``label``), whose log odds are
+    in ``odds``.  They stand for the ``learned`` ones of their class too, so that both
+    classes keep their real sizes.  The driver gets one row for each language and bin."""
+    bins = F.bround(F.greatest(F.least("_odds", F.lit(30.0)), F.lit(-30.0)) * STEPS).cast("int")
+    binned = odds.select("doc_id", F.col("_spoken").alias("spoken"), bins.alias("bin")).join(apart, "doc_id")
     count = lambda k: F.sum((F.col("label") == k).cast("double"))
     counts = binned.groupBy("spoken", "bin").agg(count(0).alias("clean"), count(1).alias("toxic")).orderBy("spoken", "bin").toArrow()
     logits = counts["bin"].to_numpy() / STEPS
@@ -168,53 +173,61 @@ def set_cuts(net: Network, languages: LanguageModel, apart: DataFrame, learned:
             net.cuts[str(language)] = best_cut(logits[own], *(x[own] for x in sizes))
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", max_examples: int = MAX_EXAMPLES) -> tuple[Network | None, LanguageModel | None]:
-    """Learn from up to ``max_examples`` documents of each class, chosen by a hash of
-    their ids from four fifths of the labelled ones, and set the cuts on all others.
-    The driver holds this sample only."""
+def with_scores(odds: DataFrame, net: Network) -> DataFrame:
+    """``score`` (0 to 1, with every language's cut at 0.3) and ``predicted`` from the log odds."""
+    cuts = F.create_map(*[F.lit(x) for language, cut in net.cuts.items() if language for x in (language, float(cut))]) if len(net.cuts) > 1 else None
+    cut = F.lit(float(net.cuts[""])) if cuts is None else F.coalesce(cuts[F.col("_spoken")], F.lit(float(net.cuts[""])))
+    shifted = F.greatest(F.least(F.col("_odds") - cut + float(np.log(CUT / (1 - CUT))), F.lit(30.0)), F.lit(-30.0))
+    return odds.withColumn("score", 1 / (1 + F.exp(-shifted))).withColumn("predicted", (F.col("score") >= CUT).cast("int")).drop("_spoken", "_odds")
+
+
+def _without_scores(docs: DataFrame) -> DataFrame:
+    return docs.select(*[c for c in docs.columns if c.lower() not in ("score", "predicted", "_spoken", "_odds", "_body")])
+
+
+def fit_and_score(docs: DataFrame, labels: DataFrame, rows: DataFrame, label: str = "toxic", max_examples: int = MAX_EXAMPLES) -> tuple[Network | None, LanguageModel | None, DataFrame]:
+    """The network, the languages and ``rows`` with their scores.
+
+    Learns from up to ``max_examples`` documents of each class, chosen by a hash of
+    their ids from four fifths of the labelled ones; the driver holds this sample only.  All other labelled ones
+    set the cuts.  ``rows`` has ``doc_id`` and ``text`` of all ``docs``: each text is gone through
+    once, and the labels meet its log odds, not the text."""
     chosen = labels.select("doc_id", F.col(label).cast("int").alias("label")).where("doc_id IS NOT NULL AND label IN (0, 1)").distinct()
     to_learn = chosen.where(F.pmod(F.xxhash64("doc_id", F.lit("apart")), F.lit(5)) != 0)
     classes = [to_learn.where(F.col("label") == k).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples) for k in (0, 1)]
     sample = stored(classes[0].unionByName(classes[1]), "toxicity-labels")
-    texts = stored(docs.select("doc_id", "text", "lang").join(sample, "doc_id").select("label", "text", "lang"), "toxicity-sample")
+    # At most ``max_examples`` ids of each class: broadcast, so that no text is shuffled.
+    texts = stored(docs.select("doc_id", "text", "lang").join(F.broadcast(sample), "doc_id").select("label", "text", "lang"), "toxicity-sample")
     found = texts.mapInArrow(_examples, "label INT, words ARRAY<INT>, text STRING, lang STRING").select("label", "words").toArrow()
     truth = found["label"].to_numpy()
     if len(np.unique(truth)) < 2:
-        return None, None
+        return None, None, _without_scores(rows).select("*", F.lit(0.0).alias("score"), F.lit(0).alias("predicted")).drop("text")
     words = [w.values.to_numpy(zero_copy_only=False).astype(np.int32) for w in found["words"]]
     order = np.array(sorted(range(len(words)), key=lambda i: words[i].tobytes()))
     net = train([words[i] for i in order], truth[order].astype(np.float32))
     languages = fit_languages(texts)
+    odds = stored(log_odds(_without_scores(rows), net, languages).drop("text"), "toxicity-odds")
     others = chosen.join(sample.select("doc_id"), "doc_id", "left_anti")
-    set_cuts(net, languages, docs.select("doc_id", "text").join(others, "doc_id").select("label", "text"), np.bincount(truth, minlength=2))
-    return net, languages
+    set_cuts(net, odds, others, np.bincount(truth, minlength=2))
+    return net, languages, with_scores(odds, net)
 
 
-def _scores(net: Network, languages: LanguageModel):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            scores = []
-            for text in batch.column(batch.num_columns - 1):
-                body = text.as_py()
-                scores.append(net.score(net.logit(word_buckets(body)), languages.predict(body)[0]))
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(scores, pa.float64())], [*batch.schema.names[:-1], "score"])
-
-    return run
+def fit_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", max_examples: int = MAX_EXAMPLES) -> tuple[Network | None, LanguageModel | None]:
+    """Learn to score other documents, see :func:`fit_and_score`."""
+    return fit_and_score(docs, labels, docs.select("doc_id", "text"), label, max_examples)[:2]
 
 
 def score_toxicity(docs: DataFrame, net: Network | None, languages: LanguageModel | None, text: str = "text") -> DataFrame:
     """``docs`` with ``score`` (0 to 1) and ``predicted`` (1 from 0.3 on); columns of
     the same name are replaced."""
-    own = [c for c in docs.columns if c.lower() not in ("score", "predicted")]
+    own = _without_scores(docs)
     if net is None:
-        return docs.select(*own, F.lit(0.0).alias("score"), F.lit(0).alias("predicted"))
-    rows = docs.select(*own, F.col(text).alias("_body"))
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema.fields[:-1])
-    return rows.mapInArrow(_scores(net, languages), f"{fields}, score DOUBLE").withColumn("predicted", (F.col("score") >= CUT).cast("int"))
+        return own.select("*", F.lit(0.0).alias("score"), F.lit(0).alias("predicted"))
+    return with_scores(log_odds(own, net, languages, text), net)
 
 
 def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     """Toxicity of every document, learned from three quarters of the labels."""
     docs = read_table(spark, root, "documents")
-    net, languages = fit_toxicity(docs, read_table(spark, root, "labels").where(~held_out(F.col("doc_id"))))
-    return score_toxicity(docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "text"), net, languages).drop("text")
+    known = read_table(spark, root, "labels").where(~held_out(F.col("doc_id")))
+    return fit_and_score(docs, known, docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "text"))[2]
