@@ -58,3 +58,14 @@ def test_names_that_open_sentences_are_placeholders():
     item = "Maria bought 5 pears. Maria gave 3 of them to a friend. Maria then ate what was left of them at home."
     assert template(item)[0].tolist() == template(item.replace("Maria", "Jean Luc"))[0].tolist()
     assert overlap(template(item.replace("Maria", "Jean Luc")), template(item)) == (1.0, 2)
+
+
+def test_short_items_are_found_whole(spark, documents):
+    """Made-up short questions; other numbers make another question."""
+    short = spark.createDataFrame([(1, "What is 7 plus 12?"), (2, "Who is the mayor of Lower Wexton?"), (3, "Why not?")], "item_id LONG, text STRING")
+    docs = documents([
+        (1, "Quiz: what is 7 plus 12? Nineteen"), (2, "what is 8 plus 12?"), (3, "Who is the Mayor of lower Wexton Maria Jones asked"),
+        (4, "Why not? Who is the mayor of Lower Town?"), (5, None), (6, "What is 7 plus 12? " * 2000),
+    ])
+    assert sorted((r.doc_id, r.item_id) for r in benchmark_leaks(docs, short).collect()) == [(1, 1), (3, 2), (6, 1)]
+    assert sorted(r.doc_id for r in drop_leaks(docs, short).collect()) == [2, 4, 5]

@@ -6,8 +6,10 @@ all other words lose punctuation.  Every capitalised word counts as a name, as o
 opens a sentence may be one.
 
 1. All 8-token template windows of a document are looked up among those of the
-   benchmark, so a few changed words leave enough to find an item by.  Items shorter
-   than a window are no evidence of a leak and are left out.
+   benchmark, so a few changed words leave enough to find an item by.  Items with a shorter
+   template are looked up whole, word for word: other numbers or names in so few words
+   make another question.  Items of under five words are phrases that any text may
+   have, no evidence of a leak, and are left out.
 2. The documents found are laid against the items they share a window with.  Words may
    have been put in or left out, so the matching stretches are added up in order.  An
    item has leaked if most of its template is there, and its slots were filled
@@ -33,6 +35,7 @@ from waybill.llm.hashing import mix, window_hashes, word_bounds, word_hashes
 WINDOW = 8
 MIN_SHARE = 0.7  # of an item's template tokens
 MIN_PLAIN = 6  # tokens found that are no placeholders, or open a sentence unchanged
+MIN_WORDS = 5  # of an item with a short template
 JUMP = 2  # matching tokens that a stretch at another offset has to outweigh
 # Units of measure and currencies that may follow a number.
 UNITS = """
@@ -80,25 +83,52 @@ def template(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     return tokens[at], np.add.reduceat(mix(values), at)
 
 
-def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        ids, hashes = [], []
-        for key, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-            windows = window_hashes(template(text.as_py())[0], WINDOW)
-            if len(windows):
-                found = np.unique(windows)
-                ids.append(np.full(len(found), key, dtype=np.int64))
-                hashes.append(found.view(np.int64))
-        if ids:
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in (ids, hashes)], ["text_id", "window"])
+def words_of(text: str | None) -> np.ndarray:
+    """The hashes of all words in small letters."""
+    return word_hashes(*word_bounds((text or "").lower().encode("utf-8", "surrogatepass"), _BREAKS))
+
+
+def whole(words: np.ndarray, size: int) -> np.ndarray:
+    """Every ``size`` words in a row; unlike any window of a template."""
+    return mix(window_hashes(words, size) ^ np.uint64(size))
+
+
+def is_short(tokens: np.ndarray) -> bool:
+    return len(tokens) < WINDOW
+
+
+def _anchors(sizes: list[int]):
+    """The windows of each text, and its words in a row by the ``sizes`` of short items."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, hashes = [], []
+            for key, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+                body = text.as_py()
+                windows = [window_hashes(template(body)[0], WINDOW)]
+                if sizes:
+                    words = words_of(body)
+                    windows += [whole(words, size) for size in sizes]
+                found = np.unique(np.concatenate(windows))
+                if len(found):
+                    ids.append(np.full(len(found), key, dtype=np.int64))
+                    hashes.append(found.view(np.int64))
+            if ids:
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in (ids, hashes)], ["text_id", "window"])
+
+    return run
 
 
 def _item_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The windows to find an item by; ``size`` is the number of words of a short one."""
     for batch in batches:
         for key, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-            found = np.unique(window_hashes(template(text.as_py())[0], WINDOW))
-            if len(found) >= 1:
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(found), key, dtype=np.int64)), pa.array(found.view(np.int64))], ["item_text_id", "window"])
+            tokens, words = template(text.as_py())[0], words_of(text.as_py())
+            short = is_short(tokens)
+            found = np.unique(window_hashes(tokens, WINDOW)) if not short else whole(words, len(words)) if len(words) >= MIN_WORDS else tokens[:0]
+            if len(found):
+                columns = np.full(len(found), key, dtype=np.int64), found.view(np.int64), np.full(len(found), len(words) if short else 0, dtype=np.int32)
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["item_text_id", "window", "size"])
 
 
 def aligned(document: np.ndarray, item: np.ndarray, shift: int, reach: int) -> tuple[np.ndarray, np.ndarray]:
@@ -178,7 +208,13 @@ def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for doc, key, body, items in zip(*(batch.column(i).to_pylist() for i in range(4))):
             document = template(body)
             for item in items:
-                if found := overlap(document, template(item["text"])):
+                own = template(item["text"])
+                if is_short(own[0]):
+                    words = words_of(item["text"])
+                    found = (1.0, 0) if np.isin(whole(words, len(words)), whole(words_of(body), len(words))).all() else None
+                else:
+                    found = overlap(document, own)
+                if found:
                     rows.append((doc, key, item["item"], *found))
         if rows:
             yield pa.RecordBatch.from_arrays(
@@ -192,8 +228,10 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id
     a document; ``text_id`` tells rows of the same id apart."""
     texts = docs.select(F.col(doc_id).alias("doc_id"), text_id(F.col(text)).alias("text_id"), F.col(text).alias("body"))
     items = benchmark.select(F.col(item_id).alias("item"), text_id(F.col(item_text)).alias("item_text_id"), F.col(item_text).alias("text")).distinct()
-    index = stored(items.select("item_text_id", "text").mapInArrow(_item_windows, "item_text_id LONG, window LONG"), "benchmark-windows")
-    anchors = texts.select("text_id", "body").mapInArrow(_anchors, "text_id LONG, window LONG")
+    index = stored(items.select("item_text_id", "text").mapInArrow(_item_windows, "item_text_id LONG, window LONG, size INT"), "benchmark-windows")
+    # One number for each length of short items.
+    sizes = sorted(row["size"] for row in index.where("size > 0").select("size").distinct().collect())
+    anchors = texts.select("text_id", "body").mapInArrow(_anchors(sizes), "text_id LONG, window LONG")
     shared = stored(anchors.join(index, "window").select("text_id", "item_text_id").distinct(), "benchmark-candidates")
     found = shared.join(items, "item_text_id").groupBy(F.col("text_id").alias("_text_id")).agg(F.collect_list(F.struct("item", "text")).alias("items"))
     rows = texts.join(stored(found, "benchmark-items"), F.col("text_id") == F.col("_text_id")).select("doc_id", "text_id", "body", "items")
