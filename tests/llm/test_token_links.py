@@ -9,8 +9,8 @@ from collections import Counter, defaultdict
 import sentencepiece
 from tokenizers import Tokenizer
 
-from waybill.llm.token_links import byte_letters, link_tokenizers
-from waybill.llm.tokens import tokenizer_file
+from waybill.llm.token_links import link_tokenizers
+from waybill.llm.tokens import byte_letters, tokenizer_file
 
 
 def _plain(texts: dict) -> tuple[dict, Counter]:

@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waybill.llm.corpus import read_table, stored
-from waybill.llm.tokens import gather, tokenizer_file
+from waybill.llm.tokens import byte_letters, gather, tokenizer_file
 
 BLOCK = 4096  # documents
 BLOCK_WORDS = 500_000
@@ -41,14 +41,6 @@ BETWEEN = re.compile(r"(?<=\S) (?=\S)")
 COUNTS = ["n_a", "n_b", "n_groups", "n_links"]
 
 
-def byte_letters() -> dict[str, int]:
-    """The letter by which byte-level vocabularies write each byte: printable characters
-    stand for themselves, the others for letters from 256 on."""
-    plain = [b for b in range(256) if 33 <= b <= 126 or (161 <= b and b != 173)]
-    others = [b for b in range(256) if b not in plain]
-    return {**{chr(b): b for b in plain}, **{chr(256 + i): b for i, b in enumerate(others)}}
-
-
 class Strings:
     """Byte strings by number, kept in one array."""
 

@@ -9,13 +9,17 @@ numpy passes, faster than the tokenizer itself.  The table is emptied when it wo
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Callable, Iterator, Sequence
 from functools import lru_cache
 from itertools import chain
 
 import numpy as np
 
-MAX_WORDS = 1_000_000
+MAX_WORDS = 700_000
+TOGETHER = 20_000  # words tokenized in one call
+# A word of Latin letters, with any punctuation but apostrophes behind it.
+PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -29,6 +33,14 @@ def gather(pool: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndar
     return pool[np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + lengths, lengths)]
 
 
+def byte_letters() -> dict[str, int]:
+    """The letter by which byte-level vocabularies write each byte: printable characters
+    stand for themselves, the others for letters from 256 on."""
+    plain = [b for b in range(256) if 33 <= b <= 126 or (161 <= b and b != 173)]
+    others = [b for b in range(256) if b not in plain]
+    return {**{chr(b): b for b in plain}, **{chr(256 + i): b for i, b in enumerate(others)}}
+
+
 class WordIds:
     """Ids of words, kept in one array that grows by doubling."""
 
@@ -63,13 +75,40 @@ class WordIds:
         if len(self.number) + len(new) > MAX_WORDS:
             self.clear()
             new = {w for words in cut for w in words}
-        if new:
-            self.learn(list(new))
+        new = list(new)
+        for first in range(0, len(new), TOGETHER):
+            self.learn(new[first : first + TOGETHER])
         for words in cut:
             numbers = np.fromiter(map(self.number.__getitem__, words), dtype=np.int64, count=len(words))
             yield gather(self.pool, self.starts[numbers], self.lengths[numbers])
 
 
+def _word_encoder(tokenizer) -> Callable[[Sequence[str]], list[list[int]]]:
+    """Ids of single words.
+
+    Most words need none of the general treatment of texts: their letters in small form can
+    go straight to the vocabulary's merges, which takes half the time.  That is done if the
+    tokenizer treats a few such words so."""
+    general = lambda words: [e.ids for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+    letters = str.maketrans({byte: letter for letter, byte in byte_letters().items()})
+    tails: dict[str, list[int]] = {"": []}
+
+    def plain(word: str, tail: str) -> list[int]:
+        if tail not in tails:
+            if len(tails) > 10_000:
+                tails.clear()
+            tails[tail] = general([tail])[0] if tail else []
+        return [t.id for t in tokenizer.model.tokenize(word.lower().encode("utf-8").decode("latin-1").translate(letters))] + tails[tail]
+
+    def encode(words: Sequence[str]) -> list[list[int]]:
+        found = [PLAIN.fullmatch(w) for w in words]
+        others = iter(general([w for w, m in zip(words, found) if m is None]))
+        return [plain(*m.groups()) if m else next(others) for m in found]
+
+    samples = ["The", "STRASSE,", "Größe.", "été...", "ÀÿÞ", "internationalisation", "a!?"]
+    return encode if [plain(*PLAIN.fullmatch(w).groups()) for w in samples] == general(samples) else general
+
+
 @lru_cache(maxsize=2)
 def word_tokenizer(path: str) -> Callable[[Sequence[str]], Iterator[np.ndarray]]:
     """Ids of texts by a tokenizer that drops white space, without special tokens added.
@@ -80,4 +119,4 @@ def word_tokenizer(path: str) -> Callable[[Sequence[str]], Iterator[np.ndarray]]
 
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_file(path)
-    return WordIds(lambda words: [e.ids for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)]).ids
+    return WordIds(_word_encoder(tokenizer)).ids
