@@ -22,8 +22,9 @@ def test_every_id_in_one_piece_and_no_padding(spark, documents):
     tokenizer = Tokenizer.from_file(tokenizer_file("word_bpe_49k.json"))
     found, filled = defaultdict(list), defaultdict(list)
     for p in pieces.collect():
-        assert len(p.ids) == p.length
-        found[p.doc_id].append((p.start, p.ids, p.doc_tokens))
+        ids = np.frombuffer(p.ids, "<u2").tolist()
+        assert len(ids) == p.length
+        found[p.doc_id].append((p.start, ids, p.doc_tokens))
         filled[p.sequence_id].append((p.offset, p.length))
     assert len(found) == len(rows) - 1
     for doc_id, text in rows:
@@ -31,14 +32,14 @@ def test_every_id_in_one_piece_and_no_padding(spark, documents):
         copies = 2 if doc_id == 7000 else 1
         parts = sorted(found[doc_id])
         assert sum(len(p[1]) for p in parts) == copies * len(ids) and {p[2] for p in parts} == {len(ids)}
-        assert all(list(p[1]) == ids[p[0] : p[0] + len(p[1])] for p in parts)
+        assert all(p[1] == ids[p[0] : p[0] + len(p[1])] for p in parts)
     short = 0
     for parts in filled.values():
         ends = [o + n for o, n in sorted(parts)]
         assert [o for o, _ in sorted(parts)] == [0, *ends[:-1]] and ends[-1] & (ends[-1] - 1) == 0
         short += ends[-1] < WINDOW
     assert short <= WINDOW.bit_length()
-    assert {len(r.ids) for r in sequences(pieces).collect()} <= {1, 2, 4, 8, 16, 32, 64}
+    assert {len(r.ids) // 2 for r in sequences(pieces).collect()} <= {1, 2, 4, 8, 16, 32, 64}
 
 
 def test_least_squares_find_an_exact_packing():

@@ -14,6 +14,9 @@ The plan is made on the driver from one number for each length, whatever the siz
 its place from its length and its rank among the pieces of that length, so no task sees more than its
 own rows, and a length that many documents share is ranked in many tasks.
 
+Ids are written as little-endian unsigned numbers of two bytes each, as training loaders read them from disk;
+vocabularies of more than 65,536 ids need four.
+
 Null texts count as empty; every document ends with the token ``end``, so each has a piece.  Columns of the
 documents other than the id and the text are ignored.
 """
@@ -151,16 +154,20 @@ class Plan:
         return parts
 
 
-def _pieces(path: str, window: int, end: int):
+def _pieces(path: str, window: int, end: int, width: int):
     def cut(ids: pa.Array, texts: list[str]) -> pa.RecordBatch:
-        found = [np.append(own, end).astype(np.int32) for own in word_tokenizer(path)(texts)]
+        found = [np.append(own, end) for own in word_tokenizer(path)(texts)]
         totals = np.fromiter(map(len, found), np.int64, len(found))
         number = -(-totals // window)
         owner = np.repeat(np.arange(len(found)), number)
         start = (np.arange(len(owner)) - np.repeat(np.cumsum(number) - number, number)) * window
         length = np.minimum(totals[owner] - start, window).astype(np.int32)
-        lists = pa.ListArray.from_arrays(np.concatenate(([0], np.cumsum(length))).astype(np.int32), np.concatenate(found))
-        return pa.RecordBatch.from_arrays([ids.take(pa.array(owner)), pa.array(totals[owner]), pa.array(start), pa.array(length), lists], PIECE)
+        written = np.concatenate(found)
+        if int(written.max()) >> 8 * width:
+            raise ValueError(f"ids of this vocabulary need more than {width} bytes")
+        ends = np.concatenate(([0], np.cumsum(length) * width)).astype(np.int32)
+        packed = pa.Array.from_buffers(pa.binary(), len(length), [None, pa.py_buffer(ends), pa.py_buffer(written.astype(f"<u{width}"))])
+        return pa.RecordBatch.from_arrays([ids.take(pa.array(owner)), pa.array(totals[owner]), pa.array(start), pa.array(length), packed], PIECE)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -193,12 +200,12 @@ def _places(plan: Plan):
     return run
 
 
-def pack_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", tokenizer: str | None = None, window: int = WINDOW, end: int = END) -> DataFrame:
+def pack_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", tokenizer: str | None = None, window: int = WINDOW, end: int = END, id_bytes: int = 2) -> DataFrame:
     """Every piece of every document with its place: ``(doc_id, start, length, ids, doc_tokens,
     sequence_id, offset)``.  The pieces of a sequence fill it without a gap from offset 0."""
     path = tokenizer or tokenizer_file("word_bpe_49k.json")
     id_type = docs.schema[doc_id].dataType.simpleString()
-    cut = docs.select(doc_id, text).mapInArrow(_pieces(path, window, end), f"doc_id {id_type}, doc_tokens BIGINT, start BIGINT, length INT, ids ARRAY<INT>")
+    cut = docs.select(doc_id, text).mapInArrow(_pieces(path, window, end, id_bytes), f"doc_id {id_type}, doc_tokens BIGINT, start BIGINT, length INT, ids BINARY")
     # Stored, as the pieces' numbers must stay the same.
     pieces = stored(cut.withColumn("piece", F.monotonically_increasing_id()), "token-pieces")
     counts = np.zeros(window + 1, dtype=np.int64)
@@ -212,7 +219,7 @@ def pack_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         "doc_id",
         (F.col("start") + F.col("skip")).alias("start"),
         F.col("part").alias("length"),
-        F.slice("ids", (F.col("skip") + 1).cast("int"), F.col("part").cast("int")).alias("ids"),
+        F.substring("ids", (F.col("skip") * id_bytes + 1).cast("int"), (F.col("part") * id_bytes).cast("int")).alias("ids"),
         "doc_tokens", "sequence_id", "offset",
     )
 
@@ -220,18 +227,18 @@ def pack_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 def sequences(pieces: DataFrame) -> DataFrame:
     """The packed sequences: ``(sequence_id, ids)``; each fits in a row."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "ids")))
-    return pieces.groupBy("sequence_id").agg(F.flatten(F.transform(parts, lambda p: p["ids"])).alias("ids"))
+    return pieces.groupBy("sequence_id").agg(F.aggregate(parts, F.lit(b""), lambda ids, p: F.concat(ids, p["ids"])).alias("ids"))
 
 
 def _checksums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        sums = [zlib.crc32(ids.values.to_numpy().astype("<u4").tobytes()) for ids in batch.column("ids")]
+        sums = [zlib.crc32(np.frombuffer(ids, "<u2").astype("<u4")) for ids in batch.column("ids").to_pylist()]
         names = [n if n != "ids" else "ids_crc32" for n in batch.schema.names]
         yield pa.RecordBatch.from_arrays([c if n != "ids_crc32" else pa.array(sums, pa.int64()) for n, c in zip(names, batch.columns)], names)
 
 
 def packed_pieces(spark: SparkSession, root: str) -> DataFrame:
-    """The pieces of all documents, with a checksum in place of their ids."""
+    """The pieces of all documents, with a checksum of their ids as numbers of four bytes."""
     pieces = pack_documents(read_table(spark, root, "documents"))
     columns = [f"{f.name} {f.dataType.simpleString()}" if f.name != "ids" else "ids_crc32 BIGINT" for f in pieces.schema]
     return pieces.mapInArrow(_checksums, ", ".join(columns))

@@ -8,6 +8,7 @@ numpy passes, faster than the tokenizer itself.  The table is emptied when it wo
 
 from __future__ import annotations
 
+import gc
 import os
 import re
 from collections.abc import Callable, Iterator, Sequence
@@ -54,7 +55,14 @@ class WordIds:
         self.used = 0
 
     def learn(self, words: list[bytes]) -> None:
-        found = self.encode([w.decode("utf-8") for w in words])
+        # No cycles arise here, but searching all words for some takes a fifth of the time.
+        collects = gc.isenabled()
+        gc.disable()
+        try:
+            found = self.encode([w.decode("utf-8") for w in words])
+        finally:
+            if collects:
+                gc.enable()
         lengths, first = np.fromiter(map(len, found), np.int64, len(found)), len(self.number)
         last, used = first + len(words), self.used + int(lengths.sum())
         while used > len(self.pool):
