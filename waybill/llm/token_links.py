@@ -35,8 +35,8 @@ from waybill.llm.corpus import read_table, stored
 from waybill.llm.tokens import byte_letters, gather, tokenizer_file
 
 BLOCK = 4096  # documents
-BLOCK_WORDS = 500_000
-MAX_WORDS = 400_000  # distinct ones that a task remembers
+BLOCK_WORDS = 250_000
+MAX_WORDS = 600_000  # distinct ones that a task remembers
 BETWEEN = re.compile(r"(?<=\S) (?=\S)")
 COUNTS = ["n_a", "n_b", "n_groups", "n_links"]
 
