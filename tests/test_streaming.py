@@ -252,17 +252,3 @@ def test_hourly_windows_do_not_depend_on_file_order(spark, newest_first):
         land(i)
         got = jobs.hourly_hub_scans(spark, incoming, f"{work}/out", f"{work}/cp", drain=last)
     assert assert_same_rows(got, duck(root), HOURLY_SQL) > 0
-
-
-def test_merged_table_survives_replays_and_compaction(spark):
-    from pyspark.sql import functions as F
-    from pyspark.sql.types import StructType
-
-    from waybill.streaming.merged import MergedTable
-
-    path = tempfile.mkdtemp(prefix="waybill-merged-", dir="/tmp")
-    table = MergedTable(spark, path, StructType.fromDDL("k STRING, v BIGINT"), lambda df: df.groupBy("k").agg(F.sum("v").alias("v")), compact_every=2)
-    for batch_id in (0, 0, 1, 1, 2, 2):  # every batch is replayed once
-        table.append(spark.createDataFrame([("a", 10**batch_id), (None, 1)], "k STRING, v BIGINT"), batch_id)
-    assert table.version() == 1
-    assert {r.k: r.v for r in table.rows().collect()} == {"a": 111, None: 3}

@@ -1,2 +1 @@
-"""Streaming jobs over file feeds: foreachBatch handlers with idempotent,
-order-independent merges into parquet tables."""
+"""Streaming jobs over file feeds; Spark keeps their state and progress."""

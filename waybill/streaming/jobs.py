@@ -1,302 +1,87 @@
 """Streaming jobs over the scan, failure and partner-message feeds.
 
-Each job is a ``foreachBatch`` handler over a file stream.  Results do not depend on
-arrival order or batch sizes: every batch only appends its own rows, and readers merge
-them.  Where a result is final only after a delay (hourly windows, 72-hour recovery,
-sessions), each run ends by emitting what the ingest clock (the greatest ingest time
-seen) has closed; rows that arrive later still lead to a corrected result.  ``drain``
-emits the rest once the input is known to be complete.
+Spark keeps all state: running aggregates, seen ids and open joins live in its state
+store, and progress in the checkpoint.  No watermark drops rows, because files may arrive
+in any order and the results must not depend on it; the state grows with the number of
+keys and ids instead, on the executors' disks.
+
+Where a result is final only after a delay (hourly windows, 72-hour recovery, sessions),
+a run returns what the ingest clock, the greatest ingest time seen, has closed.  Rows
+that arrive later still correct it.  With ``drain`` the input is taken to be complete and
+the rest is returned too.
 """
 
 from __future__ import annotations
 
-import datetime as _dt
-
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from waybill.config import MILESTONES
+from waybill.functions.text import prefix_before
 from waybill.operators.aggregates import milestone_columns
-from waybill.plans.history import scan_sessions
+from waybill.plans.history import EVENT_COLUMNS, scan_sessions
 from waybill.plans.push import is_key_event
-from waybill.functions.text import prefix_before
-from waybill.functions.time import ntz
-from waybill.schemas import table_schema
 from waybill.session import ensure_checkpoint_dir, scratch_path
-from waybill.streaming.merged import MergedTable
-from waybill.streaming.runner import file_pattern, read_stream, run_available
+from waybill.streaming.runner import append_available, file_pattern, read_stream, update_available
 
 # --------------------------------------------------------------------------
 # Clean event table
 
 
-def clean_events_schema() -> StructType:
-    return StructType([*table_schema("tracking_events").fields]).add("event_day", "date")
-
-
-class EventIngest:
-    """Appends each new event id once to a table partitioned by ``event_day``;
-    rows without an event time go to a per-batch quarantine."""
-
-    def __init__(self, spark: SparkSession, out: str):
-        self.spark = spark
-        self.events = f"{out}/events"
-        self.quarantine = f"{out}/quarantine"
-        self.schema = clean_events_schema()
-        spark.createDataFrame([], self.schema).write.mode("ignore").partitionBy("event_day").parquet(self.events)
-
-    def table(self) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(self.events)
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        clean = batch.where(F.col("time").isNotNull()).dropDuplicates(["id"]).withColumn("event_day", F.to_date("time"))
-        # The days present in one batch: a short list, used as a partition filter.
-        days = [r["event_day"] for r in clean.select("event_day").distinct().collect()]
-        if days:
-            stored = self.table().where(F.col("event_day").isin(days)).select("id")
-            fresh = clean.join(stored, "id", "left_anti")
-            fresh.write.mode("append").partitionBy("event_day").parquet(self.events)
-        batch.where(F.col("time").isNull()).write.mode("overwrite").parquet(f"{self.quarantine}/batch_id={batch_id}")
-
-
 def stream_tracking_events(spark: SparkSession, source: str, out: str, checkpoint: str, max_files: int | None = None) -> DataFrame:
-    ingest = EventIngest(spark, out)
-    run_available(read_stream(spark, source, "tracking_events", max_files), ingest, checkpoint)
-    return ingest.table()
+    """Append each new event id once to ``events``, partitioned by ``event_day``; rows
+    without an event time go to ``quarantine``."""
+    scans = read_stream(spark, source, "tracking_events", max_files)
+    append_available(scans.where("time IS NULL"), f"{out}/quarantine", f"{checkpoint}/quarantine")
+    clean = scans.where("time IS NOT NULL").dropDuplicates(["id"]).select(*EVENT_COLUMNS, F.to_date("time").alias("event_day"))
+    return append_available(clean, f"{out}/events", f"{checkpoint}/events", ["event_day"])
 
 
 # --------------------------------------------------------------------------
-# Latest status per key
-
+# Latest status and milestones per key
 
-def latest_schema() -> StructType:
-    return StructType.fromDDL("shard_key STRING, status STRING, created_at TIMESTAMP_NTZ, id BIGINT")
 
+def stream_latest_status(spark: SparkSession, source: str, out: str, checkpoint: str, max_files: int | None = None) -> DataFrame:
+    scans = read_stream(spark, source, "tracking_events", max_files)
+    latest = scans.groupBy("shard_key").agg(F.max(F.struct("created_at", "id", "status")).alias("m"))
+    return update_available(latest.select("shard_key", "m.status", "m.created_at", "m.id"), ["shard_key"], out, checkpoint)
 
-def _latest(df: DataFrame) -> DataFrame:
-    m = df.groupBy("shard_key").agg(F.max(F.struct("created_at", "id", "status")).alias("m"))
-    return m.select("shard_key", F.col("m.status").alias("status"), F.col("m.created_at").alias("created_at"), F.col("m.id").alias("id"))
 
-
-def stream_latest_status(
-    spark: SparkSession, source: str, out: str, checkpoint: str, max_files: int | None = None
-) -> DataFrame:
-    target = MergedTable(spark, f"{out}/latest", latest_schema(), _latest)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        target.append(_latest(batch), batch_id)
-
-    run_available(read_stream(spark, source, "tracking_events", max_files), handle, checkpoint)
-    return target.rows()
+def stream_milestone_times(spark: SparkSession, source: str, out: str, checkpoint: str, max_files: int | None = None) -> DataFrame:
+    scans = read_stream(spark, source, "tracking_events", max_files)
+    return update_available(scans.groupBy("shard_key").agg(*milestone_columns()), ["shard_key"], out, checkpoint)
 
 
 # --------------------------------------------------------------------------
-# Milestones per key
-
-
-def milestone_schema() -> StructType:
-    return StructType.fromDDL("shard_key STRING, " + ", ".join(f"{name} TIMESTAMP_NTZ" for name, _ in MILESTONES))
+# Hourly hub windows
 
 
-def _merge_milestones(df: DataFrame) -> DataFrame:
-    return df.groupBy("shard_key").agg(*[F.min(name).alias(name) for name, _ in MILESTONES])
+def hours(n: int) -> Column:
+    return F.make_dt_interval(hours=F.lit(n))
 
 
-def stream_milestone_times(
-    spark: SparkSession, source: str, out: str, checkpoint: str, max_files: int | None = None
+def hourly_hub_scans(
+    spark: SparkSession, source: str, out: str, checkpoint: str, max_files: int | None = None, drain: bool = True, max_delay_hours: int = 48
 ) -> DataFrame:
-    target = MergedTable(spark, f"{out}/milestones", milestone_schema(), _merge_milestones)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        target.append(batch.groupBy("shard_key").agg(*milestone_columns()), batch_id)
-
-    run_available(read_stream(spark, source, "tracking_events", max_files), handle, checkpoint)
-    return target.rows()
-
-
-# --------------------------------------------------------------------------
-# Ingest clock
-
-
-class Clock:
-    """The greatest ingest time seen so far.
-
-    Each batch writes the running maximum under
-    ``gen=<batch_id // 1000>/batch_id=<n>`` (overwritten if the batch is
-    replayed).  Reading the clock before batch ``n`` lists only the newest
-    generation folder (or the one before it at a generation boundary), so the
-    cost stays flat however long the stream runs.
-    """
-
-    GENERATION = 1000
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path
-        self.schema = StructType.fromDDL("clock TIMESTAMP_NTZ, batch_id BIGINT")
-
-    def _generation(self, gen: int):
-        try:
-            return self.spark.read.schema(self.schema).parquet(f"{self.path}/gen={gen}")
-        except AnalysisException:
-            return None
-
-    def value(self, before_batch: int | None = None) -> _dt.datetime | None:
-        """The clock after the batches before ``before_batch`` (all when None)."""
-        if before_batch is None:
-            try:
-                full = StructType.fromDDL("clock TIMESTAMP_NTZ, gen BIGINT, batch_id BIGINT")
-                return self.spark.read.schema(full).parquet(self.path).agg(F.max("clock")).first()[0]
-            except AnalysisException:
-                return None
-        if before_batch == 0:
-            return None
-        gen = (before_batch - 1) // self.GENERATION
-        df = self._generation(gen)
-        if df is None:
-            return None
-        return df.where(F.col("batch_id") < before_batch).agg(F.max("clock")).first()[0]
-
-    def advance(self, times: DataFrame, column: str, batch_id: int) -> tuple[_dt.datetime | None, _dt.datetime | None]:
-        """Record the running maximum after the batch; returns the clock (before, after)."""
-        before = self.value(batch_id)
-        latest = times.agg(F.max(column)).first()[0]
-        after = before if latest is None else (latest if before is None else max(before, latest))
-        gen = batch_id // self.GENERATION
-        self.spark.createDataFrame([(after,)], "clock TIMESTAMP_NTZ").write.mode("overwrite").parquet(
-            f"{self.path}/gen={gen}/batch_id={batch_id}"
-        )
-        return before, after
-
-
-# --------------------------------------------------------------------------
-# Hourly hub windows
-
-
-class HourlyHubScans:
     """Distinct scans per hub and clock hour of event time.
 
     A scan counts when it has a time and a location and was ingested at most
-    ``max_delay_hours`` after its time.  Counted ids are stored by window, so copies
-    in later batches are recognized.  A window is emitted once the ingest clock is past
-    its end plus the allowed delay.  Files may still arrive out of order: a window that
-    gains scans is emitted again, and as counts only grow, the greatest one is valid.
-    """
-
-    def __init__(self, spark: SparkSession, out: str, max_delay_hours: int = 48):
-        self.spark = spark
-        self.delay = max_delay_hours
-        self.counted = MergedTable(spark, f"{out}/counted", StructType.fromDDL("location STRING, window_start TIMESTAMP_NTZ, id BIGINT"), DataFrame.distinct)
-        self.clock = Clock(spark, f"{out}/clock")
-        self.final = f"{out}/final"
-        self.final_schema = StructType.fromDDL("location STRING, window_start TIMESTAMP_NTZ, window_end TIMESTAMP_NTZ, scans BIGINT")
-        spark.createDataFrame([], self.final_schema).write.mode("ignore").parquet(self.final)
-
-    def emitted(self) -> DataFrame:
-        final = self.spark.read.schema(self.final_schema).parquet(self.final)
-        return final.groupBy("location", "window_start", "window_end").agg(F.max("scans").alias("scans"))
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        on_time = batch.where(
-            F.col("time").isNotNull()
-            & F.col("location").isNotNull()
-            & (F.col("created_at") <= F.col("time") + F.make_dt_interval(hours=F.lit(self.delay)))
-        )
-        rows = on_time.select("location", F.date_trunc("hour", "time").cast("timestamp_ntz").alias("window_start"), "id").distinct()
-        self.counted.append(rows, batch_id)
-        self.clock.advance(batch, "created_at", batch_id)
-        batch.unpersist()
-
-    def emit(self, drain: bool = False) -> DataFrame:
-        """Emit the new and the corrected windows that are closed, or with ``drain``
-        all windows; returns everything emitted so far."""
-        ready = self.counted.rows()
-        clock = self.clock.value()
-        if clock is not None and not drain:
-            ready = ready.where(F.col("window_start") <= ntz(clock) - F.make_dt_interval(hours=F.lit(self.delay + 1)))
-        counts = ready.groupBy("location", "window_start").agg(F.count(F.lit(1)).alias("scans"))
-        counts = counts.withColumn("window_end", F.col("window_start") + F.expr("INTERVAL 1 HOUR"))
-        fresh = counts.join(self.emitted().drop("window_end"), ["location", "window_start", "scans"], "left_anti")
-        fresh.select(*self.final_schema.names).write.mode("append").parquet(self.final)
-        return self.emitted()
-
-
-def hourly_hub_scans(
-    spark: SparkSession, source: str, out: str, checkpoint: str, max_files: int | None = None, drain: bool = True
-) -> DataFrame:
-    """Process the scans available now; with ``drain`` (input complete), emit
-    every remaining window too.  Returns the emitted windows."""
-    job = HourlyHubScans(spark, out)
-    run_available(read_stream(spark, source, "tracking_events", max_files), job, checkpoint)
-    return job.emit(drain)
+    ``max_delay_hours`` after its time.  A window is returned once the ingest clock is
+    past its end plus that delay, when no scan can count any more."""
+    scans = read_stream(spark, source, "tracking_events", max_files)
+    on_time = scans.where(F.col("location").isNotNull() & (F.col("created_at") <= F.col("time") + hours(max_delay_hours)))
+    window = F.date_trunc("hour", "time").cast("timestamp_ntz").alias("window_start")
+    counts = on_time.dropDuplicates(["id"]).groupBy("location", window).agg(F.count("*").alias("scans"), F.max("created_at").alias("last_ingest"))
+    windows = update_available(counts, ["location", "window_start"], out, checkpoint).withColumn("window_end", F.col("window_start") + hours(1))
+    if not drain:
+        clock = windows.agg(F.max("last_ingest").alias("clock"))
+        windows = windows.join(F.broadcast(clock), F.col("window_end") + hours(max_delay_hours) < F.col("clock"))
+    return windows.select("location", "window_start", "window_end", "scans")
 
 
 # --------------------------------------------------------------------------
 # Failure recovery
 
 
-class FailureRecovery:
-    """Which creation failures were followed by a creation of the same tracking ID
-    within ``hours`` (earliest such creation).
-
-    A failure is emitted when it has recovered, or unmatched once its window is closed.
-    Should an earlier creation still arrive, it is emitted again, and the earliest one
-    is valid."""
-
-    def __init__(self, spark: SparkSession, out: str, hours: int = 72):
-        self.spark = spark
-        self.hours = hours
-        self.seen = MergedTable(spark, f"{out}/seen", StructType.fromDDL("kind STRING, id BIGINT, tracking_id STRING, at TIMESTAMP_NTZ"), DataFrame.distinct)
-        self.clock = Clock(spark, f"{out}/clock")
-        self.results = f"{out}/results"
-        self.result_schema = StructType.fromDDL("id BIGINT, tracking_id STRING, failed_at TIMESTAMP_NTZ, recovered_at TIMESTAMP_NTZ")
-        spark.createDataFrame([], self.result_schema).write.mode("ignore").parquet(self.results)
-
-    @staticmethod
-    def _earliest(df: DataFrame) -> DataFrame:
-        return df.groupBy("id", "tracking_id", "failed_at").agg(F.min("recovered_at").alias("recovered_at"))
-
-    def emitted(self) -> DataFrame:
-        return self._earliest(self.spark.read.schema(self.result_schema).parquet(self.results))
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        self.seen.append(batch.distinct(), batch_id)
-        self.clock.advance(batch, "at", batch_id)
-        batch.unpersist()
-
-    def emit(self, drain: bool = False) -> DataFrame:
-        """Emit the new and the corrected results that are known, or with ``drain``
-        those of all failures; returns everything emitted so far."""
-        seen = self.seen.rows()
-        failures = seen.where("kind = 'failure'").select("id", "tracking_id", F.col("at").alias("failed_at"))
-        created = seen.where("kind = 'created'").select(F.col("tracking_id").alias("created_id"), F.col("at").alias("recovered_at"))
-        deadline = F.col("failed_at") + F.make_dt_interval(hours=F.lit(self.hours))
-        in_time = (F.col("tracking_id") == F.col("created_id")) & F.col("recovered_at").between(F.col("failed_at"), deadline)
-        found = self._earliest(failures.join(created, in_time, "left"))
-        clock = self.clock.value()
-        if clock is not None and not drain:
-            found = found.where(F.col("recovered_at").isNotNull() | (deadline < ntz(clock)))
-        before = self.emitted().select(F.col("id").alias("known"), F.col("recovered_at").alias("known_at"))
-        fresh = found.join(before, (F.col("id") == F.col("known")) & F.col("recovered_at").eqNullSafe(F.col("known_at")), "left_anti")
-        fresh.write.mode("append").parquet(self.results)
-        return self.emitted()
-
-
-def failure_stream(spark: SparkSession, failures_source: str, created_source: str, max_files: int | None = None) -> DataFrame:
-    """Both feeds as one stream of ``(kind, id, tracking_id, at)``."""
-    f = read_stream(spark, failures_source, "creation_failures", max_files).select(
-        F.lit("failure").alias("kind"), "id", "tracking_id", F.col("created_at").alias("at")
-    )
-    c = read_stream(spark, created_source, "created_ids", max_files).select(
-        F.lit("created").alias("kind"), F.lit(None).cast("bigint").alias("id"), "tracking_id", F.col("created_at").alias("at")
-    )
-    return f.unionByName(c)
-
-
 def stream_failure_recovery(
     spark: SparkSession,
     failures_source: str,
@@ -305,68 +90,58 @@ def stream_failure_recovery(
     checkpoint: str,
     max_files: int | None = None,
     drain: bool = True,
+    within_hours: int = 72,
 ) -> DataFrame:
-    """Process both feeds as available now; with ``drain`` (input complete),
-    record every still-open failure as unmatched.  Returns the results."""
-    job = FailureRecovery(spark, out)
-    run_available(failure_stream(spark, failures_source, created_source, max_files), job, checkpoint)
-    return job.emit(drain)
+    """Which creation failures were followed by a creation of the same tracking ID
+    within ``within_hours``, and the earliest such creation.
+
+    The two feeds are joined as streams.  A failure is returned when it has recovered,
+    or unmatched once its hours have passed on the clock of the failure feed."""
+    failures = read_stream(spark, failures_source, "creation_failures", max_files).select("id", "tracking_id", F.col("created_at").alias("failed_at"))
+    created = read_stream(spark, created_source, "created_ids", max_files).select(F.col("tracking_id").alias("created_id"), F.col("created_at").alias("recovered_at"))
+    deadline = F.col("failed_at") + hours(within_hours)
+    in_time = (F.col("tracking_id") == F.col("created_id")) & F.col("recovered_at").between(F.col("failed_at"), deadline)
+    failed = append_available(failures, f"{out}/failures", f"{checkpoint}/failures")
+    matches = append_available(failures.join(created, in_time).select("id", "recovered_at"), f"{out}/recoveries", f"{checkpoint}/recoveries")
+    results = failed.join(matches.groupBy("id").agg(F.min("recovered_at").alias("recovered_at")), "id", "left")
+    if not drain:
+        clock = failed.agg(F.max("failed_at").alias("clock"))
+        results = results.join(F.broadcast(clock), F.col("recovered_at").isNotNull() | (deadline < F.col("clock")))
+    return results.select("id", "tracking_id", "failed_at", "recovered_at")
 
 
 # --------------------------------------------------------------------------
 # Scan sessions
 
 
-class ScanSessions:
-    """Activity sessions per booking key, kept exact as scans stream in.
-
-    Batches only store their scans; the sessions are worked out from all of them when
-    read, by day first, so that a busy key stays spread out.  A session is appended to
-    the closed feed once the ingest clock is past its end plus the gap plus
-    ``lateness_hours``, the time that scanners get to deliver.  The feed is not
-    corrected afterwards; the sessions themselves are exact however late a scan is.
-    """
-
-    def __init__(self, spark: SparkSession, out: str, gap_hours: int = 24, lateness_hours: int = 31 * 24):
-        self.spark = spark
-        self.gap = gap_hours
-        self.lateness = lateness_hours
-        self.scans = MergedTable(spark, f"{out}/scans", StructType.fromDDL("shard_key STRING, id BIGINT, time TIMESTAMP_NTZ"), DataFrame.distinct)
-        self.schema = StructType.fromDDL("shard_key STRING, session_start TIMESTAMP_NTZ, session_end TIMESTAMP_NTZ, scans BIGINT")
-        self.clock = Clock(spark, f"{out}/clock")
-        self.closed = f"{out}/closed"
-        spark.createDataFrame([], self.schema).write.mode("ignore").parquet(self.closed)
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        self.scans.append(batch.where(F.col("time").isNotNull()).select("shard_key", "id", "time").distinct(), batch_id)
-        self.clock.advance(batch, "created_at", batch_id)
-        batch.unpersist()
-
-    def sessions(self) -> DataFrame:
-        return scan_sessions(self.scans.rows(), self.gap).select(*self.schema.names)
-
-    def emit(self, drain: bool = False) -> DataFrame:
-        """Append the sessions that are closed, or with ``drain`` all, to the closed
-        feed; returns the exact sessions."""
-        ready = self.sessions()
-        clock = self.clock.value()
-        if clock is not None and not drain:
-            ready = ready.where(F.col("session_end") < ntz(clock) - F.make_dt_interval(hours=F.lit(self.gap + self.lateness)))
-        closed = self.spark.read.schema(self.schema).parquet(self.closed)
-        fresh = ready.join(closed, ["shard_key", "session_start"], "left_anti")
-        fresh.write.mode("append").parquet(self.closed)
-        return self.sessions()
-
-
 def stream_scan_sessions(
-    spark: SparkSession, source: str, out: str, checkpoint: str, max_files: int | None = None, drain: bool = True
+    spark: SparkSession,
+    source: str,
+    out: str,
+    checkpoint: str,
+    max_files: int | None = None,
+    drain: bool = True,
+    gap_hours: int = 24,
+    lateness_hours: int = 31 * 24,
 ) -> DataFrame:
-    """Process the scans available now; with ``drain`` (input complete), emit
-    every remaining session as closed.  Returns the exact sessions table."""
-    job = ScanSessions(spark, out)
-    run_available(read_stream(spark, source, "tracking_events", max_files), job, checkpoint)
-    return job.emit(drain)
+    """Activity sessions per booking key, exact however late a scan is.
+
+    The stream only stores the scans; sessions are worked out from all of them, by day
+    first, so that a busy key stays spread out.  A session is appended to the ``closed``
+    feed once the ingest clock is past its end plus the gap plus ``lateness_hours``, the
+    time that scanners get to deliver, or with ``drain`` at once.  The feed is not
+    corrected afterwards."""
+    scans = read_stream(spark, source, "tracking_events", max_files).where("time IS NOT NULL").select("shard_key", "id", "time", "created_at")
+    stored = append_available(scans, f"{out}/scans", f"{checkpoint}/scans")
+    sessions = scan_sessions(stored.drop("created_at").distinct(), gap_hours).select("shard_key", "session_start", "session_end", "scans")
+    spark.createDataFrame([], sessions.schema).write.mode("ignore").parquet(f"{out}/closed")
+    ready = sessions
+    if not drain:
+        clock = stored.agg(F.max("created_at").alias("clock"))
+        ready = sessions.join(F.broadcast(clock), F.col("session_end") + hours(gap_hours + lateness_hours) < F.col("clock")).drop("clock")
+    closed = spark.read.schema(sessions.schema).parquet(f"{out}/closed")
+    ready.join(closed, ["shard_key", "session_start"], "left_anti").write.mode("append").parquet(f"{out}/closed")
+    return sessions
 
 
 # --------------------------------------------------------------------------
@@ -385,16 +160,7 @@ def stream_push_audit(spark: SparkSession, source: str, out: str, checkpoint: st
     prefix.  The file sink commits each batch exactly once through its own
     log, so a restart neither repeats nor loses rows."""
     audited = push_audit_stream(read_stream(spark, source, "outbound_messages", max_files))
-    query = (
-        audited.writeStream.format("parquet")
-        .option("path", out)
-        .option("checkpointLocation", checkpoint)
-        .partitionBy("day", "prefix")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    return spark.read.schema(audited.schema).parquet(out).select(*PUSH_COLUMNS)
+    return append_available(audited, out, checkpoint, ["day", "prefix"]).select(*PUSH_COLUMNS)
 
 
 # --------------------------------------------------------------------------
