@@ -39,13 +39,16 @@ def test_frequent_lines(documents):
     assert cleaned[3] == own(3, 30) and cleaned[20] == rows[8][1] and 10 not in cleaned
 
 
-def test_copies_are_no_boilerplate(documents):
+def test_every_copy_counts_as_a_document(documents):
     text = " ".join(f"w{j}" for j in range(30))
-    rows = score_lines(documents([(i, text, None, "host") for i in range(9)] + [(0, text, None, "host")]), max_documents=2).collect()
-    assert len(rows) == 10 and all(r.kept for r in rows)
+    docs = documents([(i, text, None, "host") for i in range(9)] + [(0, text, None, "host"), (20, text, None, "other")])
+    assert {(r.source, r.kept) for r in score_lines(docs, max_documents=9).collect()} == {("host", False), ("other", True)}
+    assert all(r.kept for r in score_lines(docs, max_documents=10).collect())
 
 
 def test_no_rows_and_clashing_columns(documents):
     docs = documents([(1, "a")]).withColumnsRenamed({"lang": "host", "n_chars": "kept"})
     assert score_lines(docs).where("false").count() == 0 and score_lines(docs.where("false")).count() == 0
     assert score_lines(docs).first().kept is False
+    clashing = documents([(1, " ".join(f"w{i}" for i in range(30)), "x", "h")]).withColumnsRenamed({"lang": "kept", "n_chars": "frequent"})
+    assert clean_lines(clashing).collect() == clashing.collect()

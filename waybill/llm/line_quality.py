@@ -1,16 +1,16 @@
 """Quality rules from lines that many documents of a host share.
 
 Menus, banners and legal notes repeat across the pages of a host.  Lines are
-normalised and hashed, the distinct texts that hold each are counted by host, and
-lines above the limit are removed; a document of which too little is left is
-rejected.  Copies of a text count once, so copying alone does not make its lines
-boilerplate.  Documents that are too short or repeat themselves are rejected first.
+normalised and hashed, the documents that hold each are counted by host, and lines
+above the limit are removed; a document of which too little is left is rejected.
+Documents that are too short or repeat themselves are rejected first.
 
-Only hashes are shuffled for the counts, each line of a text once, and summed
-before that; a host or line with a third of all rows stays spread out.
+Only hashes are shuffled for the counts, each line of a text once with the number of
+its copies, and summed before that; a host or line with a third of all rows stays
+spread out.
 
 Null texts are empty and fail for shortness, a null host is a host of its own, and
-rows that repeat whole get the same result each.
+every row counts as a document; rows that repeat whole get the same result each.
 """
 
 from __future__ import annotations
@@ -69,7 +69,7 @@ def score_lines(
     min_left_percent: int = 50,
 ) -> DataFrame:
     """``docs`` with its counts, ``base_failed``, ``frequent`` (hashes of its lines
-    that more than ``max_documents`` texts of the host hold), ``n_removed`` (their
+    that more than ``max_documents`` documents of the host hold), ``n_removed`` (their
     words) and ``kept``: false if the base rules fail or under
     ``min_left_percent`` of the words are left.  Columns of the same name are
     replaced."""
@@ -78,8 +78,8 @@ def score_lines(
     # those nobody asks for, long texts above all, before the join.
     own = docs.toDF(*(f"_{c}" for c in docs.columns))
     rows = own.select("*", F.col(f"_{host}").alias("host"), text_id(F.col(f"_{text}")).alias("text_id"), F.coalesce(F.col(f"_{text}"), F.lit("")).alias("body"))
-    held = rows.select("host", "text_id", F.explode(F.array_distinct(line_hashes(F.col("body")))).alias("line")).distinct()
-    frequent = held.groupBy(F.col("host").alias("at_host"), F.col("line").alias("at_line")).agg(F.count("*").alias("texts")).where(F.col("texts") > max_documents)
+    held = rows.select("host", "text_id", F.explode(F.array_distinct(line_hashes(F.col("body")))).alias("line")).groupBy("host", "text_id", "line").agg(F.count("*").alias("copies"))
+    frequent = held.groupBy(F.col("host").alias("at_host"), F.col("line").alias("at_line")).agg(F.sum("copies").alias("documents")).where(F.col("documents") > max_documents)
     removed = (
         held.join(frequent, F.col("host").eqNullSafe(F.col("at_host")) & (F.col("line") == F.col("at_line")))
         .groupBy(F.col("host").alias("at_host"), F.col("text_id").alias("at_text"))
@@ -110,9 +110,11 @@ def score_lines(
 
 def clean_lines(docs: DataFrame, host: str = "source", text: str = "text", **limits) -> DataFrame:
     """The documents that are kept, without the lines above the limit."""
-    scored = score_lines(docs, host, text, **limits).where("kept")
-    left = F.filter(F.split(text, "\n"), lambda line: ~F.arrays_overlap("frequent", line_hashes(line)))
-    return scored.withColumn(text, F.when(F.col("n_removed") > 0, F.array_join(left, "\n")).otherwise(F.col(text))).select(*docs.columns)
+    whole = docs.select(F.struct(*docs.columns).alias("row"), F.col(host).alias("host"), F.col(text).alias("body"))
+    scored = score_lines(whole, "host", "body", **limits).where("kept")
+    left = F.filter(F.split("body", "\n"), lambda line: ~F.arrays_overlap("frequent", line_hashes(line)))
+    clean = F.when(F.col("n_removed") > 0, F.array_join(left, "\n")).otherwise(F.col("body"))
+    return scored.select(*(clean.alias(c) if c == text else F.col("row")[c].alias(c) for c in docs.columns))
 
 
 def line_quality(spark: SparkSession, root: str) -> DataFrame:
