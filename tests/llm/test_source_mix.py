@@ -65,3 +65,9 @@ def test_clashing_columns_and_reruns(documents):
     docs = documents(ROWS).withColumnsRenamed({"lang": "key", "n_chars": "target"})
     runs = [{r.doc_id: r.taken for r in mix_sources(docs.repartition(n)).collect()} for n in (2, 5)]
     assert runs[0] == runs[1]
+    clashing = documents(ROWS).withColumnsRenamed({"lang": "epoch", "n_chars": "size"})
+    lengths = {r.doc_id: r.size for r in clashing.collect()}
+    mixed = mixed_corpus(clashing)
+    assert mixed.columns == ["doc_id", "text", "source", "size", "epoch"]
+    rows = mixed.collect()
+    assert rows and all(r.size == lengths[r.doc_id] and r.epoch >= 1 for r in rows)

@@ -104,12 +104,16 @@ def first_words(text, count):
 
 def mixed_corpus(docs: DataFrame, text: str = "text", **options) -> DataFrame:
     """The mix itself: each document as often as it is taken, numbered by
-    ``epoch`` from 1; the one where a source's budget ends is cut there."""
-    mixed = mix_sources(docs, text=text, **options).where("taken > 0")
+    ``epoch`` from 1; the one where a source's budget ends is cut there.  A column of
+    ``docs`` named ``epoch`` is replaced, all others stay as they are."""
+    keys = {name: options.pop(name, name) for name in ("source", "doc_id")}
+    whole = docs.select(F.struct(*docs.columns).alias("row"), F.col(text).alias("body"), *(F.col(c).alias(name) for name, c in keys.items()))
+    mixed = mix_sources(whole, text="body", **options).where("taken > 0")
     rounds = mixed.withColumn("epoch", F.explode(F.sequence(F.lit(1), F.ceil(F.col("taken") / F.col("size")).cast("int"))))
     left = (F.col("taken") - (F.col("epoch") - 1) * F.col("size")).cast("int")
-    cut = rounds.withColumn(text, F.when(left < F.col("size"), first_words(F.col(text), left)).otherwise(F.col(text)))
-    return cut.select(*docs.columns, "epoch")
+    cut = F.when(left < F.col("size"), first_words(F.col("body"), left)).otherwise(F.col("body"))
+    own = [c for c in docs.columns if c.lower() != "epoch"]
+    return rounds.select(*(cut.alias(c) if c == text else F.col("row")[c].alias(c) for c in own), "epoch")
 
 
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
