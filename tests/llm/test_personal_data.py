@@ -8,7 +8,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from waybill.llm.personal_data import KINDS, find_personal_data, fit_trees, redact
+from waybill.llm.personal_data import KINDS, find_personal_data, fit_trees, redact, with_spans
 
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
@@ -54,6 +54,13 @@ def test_adds_likely_spans_and_redacts(documents):
     assert clean == {1000: "phone [PHONE], mail [EMAIL], é", 1001: None, 1002: "nothing"}
 
 
+def test_wide_patterns_see_no_checked_match(documents):
+    """Made-up numbers whose parts the wide patterns would match again."""
+    docs = documents([(1, "call +1 (743) 555-3824, pay 4111 1111 1111 1111, mail a.b@c.de, ip 1.2.3.4"), (2, "tel (030) 555 1546")])
+    wide = {r.row.doc_id: [(s.start, s.end) for s in r.wide] for r in with_spans(docs, "text").collect()}
+    assert wide == {1: [], 2: [(4, 18)]}
+
+
 def test_prose_and_rows_of_numbers_stay(documents):
     """Made-up addresses and numbers, some obfuscated, among prose that looks alike."""
     rng = random.Random(10)

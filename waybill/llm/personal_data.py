@@ -9,8 +9,8 @@ score them by format and context.
 The trees learn from the strict matches, which their check labels, and from the wider ones,
 which are labelled by what they would be if plainly written: an address with its blanks and
 brackets undone, a card with a valid check digit, a phone number with an area code rather
-than a row of numbers.  All features have few
-levels, so the whole corpus boils down to a small table of counts by feature values; the
+than a row of numbers.  The features hold none of these tests: they count digits and
+separators and look at the words around a match.  All of them have few levels, so the whole corpus boils down to a small table of counts by feature values; the
 trees are grown on that table and become one Spark expression.  For each kind of strict and
 of wider matches the threshold is the least score above which the held-out matches are right
 often enough.  Without such a score, or without wrong examples to tell the right ones from,
@@ -52,7 +52,7 @@ CUES = {
     "phone": "phone|tel|call|fax|mobile|cell|contact",
 }
 COUNTER_CUES = "version|release|section|isbn|order|invoice|chapter|page|figure|serial|article"
-FEATURES = ("pattern", "digits", "separators", "cue", "counter_cue", "glued", "uneven", "area")
+FEATURES = ("pattern", "digits", "separators", "cue", "counter_cue", "glued")
 # A blank on one side only of a bare @ or stop, as in prose.
 UNEVEN = r"[^ )\]]@ | @[^ ]|[^ )\]]\. | \.[^ ]"
 # An area code in brackets or after a 0, or three digits of which the first is no 0 or 1.
@@ -143,8 +143,6 @@ def described(text: Column, kind: str, spans: Column, wide: bool) -> Column:
             flag(before.rlike(CUES[kind])).alias("cue"),
             flag(before.rlike(COUNTER_CUES)).alias("counter_cue"),
             (flag(before.rlike(r"[\p{L}0-9_]$")) + flag(after.rlike(r"^[\p{L}0-9_]"))).alias("glued"),
-            flag(s["found"].rlike(UNEVEN)).alias("uneven"),
-            flag(s["found"].rlike(AREA)).alias("area"),
         )
 
     return F.transform(spans, describe)
@@ -163,13 +161,18 @@ def with_spans(docs: DataFrame, text: str) -> DataFrame:
     """``(row, body, strict, wide)``: all strict matches of each text, and the wider
     patterns' matches in what the right ones leave."""
     rows = docs.select(F.struct(*docs.columns).alias("row"), F.coalesce(F.col(text), F.lit("")).alias("body"))
-    none = F.array().cast("array<struct<start:int,end:int,right:boolean,kind:int,pattern:int,digits:int,separators:int,cue:int,counter_cue:int,glued:int,uneven:int,area:int>>")
+    none = F.array().cast("array<struct<start:int,end:int,right:boolean,kind:int,pattern:int,digits:int,separators:int,cue:int,counter_cue:int,glued:int>>")
     filled = F.col("body").rlike("[0-9@]|\\(at\\)|\\[at\\]")
     strict = F.concat(*(described(F.col("body"), k, matches(F.col("body"), STRICT[k]), False) for k in KINDS))
+
+    def without(text: Column, kind: int) -> Column:
+        """The text without the right spans of one kind, which are disjoint."""
+        return F.transform(F.array(text), lambda t: masked(t, F.filter("strict", lambda s: s["right"] & (s["kind"] == kind))))[0]
+
     rows = rows.withColumn("strict", F.when(filled, strict).otherwise(none))
     rest = F.col("body")
-    for index in range(len(KINDS)):
-        rest = F.transform(F.array(rest), lambda t, index=index: masked(t, F.filter("strict", lambda s: s["right"] & (s["kind"] == index))))[0]
+    for kind in range(len(KINDS)):
+        rest = without(rest, kind)
     rows = rows.withColumn("rest", F.when(F.exists("strict", lambda s: s["right"]), rest).otherwise(F.col("body")))
     wide = F.concat(*(described(F.col("rest"), k, matches(F.col("rest"), WIDE[k]), True) for k in KINDS))
     return rows.withColumn("wide", F.when(filled, wide).otherwise(none)).drop("rest")
