@@ -85,6 +85,20 @@ def with_previous(df: DataFrame, key: str, order: Sequence[str], bucket: Column,
     return ordered.join(carried_over, F.col("_slot") == F.col("_at")).select(*df.columns, F.coalesce("_before", "_carried").alias(name))
 
 
+def with_latest_value(df: DataFrame, key: str, order: Sequence[str], bucket: Column, value: Column, name: str) -> DataFrame:
+    """Add the newest non-NULL ``value`` among the key's rows up to and including this one.
+
+    As in :func:`with_previous`, each (key, bucket) is ordered by itself and one row per
+    bucket carries the value over to the next."""
+    sorting = [F.col(c).asc_nulls_first() for c in order]
+    within = Window.partitionBy("_slot").orderBy(*sorting).rowsBetween(Window.unboundedPreceding, 0)
+    filled = _slotted(df, key, bucket).withColumn("_value", value).withColumn("_own", F.last("_value", ignorenulls=True).over(within))
+    closing = filled.groupBy("_slot").agg(F.max_by("_value", F.when(F.col("_value").isNotNull(), F.struct(*order))).alias("_closing"))
+    across = Window.partitionBy("_slot.key").orderBy(F.col("_slot.bucket").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, -1)
+    earlier = closing.select(F.col("_slot").alias("_at"), F.last("_closing", ignorenulls=True).over(across).alias("_earlier"))
+    return filled.join(earlier, F.col("_slot") == F.col("_at")).select(*df.columns, F.coalesce("_own", "_earlier").alias(name))
+
+
 def runs_within_key(df: DataFrame, key: str, order: Sequence[str], bucket: Column, value: Column) -> DataFrame:
     """The first row of each longest run of consecutive rows with equal ``value``, by key and
     ``order``, with ``run`` (its number within the key, from 1), ``rows`` (the run's length)

@@ -43,12 +43,12 @@ def stream_tracking_events(spark: SparkSession, source: str, out: str, checkpoin
 def stream_latest_status(spark: SparkSession, source: str, out: str, checkpoint: str, max_files: int | None = None) -> DataFrame:
     scans = read_stream(spark, source, "tracking_events", max_files)
     latest = scans.groupBy("shard_key").agg(F.max(F.struct("created_at", "id", "status")).alias("m"))
-    return update_available(latest.select("shard_key", "m.status", "m.created_at", "m.id"), ["shard_key"], out, checkpoint)
+    return update_available(latest.select("shard_key", "m.status", "m.created_at", "m.id"), ["shard_key"], f"{out}/changes", checkpoint)
 
 
 def stream_milestone_times(spark: SparkSession, source: str, out: str, checkpoint: str, max_files: int | None = None) -> DataFrame:
     scans = read_stream(spark, source, "tracking_events", max_files)
-    return update_available(scans.groupBy("shard_key").agg(*milestone_columns()), ["shard_key"], out, checkpoint)
+    return update_available(scans.groupBy("shard_key").agg(*milestone_columns()), ["shard_key"], f"{out}/changes", checkpoint)
 
 
 # --------------------------------------------------------------------------
@@ -71,7 +71,7 @@ def hourly_hub_scans(
     on_time = scans.where(F.col("location").isNotNull() & (F.col("created_at") <= F.col("time") + hours(max_delay_hours)))
     window = F.date_trunc("hour", "time").cast("timestamp_ntz").alias("window_start")
     counts = on_time.dropDuplicates(["id"]).groupBy("location", window).agg(F.count("*").alias("scans"), F.max("created_at").alias("last_ingest"))
-    windows = update_available(counts, ["location", "window_start"], out, checkpoint).withColumn("window_end", F.col("window_start") + hours(1))
+    windows = update_available(counts, ["location", "window_start"], f"{out}/changes", checkpoint).withColumn("window_end", F.col("window_start") + hours(1))
     if not drain:
         clock = windows.agg(F.max("last_ingest").alias("clock"))
         windows = windows.join(F.broadcast(clock), F.col("window_end") + hours(max_delay_hours) < F.col("clock"))
