@@ -79,6 +79,7 @@ def score_lines(
     own = docs.toDF(*(f"_{c}" for c in docs.columns))
     rows = own.select("*", F.col(f"_{host}").alias("host"), text_id(F.col(f"_{text}")).alias("text_id"), F.coalesce(F.col(f"_{text}"), F.lit("")).alias("body"))
     held = rows.select("host", "text_id", F.explode(F.array_distinct(line_hashes(F.col("body")))).alias("line")).groupBy("host", "text_id", "line").agg(F.count("*").alias("copies"))
+    held = held.where("copies > 0")  # always true; both uses of the counts stay equal, so Spark makes them once
     frequent = held.groupBy(F.col("host").alias("at_host"), F.col("line").alias("at_line")).agg(F.sum("copies").alias("documents")).where(F.col("documents") > max_documents)
     removed = (
         held.join(frequent, F.col("host").eqNullSafe(F.col("at_host")) & (F.col("line") == F.col("at_line")))
