@@ -51,6 +51,8 @@ STREAMS = {
     "stream_push_audit": ("outbound_messages",),
     "stream_scan_sessions": ("tracking_events",),
 }
+# Streams whose output is a table that only grows; the others' results are written anew by each run.
+APPENDED = ("stream_tracking_events", "stream_push_audit")
 
 
 def _find_job(name: str):
@@ -137,7 +139,9 @@ def main(argv: list[str] | None = None) -> None:
         sources = [file_pattern(args.root, table) for table in STREAMS[args.name]]
         job = getattr(jobs, args.name)
         extra = {"drain": args.drain} if "drain" in inspect.signature(job).parameters else {}
-        job(spark, *sources, args.out, args.checkpoint, **extra)
+        result = job(spark, *sources, args.out, args.checkpoint, **extra)
+        if args.name not in APPENDED:
+            result.write.mode("overwrite").parquet(f"{args.out}/result")
         print(json.dumps({"stream": args.name, "out": args.out}))
 
 
