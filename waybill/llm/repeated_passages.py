@@ -1,17 +1,18 @@
 """Removal of passages that occur more than once in a corpus.
 
-The corpus is its own reference: every text is parsed relative to an index of
-all texts (a Lempel-Ziv parse against a reference, distributed by hash).
+The corpus is its own reference: every text is looked up in an index of all texts.
+This stands in for a greedy relative Lempel-Ziv parse, whose factors follow one
+reference place each, while a window counts wherever its copy is.
 
 1. *Index.*  Of each 35-word window, the 8-word phrase with the least hash is
    its anchor; windows with equal words have equal anchors, and neighbouring
    windows mostly share one, so the index has one entry per ten or so words.
    Each hash partition of the index is a reference block.
-2. *Factors.*  A text is parsed greedily into factors: the longest stretches in
-   which the anchor of every window is indexed elsewhere too.  What falls
+2. *Candidates.*  What is looked at further in a text are the stretches in which
+   the anchor of every window is indexed elsewhere too.  What falls
    outside has no copy anywhere and is not looked at again.
-3. *Boundaries.*  Two phrases of a factor may come from different places, so
-   every window of a factor is looked up whole.  Windows found elsewhere are the
+3. *Check.*  Two phrases of a stretch may come from different places, so every
+   window of it is looked up whole.  Windows found elsewhere are the
    duplicate spans.
 
 Copies of a whole text are counted per text, and only one of them is parsed.
