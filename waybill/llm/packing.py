@@ -28,6 +28,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,7 +38,7 @@ from waybill.operators.sequence import position_within_key
 
 WINDOW = 4096
 END = 2
-TOGETHER = 4_000_000  # characters tokenized at once
+TOGETHER = 2_000_000  # bytes of text tokenized at once
 PIECE = ["doc_id", "doc_tokens", "start", "length", "ids"]
 
 
@@ -155,14 +156,13 @@ class Plan:
 
 
 def _pieces(path: str, window: int, end: int, width: int):
-    def cut(ids: pa.Array, texts: list[str]) -> pa.RecordBatch:
-        found = [np.append(own, end) for own in word_tokenizer(path)(texts)]
-        totals = np.fromiter(map(len, found), np.int64, len(found))
+    def cut(ids: pa.Array, texts: pa.Array) -> pa.RecordBatch:
+        written, own = word_tokenizer(path)(texts)
+        written, totals = np.insert(written, np.cumsum(own), end), own + 1
         number = -(-totals // window)
-        owner = np.repeat(np.arange(len(found)), number)
+        owner = np.repeat(np.arange(len(totals)), number)
         start = (np.arange(len(owner)) - np.repeat(np.cumsum(number) - number, number)) * window
         length = np.minimum(totals[owner] - start, window).astype(np.int32)
-        written = np.concatenate(found)
         if int(written.max()) >> 8 * width:
             raise ValueError(f"ids of this vocabulary need more than {width} bytes")
         ends = np.concatenate(([0], np.cumsum(length) * width)).astype(np.int32)
@@ -171,13 +171,12 @@ def _pieces(path: str, window: int, end: int, width: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts, first, size = [], 0, 0
-            for i, text in enumerate(batch.column(1)):
-                texts.append(text.as_py() or "")
-                size += len(texts[-1])
-                if size > TOGETHER or i == len(batch) - 1:
-                    yield cut(batch.column(0).slice(first, len(texts)), texts)
-                    texts, first, size = [], i + 1, 0
+            texts, first = batch.column(1).fill_null(""), 0
+            before = np.concatenate(([0], np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64)))
+            while first < len(texts):
+                number = max(int(np.searchsorted(before, before[first] + TOGETHER, "right")) - 1 - first, 1)
+                yield cut(batch.column(0).slice(first, number), texts.slice(first, number))
+                first += number
 
     return run
 
